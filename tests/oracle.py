@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -32,8 +33,14 @@ def _norm(value):
             return _norm(value.item())
         except (ValueError, AttributeError):
             pass
-    if isinstance(value, pd.Timestamp):
-        return value.tz_localize(None) if value.tzinfo else value
+    if isinstance(value, (pd.Timestamp, datetime.datetime)):
+        value = pd.Timestamp(value)
+        value = value.tz_convert(None) if value.tzinfo else value
+        if value == value.normalize():
+            return value.date().isoformat()
+        return value.isoformat()
+    if isinstance(value, datetime.date):
+        return value.isoformat()
     return value
 
 
