@@ -17,11 +17,13 @@ LINE_KEY = ["file_path", "line_no"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_path, line_no)``; repeated deliveries of a line collapse.
+    """One row per ``(file_path, line_no)``: file_path, line_no, line.
 
-    Aggregated map-side first, so only one copy per task crosses the shuffle.
+    Rows with the same key are copies of one line, so a hash de-duplication over
+    the three columns is exact; it runs map-side first, so only one copy per task
+    crosses the shuffle, and needs no sort.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    return lines.select("file_path", "line_no", "line").distinct()
 
 
 def tokenize(lines: DataFrame) -> DataFrame:

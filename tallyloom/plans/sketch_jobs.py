@@ -20,7 +20,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 def approx_distinct_ngrams(spark: SparkSession, data_dir: str, n: int = 2, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct n-grams (across line breaks within files)."""
-    grams = sequence.ngrams(corpus_lines(spark, data_dir), n)
+    grams = sequence.ngrams(tables.text_lines(spark, data_dir).select("file_path", "line_no", "line"), n)
     return sketches.approx_distinct(grams, "ngram", rsd, "distinct_ngrams")
 
 

@@ -18,7 +18,7 @@ from tallyloom.sources.text import read_counts, write_counts, write_lines
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines of the corpus: file_path, line_no, line."""
-    return text.distinct_lines(tables.text_lines(spark, data_dir).select("file_path", "line_no", "line"))
+    return text.distinct_lines(tables.text_lines(spark, data_dir))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +109,18 @@ def top_k_words_job(spark: SparkSession, data_dir: str, k: int = 10,
     return ranked
 
 
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines as delivered, copies included: file_path, line_no, line."""
+    return tables.text_lines(spark, data_dir).select("file_path", "line_no", "line")
+
+
 def ngrams(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Every n-gram occurrence of every file: file_path, pos, ngram."""
-    return sequence.ngrams(corpus_lines(spark, data_dir), n)
+    return sequence.ngrams(raw_lines(spark, data_dir), n)
 
 
 def ngram_count(spark: SparkSession, data_dir: str, n: int = 2, drop_last: bool = False) -> DataFrame:
-    return sequence.ngram_count(corpus_lines(spark, data_dir), n, drop_last)
+    return sequence.ngram_count(raw_lines(spark, data_dir), n, drop_last)
 
 
 def ngram_count_job(spark: SparkSession, data_dir: str, n: int = 2, drop_last: bool = False,

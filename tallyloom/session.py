@@ -41,16 +41,16 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as the cluster names it.
 
-    Read from ``spark.checkpoint.dir``, falling back to the context's checkpoint
-    folder. Jobs write their intermediate and output files below it.
+    Read from ``spark.checkpoint.dir``, else the context's checkpoint folder; when
+    neither is set, a folder below the SQL warehouse becomes the checkpoint folder.
+    Jobs write their intermediate and output files below it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        # Unset: fall back to the warehouse, which is shared storage on a cluster.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            f"set {CHECKPOINT_CONF} (or SparkContext.setCheckpointDir) to a shared folder"
-        )
     return root.rstrip("/")
 
 
