@@ -20,7 +20,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -28,11 +28,16 @@ def spark():
     session.stop()
 
 
+@pytest.fixture()
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
