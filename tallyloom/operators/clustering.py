@@ -26,20 +26,24 @@ Centre = tuple[int, float, float]
 
 def point_rejects(points: DataFrame) -> DataFrame:
     """Points that cannot be clustered: point_id, reason ('null', 'dimension' or 'bad_value')."""
-    one = points.dropDuplicates(["point_id"])
+    one = points.select("point_id", "coords").distinct()
     return one.select("point_id", reject_reason(F.col("coords")).alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
 
 def valid_points(points: DataFrame) -> DataFrame:
-    """Distinct valid points: point_id, x, y. Rows sharing point_id are one point."""
+    """Distinct valid points: point_id, x, y.
+
+    Rows sharing point_id are copies of one point, so a hash de-duplication of the
+    projected rows is exact and needs no sort.
+    """
     ok = points.where(reject_reason(F.col("coords")).isNull())
-    return ok.dropDuplicates(["point_id"]).select(
+    return ok.select(
         "point_id",
         F.col("coords")[0].alias("x"),
         F.col("coords")[1].alias("y"),
-    )
+    ).distinct()
 
 
 def sample_centers(valid: DataFrame, k: int = 3, seed: int = 99) -> DataFrame:

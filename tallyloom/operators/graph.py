@@ -140,6 +140,18 @@ def dead_end_pct_literal(edges: DataFrame) -> DataFrame:
     return agg.select("dead", "total", _pct("dead", "total").alias("pct"))
 
 
+def dead_end_pct(edges: DataFrame, basis: str = "nodes") -> DataFrame:
+    """Dead-end percentage on a chosen basis: dead, total, pct.
+
+    'nodes' counts distinct nodes (the intended measure), 'join_rows' counts rows of
+    the successor join, and 'literal' reproduces the original script's zero.
+    """
+    chosen = {"nodes": dead_end_percentage, "join_rows": dead_end_pct_join_rows, "literal": dead_end_pct_literal}
+    if basis not in chosen:
+        raise ValueError(f"basis must be one of {sorted(chosen)}, got {basis!r}")
+    return chosen[basis](edges)
+
+
 def two_hop_path_count(edges: DataFrame) -> DataFrame:
     """Two-edge paths starting at each non-null source: node, paths.
 

@@ -13,7 +13,7 @@ from tallyloom.operators import sequence, text
 from tallyloom.operators.ranking import top_k
 from tallyloom.session import fresh_path
 from tallyloom.sources import tables
-from tallyloom.sources.text import read_counts, write_counts, write_lines
+from tallyloom.sources.text import read_counts, read_lines, write_counts, write_lines
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,12 @@ def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.distinct_lines(tables.text_lines(spark, data_dir))
 
 
+def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines of plain text files (file_path, line_no, line), the same shape as
+    the ``text_lines`` table, so every text operator also runs on raw files."""
+    return read_lines(spark, path)
+
+
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with its place: file_path, line_no, pos, word."""
     return text.tokenize(corpus_lines(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.counts import count_key, count_value, is_valid_count_line
@@ -27,6 +27,38 @@ def read_text(spark: SparkSession, path: str, whole_file: bool = False) -> DataF
     return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scan text files as numbered lines: file_path, line_no (1-based), line.
+
+    Line numbers are exact without gathering a file: every input split counts its
+    lines, a running sum over the (few) splits of each file gives the lines before
+    the split, and a line's number is that plus its place in the split. Splits of
+    one file are read in order, and row ids grow along a task, so the place in the
+    split is the row id minus the split's first row id.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("file_path", "split_start").agg(
+        F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id")
+    )
+    by_file = Window.partitionBy("file_path").orderBy("split_start")
+    splits = splits.select(
+        "file_path",
+        "split_start",
+        "first_id",
+        F.coalesce(F.sum("n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+    )
+    return raw.join(splits, ["file_path", "split_start"]).select(
+        "file_path",
+        (F.col("before") + F.col("row_id") - F.col("first_id") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
+
+
 def render_lines(df: DataFrame, fields: Sequence[Column | str]) -> DataFrame:
     """One ``value`` column: the fields as text joined by tabs, unquoted."""
     cols = [F.col(f) if isinstance(f, str) else f for f in fields]

@@ -133,3 +133,24 @@ SQL_CASES = [
 def test_count_jobs_match_reference_sql(spark, sf001, odd_dir, name, sql):
     for data_dir in (sf001, odd_dir):
         assert_same(getattr(count_jobs, name)(spark, data_dir), data_dir, sql)
+
+
+def test_read_lines_numbers_lines_exactly(spark, scratch_dir):
+    # Made-up files, one large enough to be cut into several input splits.
+    big = [f"line {i} " + "x" * (i % 50) for i in range(3000)]
+    small = ["alpha", "", "beta\r", "gamma"]
+    os.makedirs(f"{scratch_dir}/in", exist_ok=True)
+    with open(f"{scratch_dir}/in/big.txt", "w") as fh:
+        fh.write("\n".join(big) + "\n")
+    with open(f"{scratch_dir}/in/small file.txt", "w", newline="") as fh:
+        fh.write("\n".join(small))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = {(os.path.basename(r["file_path"]).replace("%20", " "), r["line_no"]): r["line"]
+               for r in text.read_lines(spark, f"{scratch_dir}/in").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {("big.txt", i + 1): v for i, v in enumerate(big)}
+    want.update({("small file.txt", i + 1): v.rstrip("\r") for i, v in enumerate(small)})
+    assert got == want
