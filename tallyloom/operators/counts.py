@@ -11,7 +11,9 @@ LINE_KEY = ["file_path", "line_no"]
 
 
 def _flagged(count_lines: DataFrame) -> DataFrame:
-    return count_lines.dropDuplicates(LINE_KEY).withColumn("valid", is_valid_count_line(F.col("line")))
+    # Rows sharing (file_path, line_no) are copies, so a hash distinct is exact.
+    one = count_lines.select(*LINE_KEY, "line").distinct()
+    return one.withColumn("valid", is_valid_count_line(F.col("line")))
 
 
 def parse_count_lines(count_lines: DataFrame) -> DataFrame:

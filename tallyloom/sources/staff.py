@@ -48,7 +48,7 @@ def pay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pay_bands", PAY_BANDS_SCHEMA)
 
 
-def load_delimited(spark: SparkSession, path: str, schema: T.StructType, null_marker: str = "") -> DataFrame:
+def load_table(spark: SparkSession, path: str, schema: T.StructType, null_marker: str = "") -> DataFrame:
     """Typed, header-less, tab-delimited load; a value of the wrong type fails the job."""
     return (
         spark.read.schema(schema)

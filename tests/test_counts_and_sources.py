@@ -89,17 +89,17 @@ def test_read_points_is_strict(spark, scratch_dir):
         files.read_points(spark, bad).collect()
 
 
-def test_load_delimited_typed(spark, scratch_dir):
+def test_load_table_typed(spark, scratch_dir):
     path = os.path.join(scratch_dir, "emp.csv")
     with open(path, "w") as fh:
         fh.write("1\tROOT\tPRESIDENT\t\\N\t2001-11-01\t5000\t10\n")
-    row = staff.load_delimited(spark, path, staff.STAFF_SCHEMA, null_marker="\\N").first()
+    row = staff.load_table(spark, path, staff.STAFF_SCHEMA, null_marker="\\N").first()
     assert row["mgr"] is None and row["sal"] == 5000
     bad = os.path.join(scratch_dir, "bad.csv")
     with open(bad, "w") as fh:
         fh.write("1\tROOT\tPRESIDENT\t\\N\t2001-11-01\tabc\t10\n")
     with pytest.raises(Exception):
-        staff.load_delimited(spark, bad, staff.STAFF_SCHEMA, null_marker="\\N").collect()
+        staff.load_table(spark, bad, staff.STAFF_SCHEMA, null_marker="\\N").collect()
 
 
 def test_parse_and_rejects_cover_every_line(spark, sf001):
