@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import shared_dir
+from tallyloom.session import checkpointed
 
 # The per-task summary functions below travel to executors by value, so they run
 # even where this package is not installed.
@@ -104,8 +104,7 @@ def heavy_hitters(words: DataFrame, share: float = 0.005, slack: float = 0.001,
     )
     # At most capacity + 1 rows per task: small, so it is checkpointed once and both
     # the total and the filter read it instead of summarising the words twice.
-    shared_dir(words.sparkSession)
-    summed = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
+    summed = checkpointed(summaries.groupBy("word").agg(F.sum("cnt").alias("cnt")))
     total = summed.where(F.col("word").isNull()).select("cnt").scalar()
     cut = total.cast("double") * F.lit(share - slack / 2.0)
     return summed.where(F.col("word").isNotNull() & (F.col("cnt") >= cut)).select(

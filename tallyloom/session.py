@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -57,3 +58,18 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tallyloom/{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the shared checkpoint folder.
+
+    The result reads the saved rows, keeps ``df``'s partitioning and no longer
+    depends on its lineage. ``df`` is held in memory (spilling to disk) only while
+    it is written, so it is computed once, not once more for the checkpoint files.
+    """
+    shared_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -9,7 +9,7 @@ from tallyloom.functions.points import reject_reason
 from tallyloom.operators import clustering as km
 from tallyloom.operators import counts
 from tallyloom.sources.tables import COUNT_LINES_SCHEMA, EDGES_SCHEMA, POINTS_SCHEMA
-from tallyloom.streaming.common import output_path, read_batches, run, stream_table, write_batch
+from tallyloom.streaming.common import output_path, read_batches, reused, run, stream_table, write_batch
 
 
 def streaming_out_degree(spark: SparkSession, data_dir: str, out_path: str | None = None,
@@ -44,7 +44,7 @@ def streaming_count_merge(spark: SparkSession, data_dir: str, out_path: str | No
         write_batch(counts.count_line_rejects(batch), f"{out_path}/rejects", batch_id)
         write_batch(counts.merge_counts(counts.parse_count_lines(batch)), f"{out_path}/partials", batch_id)
 
-    run(lines, f"{out_path}/_checkpoint", apply, output_mode="append", available_now=available_now)
+    run(lines, f"{out_path}/_checkpoint", reused(apply), output_mode="append", available_now=available_now)
     partials = read_batches(spark, f"{out_path}/partials", "word string, cnt bigint")
     return partials.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
@@ -67,5 +67,5 @@ def streaming_cluster_assignment(spark: SparkSession, data_dir: str, centres: li
         write_batch(km.assign_clusters(valid, centres).select("point_id", "cluster", "dist"),
                     f"{out_path}/assigned", batch_id)
 
-    run(pts, f"{out_path}/_checkpoint", apply, output_mode="append", available_now=available_now)
+    run(pts, f"{out_path}/_checkpoint", reused(apply), output_mode="append", available_now=available_now)
     return read_batches(spark, f"{out_path}/assigned", "point_id bigint, cluster int, dist double").drop("batch_id")
