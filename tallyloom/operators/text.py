@@ -116,19 +116,27 @@ def vocabulary_size(lines: DataFrame) -> DataFrame:
     )
 
 
-def assemble_files(lines: DataFrame) -> DataFrame:
+def assemble_files(lines: DataFrame, chunk_lines: int = 1 << 12) -> DataFrame:
     """Each file as one text value: file_path, n_lines, text.
 
     Lines are joined by a single LF in ascending ``line_no``, byte for byte, without
-    a trailing LF. The whole file becomes one value, so a file is limited to what one
-    row can hold (about 2 GB); jobs over very large files should use the line table.
+    a trailing LF. Lines are first joined within chunks of ``chunk_lines`` line
+    numbers, so no task sorts more than one chunk's lines; only the final
+    concatenation of a file's chunk texts sees the whole file, which the result
+    row has to hold anyway (a row is limited to about 2 GB).
     """
-    return lines.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
+    chunked = lines.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+    chunks = chunked.groupBy("file_path", "_chunk").agg(
+        F.count(F.lit(1)).alias("n"),
         F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]
-            ),
+            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
+            "\n",
+        ).alias("part"),
+    )
+    return chunks.groupBy("file_path").agg(
+        F.sum("n").cast("bigint").alias("n_lines"),
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "part"))), lambda x: x["part"]),
             "\n",
         ).alias("text"),
     )

@@ -170,3 +170,12 @@ SQL_CASES = [
 def test_text_jobs_match_reference_sql(spark, sf001, odd_dir, name, sql):
     for data_dir in (sf001, odd_dir):
         assert_same(getattr(text_jobs, name)(spark, data_dir), data_dir, sql)
+
+
+def test_assemble_files_across_chunks(spark):
+    # Made-up file with gaps, a copy, a trailing CR, tabs and an empty line.
+    rows = [("f", 5, "five\r"), ("f", 1, "one\tone"), ("f", 2, ""), ("f", 9, " nine "), ("f", 1, "one\tone"),
+            ("g", 3, "only")]
+    df = text.distinct_lines(spark.createDataFrame(rows, fixtures.LINES_SCHEMA))
+    got = {r["file_path"]: (r["n_lines"], r["text"]) for r in text.assemble_files(df, chunk_lines=2).collect()}
+    assert got == {"f": (4, "one\tone\n\nfive\r\n nine "), "g": (1, "only")}
