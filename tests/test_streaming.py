@@ -82,3 +82,14 @@ def test_cluster_assignment_once_per_point(spark, small, scratch_dir):
     valid = km.valid_points(spark.read.parquet(f"{small}/points.parquet"))
     want = km.assign_clusters(valid, cluster_jobs.GIVEN_CENTRES).select("point_id", "cluster", "dist")
     same(got, want)
+
+
+def test_replayed_batch_is_written_once(spark, scratch_dir):
+    from tallyloom.streaming.common import read_batches, write_batch
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt bigint")
+    write_batch(df, f"{scratch_dir}/u", 0)
+    write_batch(df, f"{scratch_dir}/u", 0)
+    write_batch(df, f"{scratch_dir}/u", 1)
+    got = read_batches(spark, f"{scratch_dir}/u", "word string, cnt bigint")
+    assert got.count() == 4
+    assert read_batches(spark, f"{scratch_dir}/missing", "word string, cnt bigint").count() == 0
