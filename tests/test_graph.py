@@ -61,3 +61,11 @@ SQL_CASES = [(n[:-4].lower(), getattr(graph_jobs, n)) for n in dir(graph_jobs) i
 def test_graph_jobs_match_reference_sql(spark, sf001, odd_dir, name, sql):
     for data_dir in (sf001, odd_dir):
         assert_same(getattr(graph_jobs, name)(spark, data_dir), data_dir, sql)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    e = spark.read.parquet(f"{sf001}/road_edges.parquet")
+    for op in (graph.degree_histogram, graph.dead_end_pct_join_rows, graph.two_hop_path_count):
+        a = op(e)
+        b = op(e.repartition(7, "dst"))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

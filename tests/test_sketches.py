@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from tallyloom.operators import graph, sequence, text
 from tallyloom.plans import sketch_jobs, staff_jobs, text_jobs
 
@@ -61,4 +59,3 @@ def test_median_salary_by_city(spark, sf001):
         assert med in sals
         assert sum(x < med for x in sals) <= 0.51 * m
         assert sum(x <= med for x in sals) >= 0.49 * m
-    assert F is not None

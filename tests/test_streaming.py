@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import clustering as km
-from tallyloom.plans import cluster_jobs, count_jobs, graph_jobs, text_jobs
+from tallyloom.plans import cluster_jobs, count_jobs, text_jobs
 from tallyloom.streaming import other, text
 
 
@@ -73,7 +73,6 @@ def test_out_degree_and_count_merge(spark, small, scratch_dir):
     same(deg, want)
     merged = run_in_waves(spark, small, "count_lines", f"{scratch_dir}/cnt", other.streaming_count_merge)
     same(merged, count_jobs.merged_counts(spark, small))
-    assert graph_jobs is not None
 
 
 def test_cluster_assignment_once_per_point(spark, small, scratch_dir):

@@ -179,3 +179,11 @@ def test_assemble_files_across_chunks(spark):
     df = text.distinct_lines(spark.createDataFrame(rows, fixtures.LINES_SCHEMA))
     got = {r["file_path"]: (r["n_lines"], r["text"]) for r in text.assemble_files(df, chunk_lines=2).collect()}
     assert got == {"f": (4, "one\tone\n\nfive\r\n nine "), "g": (1, "only")}
+
+
+def test_counts_do_not_depend_on_partitioning(spark, sf001):
+    raw = text_jobs.raw_lines(spark, sf001)
+    shuffled = raw.repartition(5)
+    for op in (lambda df: text.word_count(text.distinct_lines(df)), lambda df: sequence.ngram_count(df, 2)):
+        a, b = op(raw), op(shuffled)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
