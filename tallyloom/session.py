@@ -19,7 +19,9 @@ def build_session(
     """Return a session configured for the jobs of this package.
 
     Adaptive execution is switched on so that shuffle partitions are coalesced and
-    skewed join partitions are split at run time. The web UI stays off.
+    skewed join partitions are split at run time. Streaming state lives in RocksDB,
+    so de-duplication state for every line seen can exceed memory. The web UI
+    stays off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +31,8 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
