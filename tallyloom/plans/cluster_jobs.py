@@ -20,26 +20,32 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points that cannot be clustered, with why: point_id, reason."""
     return km.point_rejects(tables.points(spark, data_dir))
 
 
 def sample_centers(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 99) -> DataFrame:
+    """Seeded initial centres from distinct point positions: cluster, point_id, x, y."""
     return km.sample_centers(_valid(spark, data_dir), k, seed)
 
 
 def center_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance from every valid point to each fixed centre: point_id, cluster, dist."""
     return km.center_distances(_valid(spark, data_dir), GIVEN_CENTRES)
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest fixed centre of every valid point: point_id, x, y, cluster, dist."""
     return km.assign_clusters(_valid(spark, data_dir), GIVEN_CENTRES)
 
 
 def cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean position and size of each cluster under the fixed centres: cluster, x, y, n."""
     return km.cluster_means(km.assign_clusters(_valid(spark, data_dir), GIVEN_CENTRES))
 
 
 def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One Lloyd round from the fixed centres, with how far each centre moved."""
     return km.kmeans_step(_valid(spark, data_dir), GIVEN_CENTRES)
 
 
@@ -54,6 +60,7 @@ def _centres_df(spark: SparkSession, run: km.KMeansRun) -> DataFrame:
 
 def run_kmeans(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 99, tol: float = 1e-6,
                max_iter: int = 100, initial: list[km.Centre] | None = None) -> tuple[DataFrame, km.KMeansRun]:
+    """Valid points and the finished k-means run (seeded sample or given start)."""
     valid = _valid(spark, data_dir)
     start = initial if initial is not None else _initial(valid, k, seed)
     return valid, km.kmeans(valid, start, tol, max_iter)

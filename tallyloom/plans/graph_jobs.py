@@ -13,54 +13,67 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_edges_skip_comments(spark: SparkSession, data_dir: str, comment: str = "#") -> DataFrame:
+    """The edge list without rows whose src starts with the comment mark: src, dst."""
     return graph.skip_comments(_edges(spark, data_dir), comment)
 
 
 def out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per source id, null sources as one group of degree 0: node, degree."""
     return graph.out_degree(_edges(spark, data_dir))
 
 
 def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many source nodes have each out-degree: degree, n_nodes."""
     return graph.degree_histogram(_edges(spark, data_dir))
 
 
 def average_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean out-degree over the source groups: avg_degree."""
     return graph.average_degree(_edges(spark, data_dir))
 
 
 def top_degree_nodes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k busiest source nodes, ties by id: rank, node, degree."""
     return graph.top_degree_nodes(_edges(spark, data_dir), k)
 
 
 def edge_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each edge with every edge leaving its target, null-padded: src, dst, next_src, next_dst."""
     return graph.edge_successors(_edges(spark, data_dir))
 
 
 def dead_end_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges into a node with no outgoing edge, repeats kept: src, dst."""
     return graph.dead_end_edges(_edges(spark, data_dir))
 
 
 def dead_end_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct targets that never occur as a source: node."""
     return graph.dead_end_nodes(_edges(spark, data_dir))
 
 
 def dead_end_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of distinct nodes that are dead ends: dead, total, pct."""
     return graph.dead_end_percentage(_edges(spark, data_dir))
 
 
 def dead_end_pct_join_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead-end rows over all rows of the successor join: dead, total, pct."""
     return graph.dead_end_pct_join_rows(_edges(spark, data_dir))
 
 
 def dead_end_pct_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original script's figure, whose dead count is always 0: dead, total, pct."""
     return graph.dead_end_pct_literal(_edges(spark, data_dir))
 
 
 def two_hop_path_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-edge paths starting at each source node: node, paths."""
     return graph.two_hop_path_count(_edges(spark, data_dir))
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges, nodes, sources, dead ends and degree figures in one row."""
     return graph.graph_summary(_edges(spark, data_dir))
 
 

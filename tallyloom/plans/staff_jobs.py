@@ -12,40 +12,49 @@ from tallyloom.sources import staff as staff_src
 
 
 def hire_date_by_prefix(spark: SparkSession, data_dir: str, prefix: str = "SMITH") -> DataFrame:
+    """Hire date of every row whose name starts with ``prefix`` (case-sensitive): ename, hiredate."""
     return relational.by_prefix(staff_src.staff(spark, data_dir), prefix, "hiredate")
 
 
 def job_by_prefix(spark: SparkSession, data_dir: str, prefix: str = "FORD") -> DataFrame:
+    """Job of every row whose name starts with ``prefix`` (case-sensitive): ename, job."""
     return relational.by_prefix(staff_src.staff(spark, data_dir), prefix, "job")
 
 
 def earliest_hire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first hire by date, ties to the smaller empno then name: empno, ename, hiredate."""
     return relational.earliest_hire(staff_src.staff(spark, data_dir))
 
 
 def headcount_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff-department pairs per department name: dname, cnt."""
     return relational.headcount_by(staff_src.staff(spark, data_dir), staff_src.departments(spark, data_dir), "dname")
 
 
 def headcount_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff-department pairs per department city: loc, cnt."""
     return relational.headcount_by(staff_src.staff(spark, data_dir), staff_src.departments(spark, data_dir), "loc")
 
 
 def avg_salary_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean salary over each city's staff-department pairs: loc, avg_sal."""
     return relational.avg_salary_by_city(staff_src.staff(spark, data_dir), staff_src.departments(spark, data_dir))
 
 
 def approx_median_salary_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median salary per department city (rank error 1e-4): loc, median_sal."""
     return relational.approx_median_salary_by_city(
         staff_src.staff(spark, data_dir), staff_src.departments(spark, data_dir)
     )
 
 
 def top_earners_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-paid staff of each department, ties kept: dname, ename, maxsal."""
     return relational.top_earners_by_dept(staff_src.staff(spark, data_dir), staff_src.departments(spark, data_dir))
 
 
 def second_level_reports(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
+    """Managers with at least ``min_count`` staff exactly two levels below them."""
     return relational.second_level_reports(staff_src.staff(spark, data_dir), "MANAGER", min_count)
 
 
@@ -55,30 +64,37 @@ def second_level_reports_min1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hires_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff rows per calendar year of hire: hireyear, cnt."""
     return relational.hires_by_year(staff_src.staff(spark, data_dir))
 
 
 def pay_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pay band holding each salary, bounds inclusive: empno, ename, grade."""
     return relational.pay_grade(staff_src.staff(spark, data_dir), staff_src.pay_bands(spark, data_dir))
 
 
 def pay_grade_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff rows per pay band, empty bands included: grade, n_staff."""
     return relational.pay_grade_histogram(staff_src.staff(spark, data_dir), staff_src.pay_bands(spark, data_dir))
 
 
 def unbanded_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff whose salary falls in no band: empno, ename, sal."""
     return relational.unbanded_staff(staff_src.staff(spark, data_dir), staff_src.pay_bands(spark, data_dir))
 
 
 def dept_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and salary range and mean per department number."""
     return relational.dept_pay_summary(staff_src.staff(spark, data_dir))
 
 
 def direct_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct reports per referenced manager number and whether it exists: mgr, n_reports, known."""
     return relational.direct_report_counts(staff_src.staff(spark, data_dir))
 
 
 def staff_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee numbers on several rows, with how many distinct versions: empno, n_rows, n_versions."""
     return relational.staff_duplicate_keys(staff_src.staff(spark, data_dir))
 
 

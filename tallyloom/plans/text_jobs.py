@@ -59,30 +59,37 @@ def count_file_lines(spark: SparkSession, data_dir: str, out_path: str | None =
 
 
 def line_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each token within each line: file_path, line_no, word, cnt."""
     return text.line_term_counts(corpus_lines(spark, data_dir))
 
 
 def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each token within each file: file_path, word, cnt."""
     return text.word_count_by_file(corpus_lines(spark, data_dir))
 
 
 def top_k_words_by_file(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each file's k most frequent tokens, ties by word: file_path, rank, word, cnt."""
     return text.top_k_words_by_file(word_count_by_file(spark, data_dir), k)
 
 
 def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token occurrences per length in code points: word_len, cnt."""
     return text.word_length_histogram(corpus_lines(spark, data_dir))
 
 
 def tokens_per_line_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per number of tokens, blank lines as 0: n_tokens, n_lines."""
     return text.tokens_per_line_histogram(corpus_lines(spark, data_dir))
 
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus totals: files, lines, tokens, distinct_words."""
     return text.vocabulary_size(corpus_lines(spark, data_dir))
 
 
 def assemble_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file rebuilt as one text from its lines: file_path, n_lines, text."""
     return text.assemble_files(corpus_lines(spark, data_dir))
 
 
@@ -126,6 +133,7 @@ def ngrams(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
 
 
 def ngram_count(spark: SparkSession, data_dir: str, n: int = 2, drop_last: bool = False) -> DataFrame:
+    """Occurrences of each n-gram across line breaks within files, without writing files: ngram, cnt."""
     return sequence.ngram_count(raw_lines(spark, data_dir), n, drop_last)
 
 
