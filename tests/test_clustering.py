@@ -91,3 +91,15 @@ SQL_CASES = [(n[:-4].lower(), getattr(cluster_jobs, n)) for n in dir(cluster_job
 def test_cluster_jobs_match_reference_sql(spark, sf001, odd_dir, name, sql):
     for data_dir in (sf001, odd_dir):
         assert_same(getattr(cluster_jobs, name)(spark, data_dir), data_dir, sql)
+
+
+def test_lloyd_rounds_never_raise_cost(spark, sf001):
+    valid = km.valid_points(spark.read.parquet(f"{sf001}/points.parquet"))
+    centres = km.collect_centres(km.sample_centers(valid, 4, 7))
+    costs = []
+    for _ in range(4):
+        costs.append(km.clustering_cost(valid, centres).first()["cost"])
+        step = km.kmeans_step(valid, centres).collect()
+        centres = sorted((r["cluster"], r["x"], r["y"]) for r in step)
+    costs.append(km.clustering_cost(valid, centres).first()["cost"])
+    assert all(b <= a * (1 + 1e-12) for a, b in zip(costs, costs[1:]))

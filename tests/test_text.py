@@ -187,3 +187,9 @@ def test_counts_do_not_depend_on_partitioning(spark, sf001):
     for op in (lambda df: text.word_count(text.distinct_lines(df)), lambda df: sequence.ngram_count(df, 2)):
         a, b = op(raw), op(shuffled)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_max_word_is_top_one(spark, sf001):
+    c = text_jobs.word_count(spark, sf001)
+    top1 = text.top_k_words(c, 1).select("word", "cnt").collect()
+    assert top1 == text.max_word(c).collect()
