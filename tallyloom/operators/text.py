@@ -20,10 +20,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_path, line_no)``: file_path, line_no, line.
 
     Rows with the same key are copies of one line, so a hash de-duplication over
-    the three columns is exact; it runs map-side first, so only one copy per task
-    crosses the shuffle, and needs no sort.
+    the three columns is exact and needs no sort. The rows are hash-partitioned on
+    the line key alone, so jobs that group by line (per-line token counts) find
+    their input already clustered and shuffle nothing more.
     """
-    return lines.select("file_path", "line_no", "line").distinct()
+    return lines.select("file_path", "line_no", "line").repartition("file_path", "line_no").distinct()
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
