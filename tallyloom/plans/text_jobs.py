@@ -153,6 +153,11 @@ def ngram_count_drop_last(spark: SparkSession, data_dir: str, n: int = 2) -> Dat
     return ngram_count(spark, data_dir, n, drop_last=True)
 
 
+def trigram_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every three-token sequence across line breaks within files: ngram, cnt."""
+    return ngram_count(spark, data_dir, 3)
+
+
 def ngram_top_k(spark: SparkSession, data_dir: str, n: int = 2, k: int = 10) -> DataFrame:
     """The k most frequent n-grams: rank, ngram, cnt."""
     counts = ngram_count(spark, data_dir, n)
@@ -238,3 +243,10 @@ NGRAM_TOP_K_SQL = _BIGRAMS_SQL + """,
 c AS (SELECT ngram, count(*) AS cnt FROM grams WHERE ngram IS NOT NULL GROUP BY ngram)
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, ngram) AS INT) AS rank, ngram, cnt
 FROM c ORDER BY cnt DESC, ngram LIMIT 10"""
+
+TRIGRAM_COUNT_SQL = "WITH" + _DISTINCT_LINES_SQL + """,
+seq AS (SELECT file_path, word,
+               row_number() OVER (PARTITION BY file_path ORDER BY line_no, pos) AS pos FROM occ),
+grams AS (SELECT word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS ngram
+          FROM seq WINDOW w AS (PARTITION BY file_path ORDER BY pos))
+SELECT ngram, count(*) AS cnt FROM grams WHERE ngram IS NOT NULL GROUP BY ngram"""

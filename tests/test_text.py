@@ -163,6 +163,7 @@ SQL_CASES = [
     ("ngram_count_job", text_jobs.NGRAM_COUNT_SQL),
     ("ngram_count_drop_last", text_jobs.NGRAM_COUNT_DROP_LAST_SQL),
     ("ngram_top_k", text_jobs.NGRAM_TOP_K_SQL),
+    ("trigram_count", text_jobs.TRIGRAM_COUNT_SQL),
 ]
 
 
