@@ -60,6 +60,19 @@ def line_term_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def word_count_by_hour(lines: DataFrame) -> DataFrame:
+    """Occurrences of each token per UTC hour of ingestion: window_start, word, cnt.
+
+    ``lines`` needs ``ingested_at``; each line counts in the hour that holds it.
+    """
+    return (
+        lines.select(F.window("ingested_at", "1 hour").start.alias("window_start"),
+                     F.explode(tokens("line")).alias("word"))
+        .groupBy("window_start", "word")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+
+
 def word_count_by_file(lines: DataFrame) -> DataFrame:
     """Occurrences of each token within each file: file_path, word, cnt."""
     return (

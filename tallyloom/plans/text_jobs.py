@@ -58,6 +58,16 @@ def count_file_lines(spark: SparkSession, data_dir: str, out_path: str | None =
     return spark.read.option("lineSep", "\n").text(out_path).select(F.col("value").alias("line"))
 
 
+def word_count_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts per UTC hour of ingestion, each distinct line once: window_start, word, cnt.
+
+    The batch counterpart of the hourly streaming count; summed by word it is the
+    corpus word count.
+    """
+    lines = tables.text_lines(spark, data_dir).select("file_path", "line_no", "line", "ingested_at")
+    return text.word_count_by_hour(lines.distinct())
+
+
 def line_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each token within each line: file_path, line_no, word, cnt."""
     return text.line_term_counts(corpus_lines(spark, data_dir))
@@ -250,3 +260,9 @@ seq AS (SELECT file_path, word,
 grams AS (SELECT word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS ngram
           FROM seq WINDOW w AS (PARTITION BY file_path ORDER BY pos))
 SELECT ngram, count(*) AS cnt FROM grams WHERE ngram IS NOT NULL GROUP BY ngram"""
+
+WORD_COUNT_BY_HOUR_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line, ingested_at FROM text_lines),
+occ AS (SELECT ingested_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM lines)
+SELECT CAST(date_trunc('hour', ingested_at) AS TIMESTAMP) AS window_start, word, count(*) AS cnt
+FROM occ GROUP BY 1, 2"""

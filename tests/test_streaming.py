@@ -56,6 +56,7 @@ def test_top_k_and_hourly(spark, small, scratch_dir):
     hourly = run_in_waves(spark, small, "text_lines", f"{scratch_dir}/hour", text.streaming_word_count_hourly)
     rolled = hourly.groupBy("word").agg(F.sum("cnt").alias("cnt"))
     same(rolled, text_jobs.word_count(spark, small))
+    same(hourly, text_jobs.word_count_by_hour(spark, small))
 
 
 def test_line_dedup_writes_each_line_once(spark, small, scratch_dir):

@@ -164,6 +164,7 @@ SQL_CASES = [
     ("ngram_count_drop_last", text_jobs.NGRAM_COUNT_DROP_LAST_SQL),
     ("ngram_top_k", text_jobs.NGRAM_TOP_K_SQL),
     ("trigram_count", text_jobs.TRIGRAM_COUNT_SQL),
+    ("word_count_by_hour", text_jobs.WORD_COUNT_BY_HOUR_SQL),
 ]
 
 
