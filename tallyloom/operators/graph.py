@@ -125,10 +125,10 @@ def dead_end_pct_join_rows(edges: DataFrame) -> DataFrame:
 
 
 def dead_end_pct_literal(edges: DataFrame) -> DataFrame:
-    """The percentage as the original script prints it: dead is always 0.
+    """The legacy percentage, whose dead count is always 0.
 
-    That script counts a column that is null on every dead-end row, so its numerator
-    is 0; its denominator counts only the matched successor rows.
+    The legacy formula counts a column that is null on every dead-end row, so its
+    numerator is 0; its denominator counts only the matched successor rows.
     """
     agg = _successor_rows(edges).agg(
         F.sum(F.col("in_rows") * F.col("degree")).alias("total"),
@@ -144,7 +144,7 @@ def dead_end_pct(edges: DataFrame, basis: str = "nodes") -> DataFrame:
     """Dead-end percentage on a chosen basis: dead, total, pct.
 
     'nodes' counts distinct nodes (the intended measure), 'join_rows' counts rows of
-    the successor join, and 'literal' reproduces the original script's zero.
+    the successor join, and 'literal' reproduces the legacy figure, which is always zero.
     """
     chosen = {"nodes": dead_end_percentage, "join_rows": dead_end_pct_join_rows, "literal": dead_end_pct_literal}
     if basis not in chosen:

@@ -63,7 +63,7 @@ def dead_end_pct_join_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_end_pct_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original script's figure, whose dead count is always 0: dead, total, pct."""
+    """The legacy figure whose dead count is always 0, kept for comparison: dead, total, pct."""
     return graph.dead_end_pct_literal(_edges(spark, data_dir))
 
 

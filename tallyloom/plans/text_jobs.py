@@ -159,7 +159,7 @@ def ngram_count_job(spark: SparkSession, data_dir: str, n: int = 2, drop_last: b
 
 
 def ngram_count_drop_last(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """N-gram counts without the last n-gram of each file, as the original program counted."""
+    """N-gram counts without the last n-gram of each file (the legacy off-by-one count)."""
     return ngram_count(spark, data_dir, n, drop_last=True)
 
 
