@@ -131,7 +131,7 @@ def kmeans_random_restarts(spark: SparkSession, data_dir: str, k: int = 3, seed:
     return spark.createDataFrame(rows, "seed int, cluster int, x double, y double, n bigint, cost double")
 
 
-# Reference SQL (DuckDB) over a view ``points``.
+# DuckDB SQL stating the results over a view ``points``.
 _VALID_POINTS_SQL = """
 WITH one AS (SELECT DISTINCT ON (point_id) point_id, coords FROM points),
 valid AS (SELECT point_id, coords[1] AS x, coords[2] AS y FROM one

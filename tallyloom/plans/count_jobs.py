@@ -59,7 +59,7 @@ def max_word_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_from_counts(spark, data_dir, 1).select("word", "cnt")
 
 
-# Reference SQL (DuckDB) over a view ``count_lines``.
+# DuckDB SQL stating the results over a view ``count_lines``.
 _PARSED_COUNT_LINES_SQL = r"""
 WITH l AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line FROM count_lines),
 s AS (SELECT file_path, line_no, line, string_split(line, chr(9)) AS parts FROM l),

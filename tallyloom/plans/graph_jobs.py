@@ -77,7 +77,7 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.graph_summary(_edges(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over a view ``road_edges``.
+# DuckDB SQL stating the results over a view ``road_edges``.
 READ_EDGES_SKIP_COMMENTS_SQL = "SELECT src, dst FROM road_edges WHERE src IS NULL OR NOT starts_with(src, '#')"
 
 OUT_DEGREE_SQL = "SELECT src AS node, count(src) AS degree FROM road_edges GROUP BY src"

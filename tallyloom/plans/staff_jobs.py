@@ -133,7 +133,7 @@ def load_staff_tables(spark: SparkSession, data_dir: str, table_prefix: str = ""
     )
 
 
-# Reference SQL (DuckDB) over views ``staff``, ``departments`` and ``pay_bands``.
+# DuckDB SQL stating the results over views ``staff``, ``departments`` and ``pay_bands``.
 HIRE_DATE_BY_PREFIX_SQL = "SELECT ename, hiredate FROM staff WHERE starts_with(ename, 'SMITH')"
 
 JOB_BY_PREFIX_SQL = "SELECT ename, job FROM staff WHERE starts_with(ename, 'FORD')"

@@ -174,7 +174,7 @@ def ngram_top_k(spark: SparkSession, data_dir: str, n: int = 2, k: int = 10) ->
     return top_k(counts, k, [F.desc("cnt"), F.asc("ngram")])
 
 
-# Reference SQL (DuckDB) for the text jobs, over a view ``text_lines``.
+# DuckDB SQL stating the results for the text jobs, over a view ``text_lines``.
 _DISTINCT_LINES_SQL = r"""
 lines AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line FROM text_lines),
 toks AS (SELECT file_path, line_no, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM lines),

@@ -1,4 +1,4 @@
-"""Clustering: golden rounds on five points, a NumPy Lloyd reference and the reference SQL."""
+"""Clustering: golden rounds on five points, a NumPy implementation of Lloyd rounds and DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -88,7 +88,7 @@ SQL_CASES = [(n[:-4].lower(), getattr(cluster_jobs, n)) for n in dir(cluster_job
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_cluster_jobs_match_reference_sql(spark, sf001, odd_dir, name, sql):
+def test_cluster_jobs_match_duckdb_sql(spark, sf001, odd_dir, name, sql):
     for data_dir in (sf001, odd_dir):
         assert_same(getattr(cluster_jobs, name)(spark, data_dir), data_dir, sql)
 

@@ -130,7 +130,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_count_jobs_match_reference_sql(spark, sf001, odd_dir, name, sql):
+def test_count_jobs_match_duckdb_sql(spark, sf001, odd_dir, name, sql):
     for data_dir in (sf001, odd_dir):
         assert_same(getattr(count_jobs, name)(spark, data_dir), data_dir, sql)
 

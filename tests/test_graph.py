@@ -1,4 +1,4 @@
-"""Graph jobs: golden values on a small graph, laws and the reference SQL."""
+"""Graph jobs: golden values on a small graph, laws and DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ SQL_CASES = [(n[:-4].lower(), getattr(graph_jobs, n)) for n in dir(graph_jobs) i
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_graph_jobs_match_reference_sql(spark, sf001, odd_dir, name, sql):
+def test_graph_jobs_match_duckdb_sql(spark, sf001, odd_dir, name, sql):
     for data_dir in (sf001, odd_dir):
         assert_same(getattr(graph_jobs, name)(spark, data_dir), data_dir, sql)
 

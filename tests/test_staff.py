@@ -1,4 +1,4 @@
-"""Staff jobs: golden values on a small company, join strategies, checks and the reference SQL."""
+"""Staff jobs: golden values on a small company, join strategies, checks and DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -101,6 +101,6 @@ SQL_CASES = [(n[:-4].lower(), getattr(staff_jobs, n)) for n in dir(staff_jobs)
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_staff_jobs_match_reference_sql(spark, sf001, odd_dir, name, sql):
+def test_staff_jobs_match_duckdb_sql(spark, sf001, odd_dir, name, sql):
     for data_dir in (sf001, odd_dir):
         assert_same(getattr(staff_jobs, name)(spark, data_dir), data_dir, sql)

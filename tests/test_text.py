@@ -1,4 +1,4 @@
-"""Text jobs: golden values on a small corpus, laws, brute-force n-grams and the reference SQL."""
+"""Text jobs: golden values on a small corpus, laws, brute-force n-grams and DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def brute_tokens(line: str) -> list[str]:
 
 
 def brute_ngrams(rows, n, drop_last=False):
-    """Reference n-grams from a plain Python scan of each file in line order."""
+    """Expected n-grams from a plain Python scan of each file in line order."""
     files = {}
     for path, line_no, line in rows:
         files.setdefault(path, {})[line_no] = line
@@ -169,7 +169,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_text_jobs_match_reference_sql(spark, sf001, odd_dir, name, sql):
+def test_text_jobs_match_duckdb_sql(spark, sf001, odd_dir, name, sql):
     for data_dir in (sf001, odd_dir):
         assert_same(getattr(text_jobs, name)(spark, data_dir), data_dir, sql)
 
