@@ -69,6 +69,29 @@ def count_min_estimates(distinct_keys: DataFrame, col: str, sketch: DataFrame, d
     return looked_up.groupBy(col).agg(F.min(F.coalesce("cnt", F.lit(0))).cast("bigint").alias("est_cnt"))
 
 
+def frequency_estimates(keys: DataFrame, col: str, depth: int, width: int) -> DataFrame:
+    """Exact set of distinct keys with count-min estimates: col, est_cnt.
+
+    One pass over the key stream: every occurrence adds one vocabulary row and its
+    ``depth`` sketch cells to a single aggregation, whose result (the vocabulary
+    plus at most depth*width cells) is checkpointed and then split into the
+    vocabulary and the sketch.
+    """
+    none_s, none_i, none_l = (F.lit(None).cast(t) for t in ("string", "int", "bigint"))
+    rows = [F.struct(F.col(col).alias("k"), none_i.alias("row"), none_l.alias("bucket"))]
+    rows += [
+        F.struct(none_s.alias("k"), F.lit(r).alias("row"),
+                 F.pmod(F.xxhash64(F.lit(r), F.col(col)), F.lit(width)).alias("bucket"))
+        for r in range(depth)
+    ]
+    summary = checkpointed(
+        keys.select(F.inline(F.array(*rows))).groupBy("k", "row", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    sketch = summary.where(F.col("k").isNull()).select("row", "bucket", "cnt")
+    vocabulary = summary.where(F.col("k").isNotNull()).select(F.col("k").alias(col))
+    return count_min_estimates(vocabulary, col, sketch, depth, width)
+
+
 def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
     """Misra-Gries summary of one task's words, in memory bounded by ``capacity``.
 

@@ -39,9 +39,7 @@ def approx_word_frequencies(spark: SparkSession, data_dir: str, eps: float = 0.0
     """
     depth, width = sketches.cms_shape(eps, delta)
     words = text.words(corpus_lines(spark, data_dir))
-    sketch = sketches.count_min_sketch(words, "word", depth, width)
-    vocabulary = words.select("word").distinct()
-    return sketches.count_min_estimates(vocabulary, "word", sketch, depth, width)
+    return sketches.frequency_estimates(words, "word", depth, width)
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str,
