@@ -202,3 +202,85 @@ def clustering_cost(valid: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     return valid.select((best["dist"] * best["dist"]).alias("d2")).agg(
         F.count(F.lit(1)).alias("n_points"), F.sum("d2").alias("cost")
     )
+
+
+# Vector k-means: the same Lloyd rounds for points of any fixed dimension d.
+VectorCentre = tuple[int, tuple[float, ...]]
+
+
+def valid_vectors(df: DataFrame, id_col: str, vec_col: str, dim: int) -> DataFrame:
+    """Distinct points with exactly ``dim`` finite coordinates: point_id, vec (array<double>)."""
+    vec = F.col(vec_col).cast("array<double>")
+    ok = vec.isNotNull() & (F.size(vec) == dim) & F.forall(vec, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
+    return df.where(ok).select(F.col(id_col).alias("point_id"), vec.alias("vec")).distinct()
+
+
+def _vector_distance(centre: tuple[float, ...]) -> Column:
+    """Euclidean distance from ``vec`` to a centre held as an array constant.
+
+    The centre stays a single array value, so the generated code does not change
+    when the centres move between rounds and is compiled once per run.
+    """
+    diffs = F.zip_with(F.col("vec"), F.array(*[F.lit(float(v)) for v in centre]), lambda a, b: (a - b) * (a - b))
+    return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x))
+
+
+def _nearest_vector(centres: Sequence[VectorCentre]) -> Column:
+    options = [F.struct(_vector_distance(v).alias("dist"), F.lit(c).alias("cluster")) for c, v in sorted(centres)]
+    return F.array_min(F.array(*options))
+
+
+def sample_vector_centres(valid: DataFrame, k: int, seed: int) -> list[VectorCentre]:
+    """k distinct positions ordered by the MD5 of '<seed>:<point_id>' (lowest id per position)."""
+    candidates = valid.groupBy("vec").agg(F.min("point_id").alias("point_id"))
+    key = F.md5(F.concat(F.lit(f"{seed}:"), F.col("point_id").cast("string")))
+    rows = candidates.withColumn("_key", key).orderBy("_key").limit(max(k, 0)).collect()
+    return [(i, tuple(float(v) for v in r["vec"])) for i, r in enumerate(rows)]
+
+
+def assign_vectors(valid: DataFrame, centres: Sequence[VectorCentre]) -> DataFrame:
+    """Nearest centre of every vector: point_id, cluster, dist (ties to the lower number)."""
+    best = _nearest_vector(centres)
+    return valid.select("point_id", best["cluster"].alias("cluster"), best["dist"].alias("dist"))
+
+
+@dataclass
+class VectorRun:
+    """Outcome of a vector k-means run."""
+
+    initial: list[VectorCentre]
+    centres: list[VectorCentre]
+    sizes: dict[int, int] = field(default_factory=dict)
+    history: list[tuple[int, float, int]] = field(default_factory=list)
+    converged: bool = False
+
+
+def kmeans_vectors(valid: DataFrame, initial: Sequence[VectorCentre], dim: int, tol: float = 1e-6,
+                   max_iter: int = 100) -> VectorRun:
+    """Lloyd rounds over vectors; same rules as :func:`kmeans_runs` (vanished centres
+    count 0 in the mean shift, numbers are kept). Each round is one aggregation of
+    per-dimension means that returns k rows."""
+    run = VectorRun(sorted(initial), sorted(initial))
+    cached = valid.select("vec").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for rnd in range(1, max_iter + 1):
+            if not run.centres:
+                break
+            best = _nearest_vector(run.centres)
+            rows = (
+                cached.select("vec", best["cluster"].alias("cluster"))
+                .groupBy("cluster")
+                .agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col("vec")[i]).alias(f"m{i}") for i in range(dim)])
+                .collect()
+            )
+            new = {int(r["cluster"]): (tuple(float(r[f"m{i}"]) for i in range(dim)), int(r["n"])) for r in rows}
+            moved = sum(math.dist(v, new[c][0]) for c, v in run.centres if c in new) / len(run.centres)
+            run.centres = sorted((c, v[0]) for c, v in new.items())
+            run.sizes = {c: v[1] for c, v in new.items()}
+            run.history.append((rnd, moved, len(run.centres)))
+            if moved <= tol:
+                run.converged = True
+                break
+    finally:
+        cached.unpersist()
+    return run

@@ -170,3 +170,21 @@ m AS (SELECT cluster, avg(x) AS x, avg(y) AS y, count(*) AS n FROM best GROUP BY
 s AS (SELECT m.*, sqrt((m.x - c.cx) * (m.x - c.cx) + (m.y - c.cy) * (m.y - c.cy)) AS shift
       FROM m JOIN centres c USING (cluster))
 SELECT CAST(cluster AS INT) AS cluster, x, y, n, shift, sum(shift) OVER () / 3.0 AS mean_shift FROM s"""
+
+
+def kmeans_embeddings(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 99, tol: float = 1e-6,
+                      max_iter: int = 100) -> DataFrame:
+    """K-means over the document embedding vectors, in their own dimension: cluster, n, center.
+
+    The dimension is that of the first embedding; rows of another size, or with a
+    null, NaN or infinite value, are left out.
+    """
+    raw = tables.read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    first = raw.where(F.col("embedding").isNotNull()).select(F.size("embedding")).first()
+    if first is None:
+        return spark.createDataFrame([], "cluster int, n bigint, center array<double>")
+    dim = int(first[0])
+    valid = km.valid_vectors(raw, "vec_id", "embedding", dim)
+    run = km.kmeans_vectors(valid, km.sample_vector_centres(valid, k, seed), dim, tol, max_iter)
+    rows = [(c, run.sizes.get(c, 0), list(v)) for c, v in run.centres]
+    return spark.createDataFrame(rows, "cluster int, n bigint, center array<double>")

@@ -103,3 +103,47 @@ def test_lloyd_rounds_never_raise_cost(spark, sf001):
         centres = sorted((r["cluster"], r["x"], r["y"]) for r in step)
     costs.append(km.clustering_cost(valid, centres).first()["cost"])
     assert all(b <= a * (1 + 1e-12) for a, b in zip(costs, costs[1:]))
+
+
+def numpy_lloyd_vectors(pts, init, tol=1e-6, max_iter=100):
+    cent = {c: np.array(v) for c, v in init}
+    for rnd in range(1, max_iter + 1):
+        keys = sorted(cent)
+        c = np.array([cent[k] for k in keys])
+        d = np.sqrt(((pts[:, None, :] - c[None, :, :]) ** 2).sum(-1))
+        a = np.argmin(d, axis=1)
+        new = {keys[i]: pts[a == i].mean(axis=0) for i in range(len(keys)) if (a == i).any()}
+        shift = sum(np.linalg.norm(cent[k] - new[k]) for k in new) / len(keys)
+        cent = new
+        if shift <= tol:
+            return cent, rnd
+    return cent, max_iter
+
+
+def test_vector_kmeans_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    blobs = np.concatenate([rng.normal(m, 1.0, size=(60, 5)) for m in (0.0, 6.0, 12.0)])
+    rows = [(i, [float(v) for v in p]) for i, p in enumerate(blobs)]
+    # Made-up bad rows: wrong size, NaN, null element, null vector.
+    rows += [(1000, [1.0, 2.0]), (1001, [float("nan")] * 5), (1002, [1.0, None, 1.0, 1.0, 1.0]), (1003, None)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    valid = km.valid_vectors(df, "vec_id", "embedding", 5)
+    assert valid.count() == len(blobs)
+    init = km.sample_vector_centres(valid, 3, 99)
+    run = km.kmeans_vectors(valid, init, 5)
+    want, rounds = numpy_lloyd_vectors(blobs, init)
+    assert len(run.history) == rounds
+    for c, v in run.centres:
+        assert np.linalg.norm(np.array(v) - want[c]) < 1e-9
+
+
+def test_embeddings_job(spark, sf001):
+    emb = duckdb_result(sf001, "SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM read_parquet("
+                        f"'{sf001}/embeddings.parquet') ORDER BY vec_id")
+    got = {r["cluster"]: (r["n"], np.array(r["center"])) for r in cluster_jobs.kmeans_embeddings(spark, sf001).collect()}
+    assert sum(n for n, _ in got.values()) == len(emb)
+    pts = np.array([np.array(v, dtype=float) for v in emb["v"]])
+    valid = km.valid_vectors(spark.read.parquet(f"{sf001}/embeddings.parquet"), "vec_id", "embedding", pts.shape[1])
+    want, _ = numpy_lloyd_vectors(pts, km.sample_vector_centres(valid, 3, 99))
+    for c, (_, centre) in got.items():
+        assert np.linalg.norm(centre - want[c]) < 1e-6
