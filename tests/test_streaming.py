@@ -93,3 +93,22 @@ def test_replayed_batch_is_written_once(spark, scratch_dir):
     got = read_batches(spark, f"{scratch_dir}/u", "word string, cnt bigint")
     assert got.count() == 4
     assert read_batches(spark, f"{scratch_dir}/missing", "word string, cnt bigint").count() == 0
+
+
+@pytest.mark.parametrize("n", [2, 3])
+def test_ngram_count_append_path(spark, small, scratch_dir, n):
+    from pyspark.sql import Window
+    src = spark.read.parquet(f"{small}/text_lines.parquet")
+    ranked = src.withColumn("_r", F.percent_rank().over(Window.partitionBy("file_path").orderBy("line_no")))
+    # Three waves in line order per file (appends), then late middle lines and repeats.
+    middle = ranked.where((F.col("_r") > 0.45) & (F.col("_r") < 0.5)).drop("_r")
+    rest = ranked.where(~((F.col("_r") > 0.45) & (F.col("_r") < 0.5)))
+    parts = [rest.where(F.col("_r") < 0.3), rest.where((F.col("_r") >= 0.3) & (F.col("_r") < 0.7)),
+             rest.where(F.col("_r") >= 0.7)]
+    parts = [p.drop("_r") for p in parts] + [middle, src.limit(40)]
+    out = f"{scratch_dir}/out"
+    result = None
+    for part in parts:
+        part.write.mode("append").parquet(f"{scratch_dir}/data/text_lines.parquet")
+        result = text.streaming_ngram_count(spark, f"{scratch_dir}/data", n=n, out_path=out)
+    same(result, text_jobs.ngram_count(spark, small, n))
