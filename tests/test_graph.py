@@ -69,3 +69,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         a = op(e)
         b = op(e.repartition(7, "dst"))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_dead_end_basis_selector(spark):
+    e = fixtures.edges(spark)
+    assert round(graph.dead_end_pct(e).first()["pct"], 6) == 33.333333
+    assert graph.dead_end_pct(e, "join_rows").first()["pct"] == 20.0
+    assert graph.dead_end_pct(e, "literal").first()["pct"] == 0.0
+    with pytest.raises(ValueError):
+        graph.dead_end_pct(e, "edges")

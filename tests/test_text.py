@@ -195,3 +195,18 @@ def test_max_word_is_top_one(spark, sf001):
     c = text_jobs.word_count(spark, sf001)
     top1 = text.top_k_words(c, 1).select("word", "cnt").collect()
     assert top1 == text.max_word(c).collect()
+
+
+def test_text_jobs_on_raw_files(spark, scratch_dir):
+    import os
+    # Made-up text files: the same corpus as the small fixture, one file per document.
+    os.makedirs(f"{scratch_dir}/docs", exist_ok=True)
+    with open(f"{scratch_dir}/docs/a.txt", "w") as fh:
+        fh.write("the cat sat\nthe cat ran\n")
+    with open(f"{scratch_dir}/docs/b.txt", "w") as fh:
+        fh.write("The  dog\tsat.\n")
+    lines = text_jobs.lines_from_files(spark, f"{scratch_dir}/docs")
+    assert counts(text.word_count(text.distinct_lines(lines))) == {
+        "cat": 2, "the": 2, "The": 1, "dog": 1, "ran": 1, "sat": 1, "sat.": 1}
+    assert counts(sequence.ngram_count(lines, 2), "ngram") == {
+        "the cat": 2, "cat sat": 1, "sat the": 1, "cat ran": 1, "The dog": 1, "dog sat.": 1}
