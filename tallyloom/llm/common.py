@@ -16,6 +16,7 @@ from tallyloom.session import fresh_path
 # anything beyond ASCII. On UTF-8 bytes and in a Java regular expression.
 WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ROWS = 256  # rows handled at once in Python, which bounds a worker's memory
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,7 +59,7 @@ def with_columns(
     kinds = [_arrow_type(f.dataType) for f in outputs]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             rows = compute(*[batch.column(len(keep) + i).to_pylist() for i in range(len(inputs))])
             columns = list(zip(*rows)) if rows else [()] * len(kinds)
             made = [pa.array(list(v), type=k) for v, k in zip(columns, kinds)]

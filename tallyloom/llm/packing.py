@@ -15,6 +15,7 @@ level, dealt into fewer blocks, until one block holds them all.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -80,10 +81,15 @@ def crossover(
 
 
 def evolve(sizes: np.ndarray, elites: list[list[list[int]]], capacity: int, seed: int) -> list[list[int]]:
-    """The best packing after some generations of one island, started from ``elites``."""
+    """The best packing after some generations of one island, started from ``elites``.
+
+    Without any, it is the plain best fit of pieces by falling size.
+    """
     rng = np.random.default_rng(seed)
     least = -(-int(sizes.sum()) // capacity)
-    people = [e for e in elites if e] or [best_fit(sizes, np.argsort(-sizes, kind="stable"), capacity, [])]
+    if not elites:
+        return best_fit(sizes, np.argsort(-sizes, kind="stable"), capacity, [])
+    people = list(elites)
     best = min(people, key=lambda p: _score(sizes, p, capacity))
     if len(best) <= least:
         return best
@@ -116,7 +122,8 @@ def _epoch(pieces: DataFrame, capacity: int, epoch: int) -> DataFrame:
         number = np.empty(len(rows), np.int64)
         for k, group in enumerate(groups):
             number[group] = k
-        return rows.assign(own=number)
+        final = len(groups) * capacity < rows.length.sum() + capacity
+        return rows.assign(own=number, final=final)
 
     return pieces.groupBy("block", "island").applyInPandas(island, pieces.schema)
 
@@ -124,20 +131,26 @@ def _epoch(pieces: DataFrame, capacity: int, epoch: int) -> DataFrame:
 def _pack_level(pieces: DataFrame, blocks: int, capacity: int) -> DataFrame:
     """Pieces with ``block`` and ``own``, the sequence that the best island gave them."""
     number = F.pmod(F.xxhash64("doc_id", "piece", "row"), F.lit(blocks))
-    none = F.lit(None).cast("long")
-    dealt = pieces.withColumns({"block": number, "own": none, "guest": none})
-    state = dealt.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
-    for epoch in range(EPOCHS):
+    none, islands = F.lit(None).cast("long"), F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1)))
+    state = pieces.withColumns({"block": number, "own": none, "guest": none, "island": F.lit(0), "final": F.lit(False)})
+    done = []
+    for epoch in range(EPOCHS + 1):
         state = saved(_epoch(state, capacity, epoch), "packing")
-        if epoch + 1 < EPOCHS:
-            # Elites move on: each island also starts from its neighbour's best packing.
+        used = state.groupBy("block", "island").agg(F.max("own").alias("most"), F.first("final").alias("final"))
+        ready = used if epoch == EPOCHS else used.where("final")
+        best = ready.groupBy("block").agg(F.min_by("island", F.struct("most", "island")).alias("island"))
+        done.append(state.join(best, ["block", "island"]).select(*pieces.columns, "block", "own"))
+        state = state.join(best, "block", "left_anti")
+        if epoch == EPOCHS or state.isEmpty():
+            break
+        if epoch == 0:  # the best fit starts every island
+            state = state.withColumn("island", islands)
+        else:  # elites move on: each island also starts from its neighbour's best packing
             guest = state.select(
                 "row", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), F.col("own").alias("guest")
             )
             state = state.drop("guest").join(guest, ["row", "island"]).select(state.columns)
-    used = state.groupBy("block", "island").agg(F.max("own").alias("most"))
-    best = used.groupBy("block").agg(F.min_by("island", F.struct("most", "island")).alias("island"))
-    return state.join(F.broadcast(best) if blocks < 100_000 else best, ["block", "island"])
+    return reduce(DataFrame.unionByName, done)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, block: int = BLOCK) -> DataFrame:
@@ -169,9 +182,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, block: int = BLOCK) -> Dat
             placed[-1] = packed.select("row", F.lit(level).alias("level"), "block", "own")
             break
         open_rows, level = left, level + 1
-    places = placed[0]
-    for more in placed[1:]:
-        places = places.unionByName(more)
+    places = reduce(DataFrame.unionByName, placed)
     inside = Window.partitionBy("level", "block", "own").orderBy("doc_id", "piece", "row")
     before = F.coalesce(F.sum("length").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed_rows = pieces.join(places, "row").withColumn("offset", before.cast("long"))
@@ -181,8 +192,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, block: int = BLOCK) -> Dat
 
 
 def cut(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = CAPACITY, text_col: str = "text") -> DataFrame:
-    """One row per piece: ``doc_id, piece, start, length`` and its ``ids`` (32-bit, little-endian)."""
-    ids = with_token_ids(docs.select("doc_id", F.col(f"`{text_col}`").alias("text")), tokenizer, end_id)
+    """One row per piece: ``doc_id, piece, start, length`` and its ``ids`` (32-bit, little-endian).
+
+    The tokenizer must be one that ignores white space and letter case.
+    """
+    ids = with_token_ids(docs.select("doc_id", F.col(f"`{text_col}`").alias("text")), tokenizer, end_id, folds=True)
     starts = F.sequence(F.lit(0), (F.length("ids") / 4 - 1).cast("int"), F.lit(capacity))
     pieces = ids.select("doc_id", "ids", F.posexplode(starts).alias("piece", "start"))
     part = F.substring(F.col("ids"), F.col("start") * 4 + 1, F.lit(4 * capacity))

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+from struct import pack
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -20,11 +20,10 @@ from tallyloom.llm.common import with_columns
 # White space that both Python and the tokenizers count as such, and its complement.
 BLANK, FULL = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 # A letter run before common punctuation ends there; else a piece ends at white space.
-PIECE = re.compile(
-    rf"{BLANK}*+(?:[^\s.,;:!?#*$%&()]++(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?#*$%&()])|{FULL}++)|{BLANK}++"
-)
-CACHE = 400_000  # pieces remembered by one worker process
-SLICE = 1 << 16  # pieces encoded at once
+WORD = rf"[^\s.,;:!?#*$%&()]++(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?#*$%&()])|{FULL}++"
+PIECE = re.compile(rf"{BLANK}*+(?:{WORD})|{BLANK}++")
+BARE_PIECE = re.compile(WORD)
+CACHE = 500_000  # pieces remembered by one worker process
 
 
 def tokenizer_path(name: str) -> str:
@@ -32,35 +31,44 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _learn(memory: dict, pieces: list[str]) -> None:
-    """Encode pieces and remember their ids as little-endian 32-bit integers."""
+def _encode_pieces(memory: dict, pieces: list[str]) -> dict[str, bytes]:
+    """The ids of some pieces as little-endian 32-bit integers."""
     if "tokenizer" not in memory:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         memory["tokenizer"] = Tokenizer.from_str(memory["definition"])
-    for i in range(0, len(pieces), SLICE):
-        part = pieces[i : i + SLICE]
-        made = memory["tokenizer"].encode_batch_fast(part, add_special_tokens=False)
-        memory["known"].update((p, np.array(m.ids, "<u4").tobytes()) for p, m in zip(part, made))
+    made = memory["tokenizer"].encode_batch_fast(pieces, add_special_tokens=False)
+    return {p: pack(f"<{len(m.ids)}I", *m.ids) for p, m in zip(pieces, made)}
+
+
+def _cut(text: bytes | None, folds: bool) -> list[str]:
+    if not text:
+        return []
+    if folds and b"<|" not in text:  # what may be a special token keeps its case
+        return BARE_PIECE.findall(text.lower().decode())
+    return PIECE.findall(text.decode())
 
 
 def encode_texts(memory: dict, texts: list[bytes | None]) -> list[bytes]:
     """The ids of UTF-8 texts, as little-endian 32-bit integers; null counts as empty."""
-    cut = [PIECE.findall(text.decode()) if text else [] for text in texts]
+    cut = [_cut(text, memory["folds"]) for text in texts]
     known = memory["known"]
-    new = set().union(*cut).difference(known)
-    if len(known) + len(new) > CACHE:
-        known.clear()
-        new = set().union(*cut)
-    _learn(memory, list(new))
+    new = _encode_pieces(memory, list(set().union(*cut).difference(known)))
+    if len(known) < CACHE:
+        known.update(new)
+    else:  # common pieces came early and stay; rare ones are encoded when met
+        known = {p: known.get(p) or new[p] for pieces in cut for p in pieces}
     return [b"".join([known[p] for p in pieces]) for pieces in cut]
 
 
-def with_token_ids(docs: DataFrame, path: str, end_id: int, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``ids`` in place of the text: its ids and ``end_id`` as little-endian 32-bit integers."""
+def with_token_ids(docs: DataFrame, path: str, end_id: int, text_col: str = "text", folds: bool = False) -> DataFrame:
+    """``docs`` with ``ids`` in place of the text: its ids and ``end_id`` as little-endian 32-bit integers.
+
+    ``folds``: the tokenizer ignores white space and case, so pieces may as well.
+    """
     with open(path, encoding="utf-8") as file:
         # Sent as the text of the tokenizer file. A broadcast value lives as long as a
         # worker process, and so do the pieces remembered in it, from task to task.
-        memory = docs.sparkSession.sparkContext.broadcast({"definition": file.read(), "known": {}})
+        memory = docs.sparkSession.sparkContext.broadcast({"definition": file.read(), "known": {}, "folds": folds})
     end = end_id.to_bytes(4, "little")
 
     def compute(texts):

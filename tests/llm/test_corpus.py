@@ -76,11 +76,11 @@ def test_near_duplicates(spark):
 def test_cached_encoding_equals_the_tokenizer():
     texts = [
         "It's  two  spaces.\n\n New\tline ! end ", "don't stop!!! <|endoftext|> a.<|endoftext|>b", "Ünï  çödé,x 漢字。 1234 a1b2 é.",
-        "\x1c!\x1c ?\x85   x", "", "WORD(word)#word $9.99%", " \t \n",
+        "\x1c!\x1c ?\x85   x", "", "<|ENDOFTEXT|> Big", "WORD(word)#word $9.99%", " \t \n",
     ]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         with open(tokenizer_path(name), encoding="utf-8") as file:
-            memory = {"definition": file.read(), "known": {}}
+            memory = {"definition": file.read(), "known": {}, "folds": name.startswith("word")}
         plain = Tokenizer.from_file(tokenizer_path(name))
         made = encode_texts(memory, [t.encode() for t in texts] + [None])
         assert made[-1] == b""
