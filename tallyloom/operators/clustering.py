@@ -215,6 +215,14 @@ def valid_vectors(df: DataFrame, id_col: str, vec_col: str, dim: int) -> DataFra
     return df.where(ok).select(F.col(id_col).alias("point_id"), vec.alias("vec")).distinct()
 
 
+def vector_rejects(df: DataFrame, vec_col: str, dim: int) -> DataFrame:
+    """Rows that :func:`valid_vectors` leaves out, with the ``reason``."""
+    vec = F.col(vec_col).cast("array<double>")
+    odd = F.exists(vec, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
+    reason = F.when(vec.isNull(), "missing").when(F.size(vec) != dim, "wrong size").when(odd, "not finite")
+    return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
 def _vector_distance(centre: tuple[float, ...]) -> Column:
     """Euclidean distance from ``vec`` to a centre held as an array constant.
 

@@ -58,18 +58,25 @@ def edge_successors(edges: DataFrame) -> DataFrame:
     """Each edge with every edge leaving its target, null-padded when there is none.
 
     Columns src, dst, next_src, next_dst. The result has in-degree times out-degree
-    rows per node by definition; the target side is on the left so that adaptive
-    execution can split a heavily targeted node across tasks.
+    rows per node by definition. Matches come from an inner join, of which adaptive
+    execution can split either side, so neither a heavily targeted node nor a hub
+    with many outgoing edges stays in one task; dead ends are added to them.
     """
     nxt = edges.where(F.col("src").isNotNull()).select(
         F.col("src").alias("next_src"), F.col("dst").alias("next_dst")
     )
-    return edges.select("src", "dst").join(nxt, F.col("dst") == F.col("next_src"), "left")
+    matched = edges.select("src", "dst").join(nxt, F.col("dst") == F.col("next_src"))
+    none = F.lit(None).cast("string")
+    return matched.unionByName(dead_end_edges(edges).select("src", "dst", none.alias("next_src"), none.alias("next_dst")))
 
 
 def dead_end_edges(edges: DataFrame) -> DataFrame:
-    """Edges whose target is null or has no outgoing edge: src, dst (repeats kept)."""
-    sources = edges.where(F.col("src").isNotNull()).select(F.col("src").alias("node")).distinct()
+    """Edges whose target is null or has no outgoing edge: src, dst (repeats kept).
+
+    Sources are not made distinct first: that would keep adaptive execution from
+    splitting a heavily targeted node.
+    """
+    sources = edges.where(F.col("src").isNotNull()).select(F.col("src").alias("node"))
     return edges.select("src", "dst").join(sources, F.col("dst") == F.col("node"), "left_anti")
 
 
@@ -152,18 +159,22 @@ def dead_end_pct(edges: DataFrame, basis: str = "nodes") -> DataFrame:
     return chosen[basis](edges)
 
 
-def two_hop_path_count(edges: DataFrame) -> DataFrame:
+def two_hop_path_count(edges: DataFrame, salts: int = 16) -> DataFrame:
     """Two-edge paths starting at each non-null source: node, paths.
 
     Edges are collapsed to (src, dst, multiplicity) first, so repeated edges cost one
-    join row; the per-target degrees are joined on dst.
+    join row. A target's edges are spread over ``salts`` keys, and its degree is
+    repeated for each, so that a junction many nodes point to is not one task.
     """
     pairs = (
         edges.where(F.col("src").isNotNull())
         .groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("mult"))
     )
-    joined = pairs.join(_source_degrees(edges), F.col("dst") == F.col("node"), "left")
+    pairs = pairs.withColumn("salt", F.pmod(F.xxhash64("src"), F.lit(salts)).cast("int"))
+    degrees = _source_degrees(edges).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    same = (pairs["dst"] == degrees["node"]) & (pairs["salt"] == degrees["salt"])
+    joined = pairs.join(degrees, same, "left")
     return joined.groupBy(F.col("src").alias("node")).agg(
         F.coalesce(F.sum(F.col("mult") * F.col("degree")), F.lit(0)).cast("bigint").alias("paths")
     )

@@ -27,19 +27,14 @@ def range_join(
     hi: str,
     how: str = "inner",
     bucket_width: int = 1000,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Pair each left row with every range row whose closed interval holds ``value``.
 
-    ``how`` is 'inner' or 'left_anti'. Few ranges are broadcast and matched by a
-    nested loop inside each task. Many ranges are cut into buckets of
+    ``how`` is 'inner' or 'left_anti'. Ranges are cut into buckets of
     ``bucket_width`` values and equi-joined on the bucket, so no task compares
     all pairs; integer bounds are assumed for the bucketing.
     """
     cond: Column = (F.col(value) >= F.col(lo)) & (F.col(value) <= F.col(hi))
-    side, small = broadcast_if_small(ranges, max_broadcast_rows)
-    if small:
-        return left.join(side, cond, how)
     w = F.lit(bucket_width)
     buckets = ranges.withColumn(
         "_bucket", F.explode(F.sequence(F.floor(F.col(lo) / w), F.floor(F.col(hi) / w)))

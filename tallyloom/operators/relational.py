@@ -123,8 +123,7 @@ def pay_grade_histogram(staff: DataFrame, pay_bands: DataFrame) -> DataFrame:
     per_sal = staff.where(F.col("sal").isNotNull()).groupBy("sal").agg(F.count(F.lit(1)).alias("n"))
     matched = range_join(per_sal, "sal", _bands(pay_bands), "losal", "hisal")
     per_grade = matched.groupBy("grade").agg(F.sum("n").alias("n_staff"))
-    grades, _ = broadcast_if_small(pay_bands.select("grade"))
-    return per_grade.join(grades, "grade", "right").select(
+    return per_grade.join(pay_bands.select("grade"), "grade", "right").select(
         "grade", F.coalesce("n_staff", F.lit(0)).cast("bigint").alias("n_staff")
     )
 

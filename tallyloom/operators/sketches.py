@@ -135,7 +135,7 @@ def heavy_hitters(words: DataFrame, share: float = 0.005, slack: float = 0.001,
     )
 
 
-def dead_end_share(edges: DataFrame, lg_nom_entries: int = 16) -> DataFrame:
+def dead_end_share(edges: DataFrame, lg_nom_entries: int = 20) -> DataFrame:
     """Estimated percentage of nodes that are never a source: pct.
 
     Theta sketches of all nodes and of the sources are built in one aggregation;

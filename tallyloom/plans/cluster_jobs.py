@@ -173,17 +173,21 @@ SELECT CAST(cluster AS INT) AS cluster, x, y, n, shift, sum(shift) OVER () / 3.0
 
 
 def kmeans_embeddings(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 99, tol: float = 1e-6,
-                      max_iter: int = 100) -> DataFrame:
+                      max_iter: int = 100, dim: int | None = None) -> DataFrame:
     """K-means over the document embedding vectors, in their own dimension: cluster, n, center.
 
-    The dimension is that of the first embedding; rows of another size, or with a
-    null, NaN or infinite value, are left out.
+    The dimension is ``dim``, else the most common vector size (of equally common ones
+    the smallest). Rows of another size, or with a null, NaN or infinite value, cannot
+    be clustered; they are saved with a reason in the shared folder.
     """
     raw = tables.read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
-    first = raw.where(F.col("embedding").isNotNull()).select(F.size("embedding")).first()
-    if first is None:
-        return spark.createDataFrame([], "cluster int, n bigint, center array<double>")
-    dim = int(first[0])
+    if dim is None:
+        sizes = raw.where(F.col("embedding").isNotNull()).groupBy(F.size("embedding").alias("dim")).count()
+        common = sizes.orderBy(F.desc("count"), "dim").first()
+        if common is None:
+            return spark.createDataFrame([], "cluster int, n bigint, center array<double>")
+        dim = common["dim"]
+    km.vector_rejects(raw, "embedding", dim).write.parquet(fresh_path(spark, "embedding-rejects"))
     valid = km.valid_vectors(raw, "vec_id", "embedding", dim)
     run = km.kmeans_vectors(valid, km.sample_vector_centres(valid, k, seed), dim, tol, max_iter)
     rows = [(c, run.sizes.get(c, 0), list(v)) for c, v in run.centres]

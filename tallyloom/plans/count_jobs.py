@@ -14,7 +14,7 @@ from tallyloom.operators import counts
 from tallyloom.operators.ranking import top_k
 from tallyloom.session import fresh_path
 from tallyloom.sources import tables
-from tallyloom.sources.text import read_counts, write_counts
+from tallyloom.sources.text import saved_counts, write_counts
 
 
 def parse_count_lines(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def merge_count_files(spark: SparkSession, data_dir: str, out_path: str | None =
     """
     out_path = out_path or fresh_path(spark, "merged-counts")
     write_counts(merged_counts(spark, data_dir), out_path)
-    return read_counts(spark, out_path)
+    return saved_counts(spark, out_path)
 
 
 def top_k_from_counts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

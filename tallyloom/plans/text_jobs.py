@@ -13,7 +13,7 @@ from tallyloom.operators import sequence, text
 from tallyloom.operators.ranking import top_k
 from tallyloom.session import fresh_path
 from tallyloom.sources import tables
-from tallyloom.sources.text import read_counts, read_lines, write_counts, write_lines
+from tallyloom.sources.text import read_lines, render_lines, saved_counts, write_counts, write_lines
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +45,17 @@ def word_count_job(spark: SparkSession, data_dir: str, out_path: str | None = No
     """
     out_path = out_path or fresh_path(spark, "word-counts")
     write_counts(word_count(spark, data_dir), out_path)
-    return read_counts(spark, out_path)
+    return saved_counts(spark, out_path)
 
 
 def count_file_lines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The corpus word counts as raw ``word TAB cnt`` lines, saved sorted by word.
 
-    Returns one ``line`` per distinct token, read back from the written files.
+    Returns one ``line`` per distinct token, as written.
     """
     out_path = out_path or fresh_path(spark, "count-file")
     write_counts(word_count(spark, data_dir), out_path)
-    return spark.read.option("lineSep", "\n").text(out_path).select(F.col("value").alias("line"))
+    return render_lines(saved_counts(spark, out_path), ["word", "cnt"]).select(F.col("value").alias("line"))
 
 
 def word_count_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +110,10 @@ def max_word_job(spark: SparkSession, data_dir: str, work_path: str | None = Non
     ``- TAB word TAB cnt``. Returns word, cnt (no row for an empty corpus).
     """
     work_path = work_path or fresh_path(spark, "max-word")
-    write_counts(word_count(spark, data_dir), f"{work_path}/counts")
-    best = text.max_word(read_counts(spark, f"{work_path}/counts"))
+    word_count(spark, data_dir).write.parquet(f"{work_path}/counts")
+    best = text.max_word(spark.read.parquet(f"{work_path}/counts"))
     write_lines(best, f"{work_path}/max", fields=[F.lit("-"), "word", "cnt"])
-    return read_counts(spark, f"{work_path}/max").select(
-        F.substring_index("word", "\t", -1).alias("word"), "cnt"
-    )
+    return best
 
 
 def top_k_words_job(spark: SparkSession, data_dir: str, k: int = 10,
@@ -126,8 +124,8 @@ def top_k_words_job(spark: SparkSession, data_dir: str, k: int = 10,
     ``k TAB word TAB cnt`` (the leading field is the parameter k, as a routing key).
     """
     work_path = work_path or fresh_path(spark, "top-k-words")
-    write_counts(word_count(spark, data_dir), f"{work_path}/counts")
-    ranked = text.top_k_words(read_counts(spark, f"{work_path}/counts"), k)
+    word_count(spark, data_dir).write.parquet(f"{work_path}/counts")
+    ranked = text.top_k_words(spark.read.parquet(f"{work_path}/counts"), k)
     write_lines(ranked, f"{work_path}/top", sort_by=["rank"], fields=[F.lit(str(k)), "word", "cnt"])
     return ranked
 
@@ -155,7 +153,7 @@ def ngram_count_job(spark: SparkSession, data_dir: str, n: int = 2, drop_last: b
     """
     out_path = out_path or fresh_path(spark, "ngram-counts")
     write_counts(ngram_count(spark, data_dir, n, drop_last), out_path, key="ngram")
-    return read_counts(spark, out_path, key="ngram")
+    return saved_counts(spark, out_path)
 
 
 def ngram_count_drop_last(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:

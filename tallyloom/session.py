@@ -43,17 +43,26 @@ def build_session(
     return builder.getOrCreate()
 
 
+def check_shared(path: str, master: str) -> None:
+    """Raise if ``path`` is on local disk although ``master`` runs tasks elsewhere."""
+    on_disk = path.startswith(("/", "file:")) or ":" not in path
+    one_machine = master == "local" or master.startswith("local[")
+    if on_disk and not one_machine:
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share; {path} is on local disk")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as the cluster names it.
 
     Read from ``spark.checkpoint.dir``, else the context's checkpoint folder; when
     neither is set, a folder below the SQL warehouse becomes the checkpoint folder.
-    Jobs write their intermediate and output files below it.
+    Jobs write their intermediate and output files below it. A warehouse on local
+    disk is refused on a cluster, where each machine would see its own files only.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        # Unset: fall back to the warehouse, which is shared storage on a cluster.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        check_shared(warehouse, spark.sparkContext.master)
         spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -80,11 +80,19 @@ def write_counts(df: DataFrame, path: str, key: str = "word", value: str = "cnt"
                  tag: str | None = None) -> None:
     """Write ``key TAB count`` lines sorted by key in binary order; fails if ``path`` exists.
 
-    With ``tag`` every line starts with that routing key and a tab.
+    With ``tag`` every line starts with that routing key and a tab. The same counts are
+    kept as a Parquet table in ``<path>.table``: text readers drop a byte-order mark at
+    the start of a file, and with it the first character of a token that begins so.
     """
     fields: list[Column | str] = [F.lit(tag)] if tag is not None else []
     fields += [key, value]
-    write_lines(df, path, sort_by=[key], fields=fields)
+    df.select(key, value).write.mode("errorifexists").parquet(f"{path}.table")
+    write_lines(saved_counts(df.sparkSession, path), path, sort_by=[key], fields=fields)
+
+
+def saved_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The exact counts that :func:`write_counts` saved for ``path``."""
+    return spark.read.parquet(f"{path}.table")
 
 
 def read_count_lines(spark: SparkSession, path: str) -> DataFrame:

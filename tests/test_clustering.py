@@ -147,3 +147,12 @@ def test_embeddings_job(spark, sf001):
     want, _ = numpy_lloyd_vectors(pts, km.sample_vector_centres(valid, 3, 99))
     for c, (_, centre) in got.items():
         assert np.linalg.norm(centre - want[c]) < 1e-6
+
+
+def test_embeddings_of_a_rare_size_do_not_set_the_dimension(spark, scratch_dir):
+    from tallyloom.plans.cluster_jobs import kmeans_embeddings
+
+    rows = [(0, [1.0])] + [(k, [float(k % 2), float(k // 5)]) for k in range(1, 9)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1).write.parquet(f"{scratch_dir}/embeddings.parquet")
+    found = kmeans_embeddings(spark, scratch_dir, k=2).collect()
+    assert sum(r.n for r in found) == 8 and all(len(r.center) == 2 for r in found)

@@ -154,3 +154,23 @@ def test_read_lines_numbers_lines_exactly(spark, scratch_dir):
     want = {("big.txt", i + 1): v for i, v in enumerate(big)}
     want.update({("small file.txt", i + 1): v.rstrip("\r") for i, v in enumerate(small)})
     assert got == want
+
+
+def test_saved_counts_keep_a_leading_byte_order_mark(spark, scratch_dir):
+    from tallyloom.sources.text import saved_counts, write_counts
+
+    rows = [("﻿hello", 2), ("hello", 1)]
+    write_counts(spark.createDataFrame(rows, "word string, cnt bigint"), f"{scratch_dir}/counts")
+    assert sorted(tuple(r) for r in saved_counts(spark, f"{scratch_dir}/counts").collect()) == sorted(rows)
+
+
+def test_local_folders_are_refused_on_a_cluster():
+    import pytest
+
+    from tallyloom.session import check_shared
+
+    check_shared("/data/warehouse", "local[4]")
+    check_shared("hdfs://data/warehouse", "yarn")
+    for path in ("/data/warehouse", "file:/data/warehouse", "spark-warehouse"):
+        with pytest.raises(ValueError):
+            check_shared(path, "yarn")

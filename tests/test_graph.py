@@ -78,3 +78,15 @@ def test_dead_end_basis_selector(spark):
     assert graph.dead_end_pct(e, "literal").first()["pct"] == 0.0
     with pytest.raises(ValueError):
         graph.dead_end_pct(e, "edges")
+
+
+def test_successors_with_hubs_on_either_side(spark):
+    from tallyloom.operators import graph
+
+    edges = [("hub", str(k)) for k in range(60)] + [(str(k), "hub") for k in range(0, 60, 2)] + [(None, "hub"), ("1", None)]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    after = lambda d: [e for e in edges if d is not None and e[0] == d] or [(None, None)]
+    expected = sorted([(*e, *n) for e in edges for n in after(e[1])], key=str)
+    assert sorted([tuple(r) for r in graph.edge_successors(df).collect()], key=str) == expected
+    paths = {r.node: r.paths for r in graph.two_hop_path_count(df).collect()}
+    assert paths["hub"] == sum(len(after(d)) for s, d in edges if s == "hub" and after(d)[0][0])

@@ -59,3 +59,14 @@ def test_median_salary_by_city(spark, sf001):
         assert med in sals
         assert sum(x < med for x in sals) <= 0.51 * m
         assert sum(x <= med for x in sals) >= 0.49 * m
+
+
+def test_dead_end_share_stays_within_its_error_on_large_graphs(spark):
+    from pyspark.sql import functions as F
+
+    from tallyloom.operators import sketches
+
+    for seed in range(3):
+        node = lambda c: F.concat(F.lit(f"{seed}-"), c.cast("string"))
+        edges = spark.range(200_000).select(node(F.col("id")).alias("src"), node(F.col("id") + 200_000).alias("dst"))
+        assert abs(sketches.dead_end_share(edges).first()[0] - 50) < 0.5

@@ -54,15 +54,13 @@ def test_hires_by_year(company):
     assert rows(relational.hires_by_year(s)) == [(2000, 2), (2001, 3), (2002, 2), (2003, 2)]
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [100_000, 0])
-def test_pay_grade_both_join_strategies(spark, company, max_broadcast_rows):
+@pytest.mark.parametrize("bucket_width", [500, 1_000_000])
+def test_pay_grade_for_any_bucket_width(spark, company, bucket_width):
     s, _, b = company
     paid = s.select("empno", "ename", "sal")
-    got = range_join(paid, "sal", b, "losal", "hisal", bucket_width=500,
-                     max_broadcast_rows=max_broadcast_rows).select("empno", "grade")
+    got = range_join(paid, "sal", b, "losal", "hisal", bucket_width=bucket_width).select("empno", "grade")
     assert rows(got) == [(1, 4), (2, 3), (3, 2), (4, 3), (4, 4), (5, 3), (5, 4), (6, 1), (7, 1), (8, 3)]
-    anti = range_join(paid, "sal", b, "losal", "hisal", how="left_anti", bucket_width=500,
-                      max_broadcast_rows=max_broadcast_rows)
+    anti = range_join(paid, "sal", b, "losal", "hisal", how="left_anti", bucket_width=bucket_width)
     assert [r["empno"] for r in anti.collect()] == [9]
 
 

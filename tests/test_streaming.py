@@ -112,3 +112,14 @@ def test_ngram_count_append_path(spark, small, scratch_dir, n):
         part.write.mode("append").parquet(f"{scratch_dir}/data/text_lines.parquet")
         result = text.streaming_ngram_count(spark, f"{scratch_dir}/data", n=n, out_path=out)
     same(result, text_jobs.ngram_count(spark, small, n))
+
+
+def test_leftovers_of_a_stopped_batch_are_not_counted(spark, scratch_dir):
+    from tallyloom.streaming.common import read_batches, write_batch
+
+    df = spark.createDataFrame([("a", 1)], "word string, cnt bigint")
+    # As after a stop between moving the data files and recording the batch.
+    df.write.parquet(f"{scratch_dir}/u/batch_id=0/attempt=stopped")
+    write_batch(df, f"{scratch_dir}/u", 0)
+    write_batch(df, f"{scratch_dir}/u", 0)
+    assert [tuple(r) for r in read_batches(spark, f"{scratch_dir}/u", "word string, cnt bigint").collect()] == [("a", 1, 0)]
