@@ -87,8 +87,8 @@ def _repeat_words(words: Column, window: int) -> Column:
     return F.when(F.size(words) >= window, _let(words, count)).otherwise(F.lit(0).cast("long"))
 
 
-def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` plus the struct ``quality`` with the counts that rules build on.
+def measures(text_col: str = "text") -> Column:
+    """A struct of the counts that rules build on.
 
     Null texts count as empty. Equality of word windows is that of 64-bit hashes.
     """
@@ -112,19 +112,15 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     # Splitting at runs of white space leaves empty strings at the ends only.
     words = F.filter(F.split(text, f"[{SPACE}]+"), lambda w: w != "")
-    return docs.withColumn(
-        "quality",
-        F.struct(
-            _let(words, counts).alias("words"),
-            _let(lines, line_counts).alias("lines"),
-            F.length(F.regexp_replace(text, f"[{SPACE}]+", "")).cast("long").alias("word_chars"),
-            (F.length(text) - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
-        ),
+    return F.struct(
+        _let(words, counts).alias("words"),
+        _let(lines, line_counts).alias("lines"),
+        F.length(F.regexp_replace(text, f"[{SPACE}]+", "")).cast("long").alias("word_chars"),
+        (F.length(text) - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
     )
 
 
-def _measures() -> dict[str, Column]:
-    q = F.col("quality")
+def _ratios(q: Column) -> dict[str, Column]:
     words, lines = q["words"], q["lines"]
     per_word = lambda n: n / F.greatest(words["n_words"], F.lit(1))
     return {
@@ -136,18 +132,18 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def base_failed() -> Column:
+def base_failed(q: Column) -> Column:
     """Too short, or more than 30 % of the words in repeated passages."""
-    words = F.col("quality")["words"]
+    words = q["words"]
     return (words["n_words"] < 20) | (100 * words["n_repeat_words"] > 30 * words["n_words"])
 
 
-def broken_rules(rules: tuple[Rule, ...] = RULES) -> Column:
+def broken_rules(q: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """Names of the measures that lie outside their range, as an array."""
-    measures = _measures()
+    ratios = _ratios(q)
     broken = []
     for rule in rules:
-        value, bad = measures[rule.measure], F.lit(False)
+        value, bad = ratios[rule.measure], F.lit(False)
         if rule.least is not None:
             bad = bad | (value < rule.least)
         if rule.most is not None:
@@ -162,8 +158,16 @@ def judge(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RUL
     Columns of ``docs`` with these names are replaced. Every row is judged alone:
     null and empty texts fail, repeated rows get the same verdict.
     """
-    judged = measure(docs, text_col).withColumns({"base_failed": base_failed(), "broken": broken_rules(rules)})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
+
+    def verdict(q: Column) -> Column:
+        failed, broken = base_failed(q), broken_rules(q, rules)
+        kept = ~failed & (F.size(broken) == 0)
+        parts = [q[c].alias(c) for c in ("words", "lines", "word_chars", "n_symbols")]
+        return F.struct(*parts, failed.alias("base_failed"), broken.alias("broken"), kept.alias("kept"))
+
+    # One expression holds counts and verdict, so a filter on ``kept`` counts only once.
+    judged = docs.withColumn("quality", _let(measures(text_col), verdict))
+    return judged.withColumns({c: F.col(f"quality.{c}") for c in ("base_failed", "broken", "kept")})
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
