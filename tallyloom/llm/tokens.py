@@ -23,6 +23,9 @@ BLANK, FULL = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 WORD = rf"[^\s.,;:!?#*$%&()]++(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?#*$%&()])|{FULL}++"
 PIECE = re.compile(rf"{BLANK}*+(?:{WORD})|{BLANK}++")
 BARE_PIECE = re.compile(WORD)
+# Pieces that a tokenizer neither normalises nor splits, so its model takes them at once.
+LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+LOWER_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 CACHE = 500_000  # pieces remembered by one worker process
 
 
@@ -31,13 +34,43 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _encode_pieces(memory: dict, pieces: list[str]) -> dict[str, bytes]:
-    """The ids of some pieces as little-endian 32-bit integers."""
-    if "tokenizer" not in memory:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        memory["tokenizer"] = Tokenizer.from_str(memory["definition"])
-    made = memory["tokenizer"].encode_batch_fast(pieces, add_special_tokens=False)
-    return {p: pack(f"<{len(m.ids)}I", *m.ids) for p, m in zip(pieces, made)}
+def _byte_letters() -> dict[int, int]:
+    """How byte-level tokenizers write each byte: printable ones as they are, others from U+0100 on."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: 0x100 + k for k, b in enumerate(hidden)}
+
+
+class PieceIds(dict):
+    """Pieces of text and their ids, as little-endian 32-bit integers; new pieces are encoded when met.
+
+    ``definition`` is the text of a tokenizer file. ``folds``: see ``with_token_ids``.
+    """
+
+    def __init__(self, definition: str, folds: bool = False):
+        super().__init__()
+        self.definition, self.folds = definition, folds
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.whole = (LOWER_LETTERS if folds else LETTERS).fullmatch
+        self.letters = _byte_letters()
+
+    def __reduce__(self):
+        return PieceIds, (self.definition, self.folds)
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.whole(piece):
+            found = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
+        else:
+            found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = pack(f"<{len(found)}I", *found)
+        if len(self) < CACHE:  # common pieces come early; rare ones are encoded each time
+            self[piece] = ids
+        return ids
+
+    def encode(self, text: bytes | None) -> bytes:
+        """The ids of a UTF-8 text; null counts as empty."""
+        return b"".join(map(self.__getitem__, _cut(text, self.folds)))
 
 
 def _cut(text: bytes | None, folds: bool) -> list[str]:
@@ -48,30 +81,18 @@ def _cut(text: bytes | None, folds: bool) -> list[str]:
     return PIECE.findall(text.decode())
 
 
-def encode_texts(memory: dict, texts: list[bytes | None]) -> list[bytes]:
-    """The ids of UTF-8 texts, as little-endian 32-bit integers; null counts as empty."""
-    cut = [_cut(text, memory["folds"]) for text in texts]
-    known = memory["known"]
-    new = _encode_pieces(memory, list(set().union(*cut).difference(known)))
-    if len(known) < CACHE:
-        known.update(new)
-    else:  # common pieces came early and stay; rare ones are encoded when met
-        known = {p: known.get(p) or new[p] for pieces in cut for p in pieces}
-    return [b"".join([known[p] for p in pieces]) for pieces in cut]
-
-
 def with_token_ids(docs: DataFrame, path: str, end_id: int, text_col: str = "text", folds: bool = False) -> DataFrame:
     """``docs`` with ``ids`` in place of the text: its ids and ``end_id`` as little-endian 32-bit integers.
 
     ``folds``: the tokenizer ignores white space and case, so pieces may as well.
     """
     with open(path, encoding="utf-8") as file:
-        # Sent as the text of the tokenizer file. A broadcast value lives as long as a
-        # worker process, and so do the pieces remembered in it, from task to task.
-        memory = docs.sparkSession.sparkContext.broadcast({"definition": file.read(), "known": {}, "folds": folds})
+        # A broadcast value lives as long as a worker process, and so do the pieces
+        # remembered in it, from task to task.
+        known = docs.sparkSession.sparkContext.broadcast(PieceIds(file.read(), folds))
     end = end_id.to_bytes(4, "little")
 
     def compute(texts):
-        return [(ids + end,) for ids in encode_texts(memory.value, texts)]
+        return [(known.value.encode(text) + end,) for text in texts]
 
     return with_columns(docs, [text_col], [T.StructField("ids", T.BinaryType())], compute, consume=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm import html_text, packing, simhash, token_files, urls
-from tallyloom.llm.tokens import encode_texts, tokenizer_path
+from tallyloom.llm.tokens import PieceIds, tokenizer_path
 
 
 def brute_fingerprint(text):
@@ -80,11 +80,10 @@ def test_cached_encoding_equals_the_tokenizer():
     ]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         with open(tokenizer_path(name), encoding="utf-8") as file:
-            memory = {"definition": file.read(), "known": {}, "folds": name.startswith("word")}
+            known = PieceIds(file.read(), folds=name.startswith("word"))
         plain = Tokenizer.from_file(tokenizer_path(name))
-        made = encode_texts(memory, [t.encode() for t in texts] + [None])
-        assert made[-1] == b""
-        for text, ids in zip(texts, made):
+        assert known.encode(None) == b""
+        for text, ids in [(t, known.encode(t.encode())) for t in texts * 2]:
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
