@@ -180,6 +180,18 @@ def two_hop_path_count(edges: DataFrame, salts: int = 16) -> DataFrame:
     )
 
 
+def hub(edges: DataFrame) -> DataFrame:
+    """The node with the most outgoing edges, the smallest of equals: node. No row for no edges."""
+    return top_degree_nodes(edges, 1).select("node")
+
+
+def two_hop_paths_from_hub(edges: DataFrame) -> DataFrame:
+    """Every path of two edges that starts at the hub: hub, via, dst. Repeated edges multiply."""
+    first = edges.join(F.broadcast(hub(edges)), F.col("src") == F.col("node"))
+    first = first.select(F.col("src").alias("hub"), F.col("dst").alias("via"))
+    return first.join(edges, F.col("via") == F.col("src")).select("hub", "via", "dst")
+
+
 def graph_summary(edges: DataFrame) -> DataFrame:
     """Size, dead ends and degrees in one row, from one aggregation over node roles.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import broadcast_if_small, range_join
+from tallyloom.operators.routes import hop_distances
 
 
 def by_prefix(staff: DataFrame, prefix: str, column: str) -> DataFrame:
@@ -172,3 +173,16 @@ def staff_duplicate_keys(staff: DataFrame) -> DataFrame:
         .agg(F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
         .where(F.col("n_rows") >= 2)
     )
+
+
+def reports_all_levels(staff: DataFrame) -> DataFrame:
+    """Distinct employees below each manager by chains of reports: mgr, n_below, n_levels.
+
+    ``n_levels`` is the longest of the shortest chains. Nobody counts below themselves,
+    also where chains run in a circle.
+    """
+    managers = staff.where("mgr is not null").select("mgr").distinct()
+    reports = staff.select(F.col("mgr").alias("src"), F.col("empno").alias("dst"))
+    return hop_distances(reports, managers).groupBy(F.col("origin").alias("mgr")).agg(
+        F.count_if(F.col("hops") > 0).alias("n_below"), F.max("hops").alias("n_levels")
+    )

@@ -154,3 +154,37 @@ def assemble_files(lines: DataFrame, chunk_lines: int = 1 << 12) -> DataFrame:
             "\n",
         ).alias("text"),
     )
+
+
+def file_keywords(lines: DataFrame, k: int) -> DataFrame:
+    """Tokens that set each file apart: file_path, rank, word, cnt, n_files, score.
+
+    A token's score is its count in the file times the logarithm of all files over those
+    that contain it. Scores equal to 6 decimals go to the smaller word.
+    """
+    files = lines.agg(F.count_distinct("file_path")).first()[0]
+    counts = word_count_by_file(lines)
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_files"))
+    score = F.col("cnt") * F.log(F.lit(float(files)) / F.col("n_files"))
+    scored = counts.join(spread, "word").select("file_path", "word", "cnt", "n_files", score.alias("score"))
+    return top_k_per_group(scored, ["file_path"], k, [F.round("score", 6).desc(), F.asc("word")])
+
+
+def collocations(pairs: DataFrame, k: int) -> DataFrame:
+    """Word pairs more frequent than chance explains: rank, ngram, cnt, score.
+
+    ``pairs`` has counted 2-grams (ngram, cnt). The score is the log-likelihood ratio of
+    the pair's words standing together against each standing anywhere. Scores equal to 4
+    decimals go to the smaller pair.
+    """
+    total = float(pairs.agg(F.sum("cnt")).first()[0] or 0)
+    words = F.split("ngram", " ")
+    pairs = pairs.select("ngram", "cnt", words[0].alias("first"), words[1].alias("second"))
+    as_first = pairs.groupBy("first").agg(F.sum("cnt").cast("double").alias("a"))
+    as_second = pairs.groupBy("second").agg(F.sum("cnt").cast("double").alias("b"))
+    both = pairs.join(as_first, "first").join(as_second, "second").where(F.col("cnt") * total > F.col("a") * F.col("b"))
+    cnt, a, b = F.col("cnt"), F.col("a"), F.col("b")
+    cells = [(cnt, a * b), (a - cnt, a * (total - b)), (b - cnt, (total - a) * b), (total - a - b + cnt, (total - a) * (total - b))]
+    terms = [F.when(seen > 0, seen * F.log(seen * total / expected)).otherwise(0.0) for seen, expected in cells]
+    scored = both.select("ngram", "cnt", (2 * sum(terms, F.lit(0.0))).alias("score"))
+    return top_k(scored, k, [F.round("score", 4).desc(), F.asc("ngram")])

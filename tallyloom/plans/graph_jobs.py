@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators import graph
+from tallyloom.operators import graph, routes
 from tallyloom.sources import tables
 
 
@@ -77,6 +77,27 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.graph_summary(_edges(spark, data_dir))
 
 
+def two_hop_paths_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path of two edges from the busiest source node: hub, via, dst."""
+    return graph.two_hop_paths_from_hub(_edges(spark, data_dir))
+
+
+def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate pieces of the road network, named by their smallest node: node, component."""
+    return routes.components(_edges(spark, data_dir))
+
+
+def road_hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest road segments from the busiest source node to each node it reaches: node, hops."""
+    edges = _edges(spark, data_dir)
+    return routes.hop_distances(edges, graph.hub(edges)).select("node", "hops")
+
+
+def road_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an endless random traveller visits each node: node, rank."""
+    return routes.visit_shares(_edges(spark, data_dir))
+
+
 # DuckDB SQL stating the results over a view ``road_edges``.
 READ_EDGES_SKIP_COMMENTS_SQL = "SELECT src, dst FROM road_edges WHERE src IS NULL OR NOT starts_with(src, '#')"
 
@@ -142,3 +163,16 @@ SELECT (SELECT count(*) FROM road_edges) AS edges,
              / nullif((SELECT count(*) FROM nodes), 0) AS dead_pct,
        (SELECT avg(CAST(degree AS DOUBLE)) FROM deg) AS avg_degree,
        (SELECT max(degree) FROM deg WHERE src IS NOT NULL) AS max_degree"""
+
+_HUB_SQL = "(SELECT src FROM road_edges WHERE src IS NOT NULL GROUP BY src ORDER BY count(*) DESC, src LIMIT 1)"
+
+TWO_HOP_PATHS_FROM_HUB_SQL = f"""
+SELECT e.src AS hub, e.dst AS via, f.dst FROM road_edges e JOIN road_edges f ON f.src = e.dst
+WHERE e.src = {_HUB_SQL}"""
+
+ROAD_HOP_DISTANCES_SQL = f"""
+WITH RECURSIVE reached(node, hops) AS (
+  SELECT * FROM (SELECT {_HUB_SQL} AS node, 0 AS hops) WHERE node IS NOT NULL
+  UNION SELECT e.dst, hops + 1 FROM reached JOIN road_edges e ON e.src = node
+  WHERE e.dst IS NOT NULL AND hops < 40)
+SELECT node, min(hops) AS hops FROM reached GROUP BY node"""

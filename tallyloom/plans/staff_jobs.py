@@ -133,6 +133,11 @@ def load_staff_tables(spark: SparkSession, data_dir: str, table_prefix: str = ""
     )
 
 
+def org_reports_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone who works below each manager, at any depth: mgr, n_below, n_levels."""
+    return relational.reports_all_levels(staff_src.staff(spark, data_dir))
+
+
 # DuckDB SQL stating the results over views ``staff``, ``departments`` and ``pay_bands``.
 HIRE_DATE_BY_PREFIX_SQL = "SELECT ename, hiredate FROM staff WHERE starts_with(ename, 'SMITH')"
 
@@ -214,3 +219,13 @@ UNION ALL SELECT 'pay_bands', 'not_null', 'grade', count(*) FILTER (WHERE grade
 UNION ALL SELECT 'pay_bands', 'not_null', 'losal', count(*) FILTER (WHERE losal IS NULL) FROM pay_bands
 UNION ALL SELECT 'pay_bands', 'not_null', 'hisal', count(*) FILTER (WHERE hisal IS NULL) FROM pay_bands
 UNION ALL SELECT 'pay_bands', 'primary_key', 'grade', count(grade) - count(DISTINCT grade) FROM pay_bands"""
+
+
+ORG_REPORTS_ALL_LEVELS_SQL = """
+WITH RECURSIVE direct AS (SELECT DISTINCT mgr, empno FROM staff WHERE mgr IS NOT NULL AND empno IS NOT NULL),
+chain(mgr, empno, depth) AS (
+  SELECT mgr, empno, 1 FROM direct
+  UNION SELECT c.mgr, d.empno, depth + 1 FROM chain c JOIN direct d ON d.mgr = c.empno WHERE depth < 20),
+shortest AS (SELECT mgr, empno, min(depth) AS depth FROM chain WHERE mgr <> empno GROUP BY mgr, empno)
+SELECT m.mgr, count(s.empno) AS n_below, CAST(coalesce(max(s.depth), 0) AS INT) AS n_levels
+FROM (SELECT DISTINCT mgr FROM staff WHERE mgr IS NOT NULL) m LEFT JOIN shortest s ON s.mgr = m.mgr GROUP BY m.mgr"""

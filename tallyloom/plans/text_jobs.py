@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import sequence, text
 from tallyloom.operators.ranking import top_k
-from tallyloom.session import fresh_path
+from tallyloom.session import fresh_path, saved
 from tallyloom.sources import tables
 from tallyloom.sources.text import read_lines, render_lines, saved_counts, write_counts, write_lines
 
@@ -172,6 +172,16 @@ def ngram_top_k(spark: SparkSession, data_dir: str, n: int = 2, k: int = 10) ->
     return top_k(counts, k, [F.desc("cnt"), F.asc("ngram")])
 
 
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k tokens that best set each file apart: file_path, rank, word, cnt, n_files, score."""
+    return text.file_keywords(corpus_lines(spark, data_dir), k)
+
+
+def word_collocations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k word pairs that stand together most beyond chance: rank, ngram, cnt, score."""
+    return text.collocations(saved(ngram_count(spark, data_dir), "word-pairs"), k)
+
+
 # DuckDB SQL stating the results for the text jobs, over a view ``text_lines``.
 _DISTINCT_LINES_SQL = r"""
 lines AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line FROM text_lines),
@@ -264,3 +274,24 @@ WITH lines AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line,
 occ AS (SELECT ingested_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM lines)
 SELECT CAST(date_trunc('hour', ingested_at) AS TIMESTAMP) AS window_start, word, count(*) AS cnt
 FROM occ GROUP BY 1, 2"""
+
+
+FILE_KEYWORDS_SQL = "WITH" + _DISTINCT_LINES_SQL + """,
+c AS (SELECT file_path, word, count(*) AS cnt FROM occ GROUP BY file_path, word),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS n_files FROM c),
+t AS (SELECT *, cnt * ln((SELECT count(DISTINCT file_path) FROM lines) / n_files) AS score FROM s),
+r AS (SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY round(score, 6) DESC, word) AS INT) AS rank,
+             word, cnt, n_files, score FROM t)
+SELECT * FROM r WHERE rank <= 10"""
+
+WORD_COLLOCATIONS_SQL = _BIGRAMS_SQL + """,
+c AS (SELECT ngram, count(*)::DOUBLE AS o FROM grams WHERE ngram IS NOT NULL GROUP BY ngram),
+m AS (SELECT ngram, o, sum(o) OVER (PARTITION BY split_part(ngram, ' ', 1)) AS a,
+             sum(o) OVER (PARTITION BY split_part(ngram, ' ', 2)) AS b, sum(o) OVER () AS n FROM c),
+s AS (SELECT ngram, o::BIGINT AS cnt, 2 * (o * ln(o * n / (a * b))
+        + CASE WHEN a > o THEN (a - o) * ln((a - o) * n / (a * (n - b))) ELSE 0 END
+        + CASE WHEN b > o THEN (b - o) * ln((b - o) * n / ((n - a) * b)) ELSE 0 END
+        + CASE WHEN n - a - b + o > 0 THEN (n - a - b + o) * ln((n - a - b + o) * n / ((n - a) * (n - b))) ELSE 0 END) AS score
+      FROM m WHERE o * n > a * b)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 4) DESC, ngram) AS INT) AS rank, ngram, cnt, score
+FROM s ORDER BY rank LIMIT 10"""
