@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.session import fresh_path
-
 # Words of a text whose letters A-Z are in lower case: runs of digits, letters and
 # anything beyond ASCII. On UTF-8 bytes and in a Java regular expression.
 WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -25,16 +23,6 @@ def word_bytes(text: bytes | None) -> list[bytes]:
     return WORD_BYTES.findall(text.lower()) if text else []
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """``df`` computed once into a Parquet table in the shared folder, and read back.
-
-    Later steps read the table, so a lost executor costs no recomputation of ``df``.
-    """
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_columns(
     df: DataFrame,
     inputs: list[str],

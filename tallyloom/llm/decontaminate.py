@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.llm.common import saved, with_columns, word_bytes
+from tallyloom.llm.common import with_columns, word_bytes
+from tallyloom.session import saved
 from tallyloom.sources.tables import read_table
 
 WINDOW = 13

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.llm.common import saved, with_columns
+from tallyloom.llm.common import with_columns
+from tallyloom.operators.routes import connected
+from tallyloom.session import saved
 from tallyloom.sources.tables import read_table
 
 SHINGLE = 3
@@ -214,39 +216,6 @@ def find_links(prints: DataFrame, max_bits: int = MAX_BITS, bucket: int = BUCKET
     return dealt.select("mask", "shared", "fp").mapInArrow(search, "a long, b long")
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """Components of a graph of links ``a, b``: every node with the smallest node of its own.
-
-    Alternating star contraction: larger neighbours move to the smallest neighbour,
-    then smaller ones do, until nothing changes. Rounds grow with the logarithm of
-    the longest chain, and each is saved in the shared folder.
-    """
-
-    def to_least(edges: DataFrame, own: bool) -> DataFrame:
-        """Neighbours of each node tied to its smallest: the larger ones, or with ``own`` all and itself."""
-        least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
-        tied = edges.join(least, "a")
-        if not own:
-            tied = tied.where("b > a")
-        tied = tied.select(F.col("b").alias("a"), F.col("to").alias("b"))
-        if own:
-            tied = tied.unionByName(least.select("a", F.col("to").alias("b")))
-        return tied
-
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    edges = saved(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before, now = None, state(edges)
-    while now != before:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = to_least(both, own=False).where("a > b").distinct()
-        small = to_least(large, own=True).where("a > b").distinct()
-        edges = saved(small, "links")
-        before, now = now, state(edges)
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-
-
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
