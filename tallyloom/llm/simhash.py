@@ -216,6 +216,23 @@ def find_links(prints: DataFrame, max_bits: int = MAX_BITS, bucket: int = BUCKET
     return dealt.select("mask", "shared", "fp").mapInArrow(search, "a long, b long")
 
 
+def _classes(named: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``named`` (id, text and more) with ``fingerprint``, ``root`` and ``component_id`` in place of the text.
+
+    ``root`` is a fingerprint that names a component, also one of null ids alone.
+    """
+    hashed = saved(with_fingerprints(named, "text", shingle), "fingerprints")
+    prints = saved(
+        hashed.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("id").alias("first")), "fingerprints"
+    )
+    roots = connected(find_links(prints.select("fp"), max_bits))
+    member = prints.join(roots, prints.fp == roots.node, "left")
+    member = member.select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    named_roots = member.groupBy("root").agg(F.min("first").alias("component_id"))
+    classes = member.join(named_roots, "root").select("fp", "root", "component_id")
+    return hashed.join(classes, hashed.fingerprint == classes.fp, "left").drop("fp")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -231,31 +248,34 @@ def near_duplicates(
     but never name a component; one made of them alone has a null ``component_id``.
     """
     named = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    hashed = saved(with_fingerprints(named, "text", shingle), "fingerprints")
-    prints = saved(
-        hashed.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("id").alias("first")), "fingerprints"
-    )
-    roots = connected(find_links(prints.select("fp"), max_bits))
-    member = prints.join(roots, prints.fp == roots.node, "left")
-    member = member.select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    named_roots = member.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = member.join(named_roots, "root").select("fp", "component_id")
-    out = hashed.join(classes, hashed.fingerprint == classes.fp, "left")
-    return out.select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    found = _classes(named, shingle, max_bits)
+    return found.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without near-duplicates: of each component the smallest id stays.
+def one_per_component(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle: int = SHINGLE,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """``docs`` with exactly one row of each component of near-duplicates.
 
-    Of rows that repeat an id one stays. Rows without an id cannot be named and stay.
+    The smallest id stays; null ids come last. Where an id has several texts, each is a
+    document of its own, and of equal rows one stays.
     """
-    found = saved(near_duplicates(docs, id_col, text_col).select(F.col(f"`{id_col}`").alias("id"), "component_id"), "components")
-    key = docs[f"`{id_col}`"] == F.col("id")
-    dropped = found.where("id != component_id").select("id").distinct()
-    repeated = found.where("id = component_id").groupBy("id").count().where("count > 1").select("id")
-    kept = docs.join(dropped, key, "left_anti")
-    single = kept.join(repeated, key, "left_anti")
-    return single.unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([id_col]))
+    key = F.xxhash64(F.col(f"`{text_col}`"))
+    named = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), key.alias("hash"))
+    rows = _classes(named, shingle, max_bits).groupBy("root", "id", "hash").count()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "hash", "count"))
+    chosen = saved(rows.groupBy("root").agg(first.alias("first")).select("first.id", "first.hash", "first.count"), "chosen")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        same = docs[f"`{id_col}`"].eqNullSafe(chosen["id"]) & (key == chosen["hash"])
+        return docs.join(chosen, same, "left_semi")
+
+    repeated = rows_of(chosen.where("count > 1")).withColumn("_key", key).dropDuplicates([id_col, "_key"])
+    return rows_of(chosen.where("count = 1")).unionByName(repeated.drop("_key"))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

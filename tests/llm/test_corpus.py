@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm import html_text, packing, simhash, token_files, urls
 from tallyloom.llm.tokens import PieceIds, tokenizer_path
+from tallyloom.operators.routes import connected
 
 
 def brute_fingerprint(text):
@@ -45,7 +46,7 @@ def test_links_connect_what_brute_force_connects(spark, bucket):
     prints = list(dict.fromkeys(prints))
     signed = [(p - (1 << 64) if p >> 63 else p,) for p in prints]
     links = simhash.find_links(spark.createDataFrame(signed, "fp long"), bucket=bucket)
-    root = {r.node: r.root for r in simhash.connected(links).collect()}
+    root = {r.node: r.root for r in connected(links).collect()}
     expected = brute_components(prints)
     groups = {}
     for (p,), label in zip(signed, expected):
@@ -69,10 +70,18 @@ def test_near_duplicates(spark):
     assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == {k: ids[g] for k, g in zip(ids, label)}
     kept = simhash.one_per_component(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted({ids[g] for g in label})
+    named = [r.doc_id for r in kept.collect() if r.doc_id is not None]
+    assert sorted(named) == sorted({ids[g] for g in label})
+    assert kept.where("doc_id is null").select("text").collect() == [("lone words here",)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_an_id_with_several_texts_loses_none_of_them(spark):
+    rows = [(1, "first of all some words"), (5, "first of all some words"), (5, "another text stands here"), (5, "another text stands here")]
+    kept = simhash.one_per_component(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[2]]
+
+
 def test_cached_encoding_equals_the_tokenizer():
     texts = [
         "It's  two  spaces.\n\n New\tline ! end ", "don't stop!!! <|endoftext|> a.<|endoftext|>b", "Ünï  çödé,x 漢字。 1234 a1b2 é.",
