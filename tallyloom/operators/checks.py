@@ -24,6 +24,25 @@ class TableRules:
     max_length: Mapping[str, int] = field(default_factory=dict)
 
 
+def violating_keys(df: DataFrame, rules: TableRules) -> DataFrame:
+    """The keys whose rows break a rule: table_name, rule, column_name, key_value, n_rows.
+
+    ``n_rows`` counts the rows with the key that break the rule, for primary_key those
+    beyond the first. Null keys form one group, which primary_key ignores. Summed over
+    keys this is :func:`check_constraints`.
+    """
+    key = F.col(rules.primary_key[0])
+    broken = [("not_null", c, F.col(c).isNull()) for c in rules.not_null]
+    broken += [("max_length", c, F.length(c) > limit) for c, limit in rules.max_length.items()]
+    broken.append(("primary_key", rules.primary_key[0], key.isNotNull()))
+    found = [F.when(bad, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"))) for rule, c, bad in broken]
+    counts = df.select(key.alias("key_value"), F.inline(F.array_compact(F.array(*found))))
+    counts = counts.groupBy("rule", "column_name", "key_value").agg(F.count("*").alias("n"))
+    beyond = F.col("n") - F.when(F.col("rule") == "primary_key", 1).otherwise(0)
+    rows = counts.select(F.lit(rules.table_name).alias("table_name"), "rule", "column_name", "key_value", beyond.alias("n_rows"))
+    return rows.where("n_rows > 0")
+
+
 def check_constraints(df: DataFrame, rules: TableRules) -> DataFrame:
     """Violations per rule: table_name, rule, column_name, violations (zero included).
 

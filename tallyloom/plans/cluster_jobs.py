@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import clustering as km
 from tallyloom.session import fresh_path
 from tallyloom.sources import tables
+from tallyloom.sources.files import read_points
 
 # Fixed centres (cluster, x, y) of the given-centre jobs.
 GIVEN_CENTRES: list[km.Centre] = [(0, 0.0, 0.0), (1, 10.0, 5.0), (2, 5.0, 15.0)]
@@ -80,6 +81,25 @@ def kmeans_job(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 99, t
     return spark.read.parquet(f"{report_path}/final")
 
 
+def kmeans_file(spark: SparkSession, path: str, k: int = 3, seed: int = 99, tol: float = 1e-6,
+                max_iter: int = 100) -> DataFrame:
+    """Cluster the points of tab-separated text files, and tell whether the run converged.
+
+    One row per initial centre: cluster, start_x, start_y, x, y, n, rounds, converged. A
+    centre that lost all its points has no final position.
+    """
+    valid = km.valid_points(read_points(spark, path))
+    run = km.kmeans(valid, _initial(valid, k, seed), tol, max_iter)
+    final = {c: (x, y) for c, x, y in run.centres}
+    rows = [
+        (c, x, y, *final.get(c, (None, None)), run.sizes.get(c, 0) if c in final else 0, run.rounds, run.converged)
+        for c, x, y in run.initial
+    ]
+    return spark.createDataFrame(
+        rows, "cluster int, start_x double, start_y double, x double, y double, n bigint, rounds int, converged boolean"
+    )
+
+
 def kmeans_shift_history(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 99,
                          tol: float = 1e-6, max_iter: int = 100) -> DataFrame:
     """One row per round: round, shift, n_centres."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import checks, relational
+from tallyloom.session import saved
 from tallyloom.sources import staff as staff_src
 
 
@@ -133,6 +134,24 @@ def load_staff_tables(spark: SparkSession, data_dir: str, table_prefix: str = ""
     )
 
 
+def load_staff_files(spark: SparkSession, files: dict[str, tuple[str, str]], table_prefix: str = "loaded_") -> DataFrame:
+    """Load staff tables from delimited files; a table is replaced only if its file breaks no rule.
+
+    ``files`` maps a table name to the file's path and its mark for nulls. A value that
+    does not fit its column's type fails the job. Returns the keys that block a load:
+    table_name, rule, column_name, key_value, n_rows.
+    """
+    blocking = []
+    for name, _, rules in _RULES:
+        if name in files:
+            path, null_marker = files[name]
+            df = staff_src.load_table(spark, path, staff_src.SCHEMAS[name], null_marker)
+            blocking.append(saved(checks.violating_keys(df, rules), "violations"))
+            if blocking[-1].isEmpty():
+                staff_src.replace_table(df, f"{table_prefix}{name}")
+    return reduce(DataFrame.unionByName, blocking)
+
+
 def org_reports_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone who works below each manager, at any depth: mgr, n_below, n_levels."""
     return relational.reports_all_levels(staff_src.staff(spark, data_dir))
