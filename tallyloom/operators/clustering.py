@@ -204,6 +204,15 @@ def clustering_cost(valid: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     )
 
 
+def run_costs(valid: DataFrame, centres: dict[int, Sequence[Centre]]) -> dict[int, float]:
+    """Total squared distance to the nearest centre for each of several runs, in one pass."""
+    scored = {r: _nearest(c)["dist"] for r, c in centres.items() if c}
+    if not scored:
+        return {}
+    row = valid.agg(*[F.sum(dist * dist).alias(f"run_{r}") for r, dist in scored.items()]).first()
+    return {r: float(row[f"run_{r}"]) for r in scored}
+
+
 # Vector k-means: the same Lloyd rounds for points of any fixed dimension d.
 VectorCentre = tuple[int, tuple[float, ...]]
 

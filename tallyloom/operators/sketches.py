@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import checkpointed
+from tallyloom.session import checkpointed, saved
 
 # The per-task summary functions below travel to executors by value, so they run
 # even where this package is not installed.
@@ -49,13 +49,10 @@ def _cms_cells(key: Column, depth: int, width: int) -> Column:
     )
 
 
-def count_min_sketch(keys: DataFrame, col: str, depth: int, width: int) -> DataFrame:
-    """Count-min sketch of the key stream ``col``: row, bucket, cnt (at most depth*width rows)."""
-    return (
-        keys.select(F.inline(_cms_cells(F.col(col), depth, width)))
-        .groupBy("row", "bucket")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+def count_min_sketch(counted: DataFrame, col: str, depth: int, width: int) -> DataFrame:
+    """Count-min sketch of counted keys (``col``, n): row, bucket, cnt (at most depth*width rows)."""
+    cells = counted.select("n", F.inline(_cms_cells(F.col(col), depth, width)))
+    return cells.groupBy("row", "bucket").agg(F.sum("n").alias("cnt"))
 
 
 def count_min_estimates(distinct_keys: DataFrame, col: str, sketch: DataFrame, depth: int, width: int) -> DataFrame:
@@ -72,24 +69,11 @@ def count_min_estimates(distinct_keys: DataFrame, col: str, sketch: DataFrame, d
 def frequency_estimates(keys: DataFrame, col: str, depth: int, width: int) -> DataFrame:
     """Exact set of distinct keys with count-min estimates: col, est_cnt.
 
-    One pass over the key stream: every occurrence adds one vocabulary row and its
-    ``depth`` sketch cells to a single aggregation, whose result (the vocabulary
-    plus at most depth*width cells) is checkpointed and then split into the
-    vocabulary and the sketch.
+    Keys are counted first, so each distinct one adds its ``depth`` cells to the sketch
+    once, however often it occurs.
     """
-    none_s, none_i, none_l = (F.lit(None).cast(t) for t in ("string", "int", "bigint"))
-    rows = [F.struct(F.col(col).alias("k"), none_i.alias("row"), none_l.alias("bucket"))]
-    rows += [
-        F.struct(none_s.alias("k"), F.lit(r).alias("row"),
-                 F.pmod(F.xxhash64(F.lit(r), F.col(col)), F.lit(width)).alias("bucket"))
-        for r in range(depth)
-    ]
-    summary = checkpointed(
-        keys.select(F.inline(F.array(*rows))).groupBy("k", "row", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    sketch = summary.where(F.col("k").isNull()).select("row", "bucket", "cnt")
-    vocabulary = summary.where(F.col("k").isNotNull()).select(F.col("k").alias(col))
-    return count_min_estimates(vocabulary, col, sketch, depth, width)
+    counted = saved(keys.groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col(col).isNotNull()), "key-counts")
+    return count_min_estimates(counted, col, count_min_sketch(counted, col, depth, width), depth, width)
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import clustering as km
-from tallyloom.session import fresh_path
+from tallyloom.session import fresh_path, saved
 from tallyloom.sources import tables
 from tallyloom.sources.files import read_points
 
@@ -135,19 +135,15 @@ def kmeans_random_restarts(spark: SparkSession, data_dir: str, k: int = 3, seed:
     Seeds are ``seed``, ``seed + 1``, ...; all runs share one pass over the points per
     round. Returns the winning run's centres: seed, cluster, x, y, n, cost.
     """
-    valid = _valid(spark, data_dir)
+    valid = saved(_valid(spark, data_dir), "points")
     starts = {r: _initial(valid, k, seed + r) for r in range(restarts)}
     runs = km.kmeans_runs(valid, starts, tol, max_iter)
-    scored = []
-    for r, run in runs.items():
-        if run.centres:
-            row = km.clustering_cost(valid, run.centres).first()
-            scored.append((float(row["cost"]), r))
+    costs = km.run_costs(valid, {r: run.centres for r, run in runs.items()})
     rows = []
-    if scored:
-        cost, best = min(scored)
+    if costs:
+        best = min(costs, key=lambda r: (costs[r], r))
         run = runs[best]
-        rows = [(seed + best, c, x, y, run.sizes.get(c, 0), cost) for c, x, y in run.centres]
+        rows = [(seed + best, c, x, y, run.sizes.get(c, 0), costs[best]) for c, x, y in run.centres]
     return spark.createDataFrame(rows, "seed int, cluster int, x double, y double, n bigint, cost double")
 
 
