@@ -164,15 +164,15 @@ SELECT (SELECT count(*) FROM road_edges) AS edges,
        (SELECT avg(CAST(degree AS DOUBLE)) FROM deg) AS avg_degree,
        (SELECT max(degree) FROM deg WHERE src IS NOT NULL) AS max_degree"""
 
-_HUB_SQL = "(SELECT src FROM road_edges WHERE src IS NOT NULL GROUP BY src ORDER BY count(*) DESC, src LIMIT 1)"
+_BUSIEST_SOURCE = "(SELECT src FROM road_edges WHERE src IS NOT NULL GROUP BY src ORDER BY count(*) DESC, src LIMIT 1)"
 
 TWO_HOP_PATHS_FROM_HUB_SQL = f"""
 SELECT e.src AS hub, e.dst AS via, f.dst FROM road_edges e JOIN road_edges f ON f.src = e.dst
-WHERE e.src = {_HUB_SQL}"""
+WHERE e.src = {_BUSIEST_SOURCE}"""
 
 ROAD_HOP_DISTANCES_SQL = f"""
 WITH RECURSIVE reached(node, hops) AS (
-  SELECT * FROM (SELECT {_HUB_SQL} AS node, 0 AS hops) WHERE node IS NOT NULL
+  SELECT * FROM (SELECT {_BUSIEST_SOURCE} AS node, 0 AS hops) WHERE node IS NOT NULL
   UNION SELECT e.dst, hops + 1 FROM reached JOIN road_edges e ON e.src = node
   WHERE e.dst IS NOT NULL AND hops < 40)
 SELECT node, min(hops) AS hops FROM reached GROUP BY node"""
