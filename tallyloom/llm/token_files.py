@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.llm.common import with_columns
+from tallyloom.llm.common import ROWS, with_columns
 from tallyloom.llm.tokens import tokenizer_path, with_token_ids
 from tallyloom.session import fresh_path
 from tallyloom.sources.tables import read_table
@@ -51,11 +51,11 @@ def _counts(ids: DataFrame) -> DataFrame:
 
     def count(batches):
         seen = np.zeros(0, np.int64)
-        for batch in batches:
-            for control, data, n in zip(*[batch.column(c).to_pylist() for c in range(3)]):
-                new = np.bincount(decode(control, data, n), minlength=len(seen))
-                new[: len(seen)] += seen
-                seen = new
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
+            coded = zip(*[batch.column(c).to_pylist() for c in range(3)])
+            new = np.bincount(np.concatenate([decode(*document) for document in coded]), minlength=len(seen))
+            new[: len(seen)] += seen
+            seen = new
         tokens = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(seen[tokens])], names=["token", "n"])
 
@@ -91,9 +91,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, t
     def by_rank(controls, datas, counts):
         return [encode(ranks.value[decode(c, d, n)]) for c, d, n in zip(controls, datas, counts)]
 
-    coded = with_columns(ids, ["control", "data", "n_tokens"], CODED, by_rank)
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.withColumn("place", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{path}/documents")
+    # Ordered first: a range shuffle computes what lies below it twice, to sample the ids.
+    ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    coded = with_columns(ordered, ["control", "data", "n_tokens"], CODED, by_rank)
+    coded.withColumn("place", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

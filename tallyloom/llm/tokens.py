@@ -1,8 +1,8 @@
 """Token ids of texts, by a tokenizer file of the ``tokenizers`` library.
 
 Natural text repeats its words, and a tokenizer treats each word on its own. So
-texts are cut at places where every tokenizer used here ends a token, and ids are
-looked up per piece; only pieces not met before are encoded.
+texts are split at spaces, and ids are looked up per word; only words not met before
+are encoded, without the punctuation and line breaks around them.
 """
 
 from __future__ import annotations
@@ -23,10 +23,15 @@ BLANK, FULL = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 WORD = rf"[^\s.,;:!?#*$%&()]++(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?#*$%&()])|{FULL}++"
 PIECE = re.compile(rf"{BLANK}*+(?:{WORD})|{BLANK}++")
 BARE_PIECE = re.compile(WORD)
+# Pieces of a word without spaces: the last white space before a letter stands alone.
+INNER_PIECE = re.compile(rf"{WORD}|{BLANK}(?={FULL})|{BLANK}+(?={BLANK}{FULL})|{BLANK}++")
+# A space amid or at the end of longer white space, where a token may go on across it.
+INNER_SPACE = re.compile(r"\s (?:\s|$)")
 # Pieces that a tokenizer neither normalises nor splits, so its model takes them at once.
-LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 LOWER_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
-CACHE = 500_000  # pieces remembered by one worker process
+CACHE = 1_000_000  # words remembered by one worker process
+LONGEST = 64  # characters of a word worth remembering
 
 
 def tokenizer_path(name: str) -> str:
@@ -41,44 +46,74 @@ def _byte_letters() -> dict[int, int]:
     return {b: 0x100 + k for k, b in enumerate(hidden)}
 
 
-class PieceIds(dict):
-    """Pieces of text and their ids, as little-endian 32-bit integers; new pieces are encoded when met.
+BYTE_LETTERS = _byte_letters()
 
-    ``definition`` is the text of a tokenizer file. ``folds``: see ``with_token_ids``.
+
+class WordIds(dict):
+    """Ids of words that stand behind ``lead``, as little-endian 32-bit integers; new words are encoded when met.
+
+    ``bare`` has the ids of pieces that stand behind no space.
     """
 
-    def __init__(self, definition: str, folds: bool = False):
+    def __init__(self, tokenizer: Tokenizer, lead: str, whole: re.Pattern, cut: re.Pattern, bare: WordIds | None = None):
         super().__init__()
-        self.definition, self.folds = definition, folds
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
-        self.whole = (LOWER_LETTERS if folds else LETTERS).fullmatch
-        self.letters = _byte_letters()
+        self.lead, self.model_lead = lead, lead.translate(BYTE_LETTERS)
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.whole, self.cut = whole.fullmatch, cut.findall
+        self.bare = self if bare is None else bare
+
+    def __missing__(self, word: str) -> bytes:
+        if self.whole(word):
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = _packed([t.id for t in self.model.tokenize(self.model_lead + letters)])
+        else:
+            # White space at the start may form one token with the lead.
+            pieces = [word] if word[:1].isspace() and self.lead else self.cut(word)
+            if len(pieces) > 1:
+                ids = self[pieces[0]] + b"".join(map(self.bare.__getitem__, pieces[1:]))
+            else:
+                ids = self.encode(word)
+        # Common words come early; two words around a line break rarely meet again.
+        if len(self) < CACHE and len(word) <= LONGEST and "\n" not in word[1:]:
+            self[word] = ids
+        return ids
 
-    def __reduce__(self):
-        return PieceIds, (self.definition, self.folds)
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` behind the lead, straight from the tokenizer."""
+        return _packed(self.tokenizer.encode(self.lead + text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
-    def __missing__(self, piece: str) -> bytes:
-        if self.whole(piece):
-            found = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
+
+class TextIds:
+    """Ids of whole texts. ``definition`` is the text of a tokenizer file. ``folds``: see ``with_token_ids``."""
+
+    def __init__(self, definition: str, folds: bool = False):
+        self.definition, self.folds = definition, folds
+        tokenizer = Tokenizer.from_str(definition)
+        if folds:
+            self.words = self.bare = WordIds(tokenizer, "", LOWER_LETTERS, BARE_PIECE)
         else:
-            found = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        ids = pack(f"<{len(found)}I", *found)
-        if len(self) < CACHE:  # common pieces come early; rare ones are encoded each time
-            self[piece] = ids
-        return ids
+            self.bare = WordIds(tokenizer, "", LETTERS, PIECE)
+            self.words = WordIds(tokenizer, " ", LETTERS, INNER_PIECE, self.bare)
+
+    def __reduce__(self):
+        return TextIds, (self.definition, self.folds)
 
     def encode(self, text: bytes | None) -> bytes:
         """The ids of a UTF-8 text; null counts as empty."""
-        return b"".join(map(self.__getitem__, _cut(text, self.folds)))
-
-
-def _cut(text: bytes | None, folds: bool) -> list[str]:
-    if not text:
-        return []
-    if folds and b"<|" not in text:  # what may be a special token keeps its case
-        return BARE_PIECE.findall(text.lower().decode())
-    return PIECE.findall(text.decode())
+        if not text:
+            return b""
+        special = b"<|" in text  # such tokens keep their case, and end white space before them
+        if self.folds and not special:
+            return b"".join(map(self.words.__getitem__, text.lower().decode().split(" ")))
+        text = text.decode()
+        if special or INNER_SPACE.search(text):
+            return b"".join(map(self.bare.__getitem__, PIECE.findall(text)))
+        first, *words = text.split(" ")
+        return self.bare[first] + b"".join(map(self.words.__getitem__, words))
 
 
 def with_token_ids(docs: DataFrame, path: str, end_id: int, text_col: str = "text", folds: bool = False) -> DataFrame:
@@ -87,9 +122,9 @@ def with_token_ids(docs: DataFrame, path: str, end_id: int, text_col: str = "tex
     ``folds``: the tokenizer ignores white space and case, so pieces may as well.
     """
     with open(path, encoding="utf-8") as file:
-        # A broadcast value lives as long as a worker process, and so do the pieces
+        # A broadcast value lives as long as a worker process, and so do the words
         # remembered in it, from task to task.
-        known = docs.sparkSession.sparkContext.broadcast(PieceIds(file.read(), folds))
+        known = docs.sparkSession.sparkContext.broadcast(TextIds(file.read(), folds))
     end = end_id.to_bytes(4, "little")
 
     def compute(texts):

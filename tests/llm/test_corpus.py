@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm import html_text, packing, simhash, token_files, urls
-from tallyloom.llm.tokens import PieceIds, tokenizer_path
+from tallyloom.llm.tokens import TextIds, tokenizer_path
 from tallyloom.operators.routes import connected
 
 
@@ -87,9 +87,12 @@ def test_cached_encoding_equals_the_tokenizer():
         "It's  two  spaces.\n\n New\tline ! end ", "don't stop!!! <|endoftext|> a.<|endoftext|>b", "Ünï  çödé,x 漢字。 1234 a1b2 é.",
         "\x1c!\x1c ?\x85   x", "", "<|ENDOFTEXT|> Big", "WORD(word)#word $9.99%", " \t \n",
     ]
+    parts = [" ", " ", "\n", "\t", "\x1c", "\xa0", "Word", "word", "é", "漢", ",", ".", "'s", "-", "7", "<|endoftext|>"]
+    draw = random.Random(5)
+    texts += ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(5000)]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         with open(tokenizer_path(name), encoding="utf-8") as file:
-            known = PieceIds(file.read(), folds=name.startswith("word"))
+            known = TextIds(file.read(), folds=name.startswith("word"))
         plain = Tokenizer.from_file(tokenizer_path(name))
         assert known.encode(None) == b""
         for text, ids in [(t, known.encode(t.encode())) for t in texts * 2]:
