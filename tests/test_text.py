@@ -131,8 +131,8 @@ def test_ngrams_match_brute_force(spark, files, n, seed):
         # Chunks of two line numbers force n-grams across chunk boundaries.
         got = sorted(tuple(r) for r in sequence.ngrams(df, n, drop_last, chunk_lines=2).collect())
         assert got == sorted(brute_ngrams(rows, n, drop_last))
-    want = Counter(g for _, _, g in brute_ngrams(rows, n))
-    assert counts(sequence.ngram_count(df, n, chunk_lines=2), "ngram") == dict(want)
+        want = Counter(g for _, _, g in brute_ngrams(rows, n, drop_last))
+        assert counts(sequence.ngram_count(df, n, drop_last, chunk_lines=2), "ngram") == dict(want)
 
 
 def test_count_jobs_write_sorted_files(spark, sf001, scratch_dir):
