@@ -22,7 +22,10 @@ from tallyloom.sources.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-HIDDEN = set("script style head title template noscript svg iframe object select textarea math".split())
+# Formulas stand in the line of text around them.
+INLINE |= set("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics annotation annotation-xml".split())
+HIDDEN = set("script style head title template svg iframe object select textarea".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 WORD = re.compile(r"[a-z]+")
 
 
@@ -36,12 +39,23 @@ class PageBlocks(HTMLParser):
         self.parts: list[str] = []
         self.linked = self.hidden = self.links = 0
 
+    def end_head(self):
+        """Close a head without an end tag: the first thing that cannot stand in it ends it."""
+        depth = len(self.stack)
+        while depth and self.stack[depth - 1][0] == "noscript":
+            depth -= 1
+        if depth and self.stack[depth - 1][0] == "head":
+            while len(self.stack) >= depth:
+                self.pop()
+
     def handle_starttag(self, tag, attrs):
+        if self.hidden and tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
             if self.stack and self.stack[-1][0] in ("p", "li", "td", "th", "dt", "dd") and tag in ("p", self.stack[-1][0]):
                 self.pop()
-        elif tag == "br":
+        elif tag in ("br", "annotation"):
             self.parts.append(" ")
         if tag in VOID:
             return
@@ -69,6 +83,8 @@ class PageBlocks(HTMLParser):
             self.pop()
 
     def handle_data(self, data):
+        if self.hidden and data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data) * (self.links > 0)

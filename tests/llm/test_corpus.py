@@ -192,6 +192,21 @@ def test_page_text(spark):
     assert [r.text for r in found if r.page_id in (2, 3)] == ["", ""] and len(found) == 5
 
 
+@pytest.mark.parametrize("start", [
+    "<head><title>T</title><body>",
+    "<head><meta charset=utf-8><title>T</title><style>p {}</style>",
+    "<head><noscript><link href=a.css></noscript><script>var t</script></head><body>",
+    "<head><noscript><img src=a.png></noscript><title>T</title></head><body>",
+    "<head><template><p>Row</p></template><title>T</title><body>",
+])
+def test_page_text_keeps_all_of_the_article(start):
+    article = "<article><h1>Sums</h1><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> hold.</p><noscript><p>A table.</p></noscript></article>"
+    assert [b[1] for b in html_text.page_blocks(f"<html>{start}{article}")] == ["Sums", "Let x=1 hold.", "A table."]
+    assert [b[1] for b in html_text.page_blocks("<head><title>T</title>Only text")] == ["Only text"]
+    model = html_text.train(html_text.labelled_pages())
+    assert html_text.main_text(f"<html>{start}<nav><a href=/>Menu</a></nav>{article}", model) == "Sums\n\nLet x=1 hold.\n\nA table."
+
+
 def test_url_verdicts(spark):
     cases = {
         "http://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
