@@ -21,9 +21,36 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+LETTER_OR_DIGIT = re.compile(r"[A-Za-z0-9]")
 SOCIAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
+# Characters of an international account number by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST",
+        26: "DZ IR IS TR",
+        27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 # Per kind: the score of a confirmed span, and words nearby that raise it by NEARBY.
 KINDS = {
     "email": (0.8, "email mail contact write courriel correo"),
@@ -81,6 +108,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, after))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """International account numbers; words in capitals or digits may stand right before and after."""
+    after = 0
+    for m in IBAN.finditer(text):
+        start, last = m.span(1)
+        if start < after:
+            continue
+        ends = [k for k in range(last, start + 14, -1) if text[k - 1] != " " and not LETTER_OR_DIGIT.match(text, k)]
+        length = IBAN_LENGTHS.get(text[start : start + 2])
+        for end in ends if length else ends[:1]:
+            account = text[start:end].replace(" ", "")
+            if len(account) == (length or max(15, len(account))) and mod97(account):
+                after = end
+                yield start, end
+                break
+
+
 def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     """Confirmed spans (kind, start, end) in the order of ``KINDS``, then of the text."""
     for start, end in _emails(text):
@@ -95,9 +139,8 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 8 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in SOCIAL.finditer(text):
         yield "social", *m.span()
 
