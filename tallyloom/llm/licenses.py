@@ -2,8 +2,9 @@
 
 Known notices are indexed by their rarest words, as measured over all documents. A
 document's words that are in the index vote for a notice and the place where it would
-start; enough votes for one place mean that the rare words stand in the right order
-and distance. The notice's mandatory phrase must then stand at its own place.
+start; enough votes within a few words of one place mean that the rare words stand in
+about the right order and distance, also where words were added or left out. The
+notice's mandatory phrase must then stand within as few words of its own place.
 """
 
 from __future__ import annotations
@@ -40,8 +41,9 @@ NOTICES = (
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     ("cc-by", "creative commons attribution", "licensed under a creative commons attribution 4 0 international license"),
 )
-INDEXED = 4  # rarest words of a notice that are in the index
+INDEXED = 8  # rarest words of a notice that are in the index, but half of a short one, and 4 at least
 NEEDED = 3  # of them, in the right places
+SLACK = 8  # words that may have been added or left out between them
 
 
 def lower_words(text: Column) -> Column:
@@ -68,9 +70,11 @@ def _index(frequency: dict[str, int]) -> tuple[Column, Column, list[str]]:
     for k, (label, phrase, text) in enumerate(NOTICES):
         words, key = text.split(), phrase.split()
         at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-        rare = sorted(range(len(words)), key=lambda i: (frequency.get(words[i], 0), words[i], i))[:INDEXED]
-        postings += [(words[i], k, i) for i in rare]
-        notices.append(F.struct(F.lit(label).alias("label"), F.lit(at).alias("at"), _texts(key).alias("key")))
+        rare = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))[: min(INDEXED, max(4, len(words) // 2))]
+        postings += [(w, k, words.index(w)) for w in rare]
+        notices.append(
+            F.struct(F.lit(label).alias("label"), F.lit(at).alias("at"), _texts(key).alias("key"), F.lit(len(rare)).alias("indexed"))
+        )
     fields = [F.struct(F.lit(w).alias("word"), F.lit(k).alias("notice"), F.lit(i).alias("place")) for w, k, i in postings]
     return F.array(*fields), F.array(*notices), sorted({w for w, _, _ in postings})
 
@@ -89,22 +93,28 @@ def _notices_found(words: Column, postings: Column, notices: Column, indexed: li
 
     def votes(hit: Column) -> Column:
         same = F.filter(postings, lambda p: p["word"] == hit["word"])
-        return F.transform(same, lambda p: F.struct(p["notice"].alias("notice"), (hit["i"] - p["place"]).alias("start")))
+        return F.transform(same, lambda p: F.struct(p["notice"].alias("notice"), (hit["i"] - p["place"]).alias("start"), p["place"].alias("place")))
 
     def places(sorted_votes: Column) -> Column:
-        # Votes for one place are neighbours: the first of them sees how many there are.
-        count = lambda v, i: sum((F.coalesce(F.get(sorted_votes, i + k) == v, F.lit(False)).cast("int") for k in range(1, INDEXED)), F.lit(1))
+        # Votes for one notice are neighbours, by start: each sees how many words vote from its start on.
+        def count(v: Column, i: Column) -> Column:
+            close = lambda o: (o["notice"] == v["notice"]) & (o["start"] <= v["start"] + SLACK)
+            near = F.filter(F.slice(sorted_votes, i + 1, INDEXED * (SLACK + 1)), close)
+            words_near = F.size(F.array_distinct(F.transform(near, lambda o: o["place"])))
+            return F.when(close(F.get(sorted_votes, i + NEEDED - 1)), words_near).otherwise(0)
+
         counted = F.transform(
             sorted_votes, lambda v, i: F.struct(F.get(notices, v["notice"]).alias("n"), v["start"].alias("start"), count(v, i).alias("votes"))
         )
         return F.filter(counted, lambda c: c["votes"] >= NEEDED)
 
     def verified(place: Column) -> Column:
-        first = place["start"] + place["n"]["at"] + 1
-        return (first > 0) & (F.slice(words, F.greatest(first, F.lit(1)), F.size(place["n"]["key"])) == place["n"]["key"])
+        first, key = place["start"] + place["n"]["at"] + 1, place["n"]["key"]
+        around = F.sequence(F.greatest(first - SLACK, F.lit(1)), F.greatest(first + SLACK, F.lit(1)))
+        return F.exists(around, lambda k: F.slice(words, k, F.size(key)) == key)
 
     found = F.filter(_let(F.sort_array(F.flatten(F.transform(hits, votes))), places), verified)
-    return F.transform(found, lambda p: F.struct((p["votes"] / INDEXED).alias("share"), p["n"]["label"].alias("label")))
+    return F.transform(found, lambda p: F.struct((p["votes"] / p["n"]["indexed"]).alias("share"), p["n"]["label"].alias("label")))
 
 
 def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
