@@ -22,7 +22,7 @@ from tallyloom.sources.tables import read_table
 # Each run is entered at its first character only, so the search is linear.
 PATTERNS = {
     "assign": re.compile(
-        r"(?ai:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]{6,})"
+        r"(?ai:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)"
     ),
     "access": re.compile(r"(AKIA[A-Z0-9]{16,})"),
     "hex": re.compile(r"(?<![0-9a-f])([0-9a-f]{24,})"),
@@ -31,6 +31,7 @@ PATTERNS = {
     "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]{32,})"),
 }
 BASE = ("assign", "access", "hex")
+LEAST_LENGTH = 6  # shorter values are no secrets, and the search goes on after them
 COPIED_OWNERS = 5  # owners that make a candidate a copied example
 COPIED_REPOSITORIES = 8
 SPAN = T.StructType(
@@ -48,6 +49,8 @@ def find_candidates(text: str) -> list[dict]:
     found = []
     for rank, (kind, pattern) in enumerate(PATTERNS.items()):
         for m in pattern.finditer(text):
+            if len(m[1]) < LEAST_LENGTH:
+                continue
             digest = hashlib.sha256("".join(m[1].split()).encode()).digest()
             found.append((m.start(), rank, {"kind": kind, "start": m.start(), "end": m.end(), "hash": digest}))
     return [span for _, _, span in sorted(found, key=lambda f: f[:2])]
