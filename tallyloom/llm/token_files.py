@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyloom.llm.common import ROWS, with_columns
-from tallyloom.llm.tokens import tokenizer_path, with_token_ids
+from tallyloom.llm.tokens import shared_text_ids, tokenizer_path
 from tallyloom.session import fresh_path
 from tallyloom.sources.tables import read_table
 
@@ -27,40 +27,63 @@ MASKS = (np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
 CODED = [T.StructField("control", T.BinaryType()), T.StructField("data", T.BinaryType())]
 
 
-def encode(values: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit numbers."""
-    values = values.astype("<u4")
-    code = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    for limit in (0xFF, 0xFFFF, 0xFFFFFF):
-        code[: len(values)] += values > limit
-    control = np.bitwise_or.reduce(code.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1)
-    stored = MASKS[control].reshape(-1, 4)[: len(values)]
-    return control.astype(np.uint8).tobytes(), values.view(np.uint8).reshape(-1, 4)[stored].tobytes()
-
-
-def decode(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ``count`` numbers of some control and data bytes."""
-    stored = MASKS[np.frombuffer(control, np.uint8)].reshape(-1, 4)[:count]
-    values = np.zeros((count, 4), np.uint8)
-    values[stored] = np.frombuffer(data, np.uint8)
+def _places(counts: np.ndarray) -> np.ndarray:
+    """Where the numbers of several documents lie if each document starts a new control byte."""
+    room = -(-counts // 4) * 4
+    return np.arange(counts.sum()) + np.repeat(np.cumsum(room) - room - np.cumsum(counts) + counts, counts)
+
+
+def encode(values: np.ndarray, counts: list[int]) -> list[tuple[bytes, bytes]]:
+    """Control bytes and data bytes of each document, given the unsigned numbers of all and how many each has."""
+    values, counts = values.astype("<u4"), np.array(counts, np.int64)
+    controls = np.cumsum(-(-counts // 4))
+    code = np.zeros(4 * int(controls[-1]) if len(counts) else 0, np.uint8)
+    places = _places(counts)
+    code[places] = (values > 0xFF).view(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
+    stored = MASKS.reshape(256, 4, 4)[code[places] * 85, 0]
+    control = (code.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8).tobytes()
+    data = values.view(np.uint8).reshape(-1, 4)[stored].tobytes()
+    ends = np.append(0, np.cumsum(code[places] + np.int64(1)))[np.cumsum(counts)]
+    cuts = zip(np.append(0, controls).tolist(), controls.tolist(), np.append(0, ends).tolist(), ends.tolist())
+    return [(control[a:b], data[c:d]) for a, b, c, d in cuts]
+
+
+def decode(controls: list[bytes], data: list[bytes], counts: list[int]) -> np.ndarray:
+    """The numbers of several documents, one after another."""
+    stored = MASKS[np.frombuffer(b"".join(controls), np.uint8)].reshape(-1, 4)[_places(np.array(counts, np.int64))]
+    values = np.zeros(stored.shape, np.uint8)
+    values[stored] = np.frombuffer(b"".join(data), np.uint8)
     return values.reshape(-1).view("<u4")
 
 
-def _counts(ids: DataFrame) -> DataFrame:
-    """Occurrences of every token, counted in each task first."""
+def _first_coding(docs: DataFrame, text_col: str, tokenizer: str, end_id: int) -> DataFrame:
+    """Documents in plain ids, coded; and one row of each task that counts its tokens instead."""
+    encoder, end = shared_text_ids(docs.sparkSession, tokenizer), end_id.to_bytes(4, "little")
+    named = docs.select("doc_id", F.col(f"`{text_col}`").cast("binary").alias("text"))
+    tally = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("tokens", "times")]
+    schema = T.StructType([named.schema["doc_id"], T.StructField("n_tokens", T.LongType()), *CODED, *tally])
 
-    def count(batches):
-        seen = np.zeros(0, np.int64)
+    def code(batches):
+        text_ids, seen, kind = encoder().encode, np.zeros(0, np.int64), pa.null()
         for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
-            coded = zip(*[batch.column(c).to_pylist() for c in range(3)])
-            new = np.bincount(np.concatenate([decode(*document) for document in coded]), minlength=len(seen))
+            ids = [text_ids(text) + end for text in batch.column(1).to_pylist()]
+            values, counts = np.frombuffer(b"".join(ids), "<u4"), [len(i) // 4 for i in ids]
+            new = np.bincount(values, minlength=len(seen))
             new[: len(seen)] += seen
-            seen = new
-        tokens = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(seen[tokens])], names=["token", "n"])
-
-    counted = ids.select("control", "data", "n_tokens").mapInArrow(count, "token long, n long")
-    return counted.groupBy("token").agg(F.sum("n").alias("n"))
+            seen, kind = new, batch.column(0).type
+            control, data = zip(*encode(values, counts))
+            none = pa.nulls(len(ids), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary()), none, none],
+                names=schema.names,
+            )
+        if len(seen):
+            tokens = np.flatnonzero(seen)
+            tallies = [pa.array([list_], pa.list_(pa.int64())) for list_ in (tokens, seen[tokens])]
+            empty = [pa.nulls(1, t) for t in (kind, pa.int64(), pa.binary(), pa.binary())]
+            yield pa.RecordBatch.from_arrays(empty + tallies, names=schema.names)
+
+    return named.mapInArrow(code, schema)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, text_col: str = "text") -> None:
@@ -70,28 +93,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, t
     written each, null ids first. The vocabulary is bounded by the tokenizer's.
     """
     spark = docs.sparkSession
-    numbers = [T.StructField("n_tokens", T.LongType()), *CODED]
-
-    def first_coding(batch):
-        arrays = [np.frombuffer(ids, "<u4") for ids in batch]
-        return [(len(a), *encode(a)) for a in arrays]
-
-    ids = with_token_ids(docs.select("doc_id", F.col(f"`{text_col}`").alias("text")), tokenizer, end_id)
     scratch = fresh_path(spark, "token-ids")
-    with_columns(ids, ["ids"], numbers, first_coding, consume=True).write.option("compression", "zstd").parquet(scratch)
-    ids = spark.read.parquet(scratch)
+    _first_coding(docs, text_col, tokenizer, end_id).write.option("compression", "zstd").parquet(scratch)
+    first = spark.read.parquet(scratch)
+    tallies = first.where("tokens is not null").select(F.explode(F.arrays_zip("tokens", "times")).alias("t"))
+    counts = tallies.groupBy(F.col("t.tokens").alias("token")).agg(F.sum("t.times").alias("n"))
 
     # At most one row per entry of the tokenizer's vocabulary.
-    ranked = [r.token for r in _counts(ids).sort(F.desc("n"), "token").select("token").collect()]
+    ranked = [r.token for r in counts.sort(F.desc("n"), "token").select("token").collect()]
     spark.createDataFrame(list(enumerate(ranked)), "rank long, token long").coalesce(1).write.parquet(f"{path}/vocabulary")
     rank = np.zeros(max(ranked, default=0) + 1, "<u4")
     rank[ranked] = np.arange(len(ranked))
     ranks = spark.sparkContext.broadcast(rank)
 
-    def by_rank(controls, datas, counts):
-        return [encode(ranks.value[decode(c, d, n)]) for c, d, n in zip(controls, datas, counts)]
+    def by_rank(controls, data, counts):
+        return encode(ranks.value[decode(controls, data, counts)], counts)
 
     # Ordered first: a range shuffle computes what lies below it twice, to sample the ids.
+    ids = first.where("tokens is null").select("doc_id", "n_tokens", "control", "data")
     ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     coded = with_columns(ordered, ["control", "data", "n_tokens"], CODED, by_rank)
     coded.withColumn("place", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{path}/documents")
@@ -105,8 +124,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     vocabulary = spark.read.parquet(f"{path}/vocabulary").sort("rank").select("token").collect()
     tokens = spark.sparkContext.broadcast(np.array([r.token for r in vocabulary], "<u4"))
 
-    def compute(controls, datas, counts):
-        return [(tokens.value[decode(c, d, n)].tobytes(),) for c, d, n in zip(controls, datas, counts)]
+    def compute(controls, data, counts):
+        ids, ends = tokens.value[decode(controls, data, counts)].tobytes(), (4 * np.cumsum(counts)).tolist()
+        return [(ids[a:b],) for a, b in zip([0, *ends], ends)]
 
     stored = spark.read.parquet(f"{path}/documents")
     ids = [T.StructField("ids", T.BinaryType())]

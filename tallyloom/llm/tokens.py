@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from struct import pack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
@@ -91,7 +92,7 @@ class TextIds:
     """Ids of whole texts. ``definition`` is the text of a tokenizer file. ``folds``: see ``with_token_ids``."""
 
     def __init__(self, definition: str, folds: bool = False):
-        self.definition, self.folds = definition, folds
+        self.folds = folds
         tokenizer = Tokenizer.from_str(definition)
         if folds:
             self.words = self.bare = WordIds(tokenizer, "", LOWER_LETTERS, BARE_PIECE)
@@ -99,9 +100,6 @@ class TextIds:
             self.bare = WordIds(tokenizer, "", LETTERS, PIECE)
             self.words = WordIds(tokenizer, " ", LETTERS, INNER_PIECE, self.bare)
 
-    def __reduce__(self):
-        return TextIds, (self.definition, self.folds)
-
     def encode(self, text: bytes | None) -> bytes:
         """The ids of a UTF-8 text; null counts as empty."""
         if not text:
@@ -116,18 +114,33 @@ class TextIds:
         return self.bare[first] + b"".join(map(self.words.__getitem__, words))
 
 
+def shared_text_ids(spark: SparkSession, path: str, folds: bool = False) -> Callable[[], TextIds]:
+    """A function for tasks that gives the encoder of a tokenizer file.
+
+    A worker process makes one encoder, which remembers words from task to task: it is
+    kept in the broadcast list, as long as the worker lives. Only the file's text travels.
+    """
+    with open(path, encoding="utf-8") as file:
+        held = spark.sparkContext.broadcast([file.read()])
+
+    def encoder() -> TextIds:
+        if len(held.value) == 1:
+            held.value.append(TextIds(held.value[0], folds))
+        return held.value[1]
+
+    return encoder
+
+
 def with_token_ids(docs: DataFrame, path: str, end_id: int, text_col: str = "text", folds: bool = False) -> DataFrame:
     """``docs`` with ``ids`` in place of the text: its ids and ``end_id`` as little-endian 32-bit integers.
 
     ``folds``: the tokenizer ignores white space and case, so pieces may as well.
     """
-    with open(path, encoding="utf-8") as file:
-        # A broadcast value lives as long as a worker process, and so do the words
-        # remembered in it, from task to task.
-        known = docs.sparkSession.sparkContext.broadcast(TextIds(file.read(), folds))
+    encoder = shared_text_ids(docs.sparkSession, path, folds)
     end = end_id.to_bytes(4, "little")
 
     def compute(texts):
-        return [(known.value.encode(text) + end,) for text in texts]
+        encode = encoder().encode
+        return [(encode(text) + end,) for text in texts]
 
     return with_columns(docs, [text_col], [T.StructField("ids", T.BinaryType())], compute, consume=True)

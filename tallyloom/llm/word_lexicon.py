@@ -5,7 +5,7 @@ minimal acyclic transducer: words share the states of common beginnings and of c
 endings. Each arc carries how many words come before those behind it, so the sum along
 a path is the number of its word, which leads to the word's ids. The transducer is one
 flat file that every Python worker of a machine maps into memory. Words that it lacks
-are merged pair by pair, as the tokenizer's own merge table says.
+are merged pair by pair by the tokenizer's own merge table.
 """
 
 from __future__ import annotations
@@ -14,10 +14,8 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
 from itertools import chain
 from struct import pack
-from typing import NamedTuple
 
 import numpy as np
 import regex
@@ -25,9 +23,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from tallyloom.llm.common import with_columns
 from tallyloom.llm.tokens import BYTE_LETTERS, tokenizer_path
+from tallyloom.session import saved
 from tallyloom.sources.tables import read_table
 
 # How byte-level tokenizers cut a text into words before merging.
@@ -41,59 +41,32 @@ LABELS = 257  # bytes, and the end of a word
 END = 256
 
 
-class Vocabulary(NamedTuple):
-    """What a byte-level tokenizer file defines."""
+class Merger:
+    """Merges the bytes of single words pair by pair, by the merge table of a tokenizer file."""
 
-    merges: dict[int, int]  # left id, right id -> rank, id of the pair; two numbers share 64 bits
-    byte_ids: list[int]
-    tokens: list[bytes]
-    special: dict[str, int]
+    def __init__(self, definition: str):
+        self.model = Tokenizer.from_str(definition).model
 
+    def ids(self, word: str) -> list[int]:
+        letters = word if word.isalpha() and word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [t.id for t in self.model.tokenize(letters)]
 
-def read_vocabulary(path: str) -> Vocabulary:
-    with open(path, encoding="utf-8") as file:
-        stored = json.load(file)
-    ids = stored["model"]["vocab"]
-    pairs = [m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"]]
-    merges = {ids[a] << 32 | ids[b]: rank << 32 | ids[a + b] for rank, (a, b) in enumerate(pairs)}
-    special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+
+def special_tokens(definition: str) -> dict[str, int]:
+    """Tokens that stand for themselves in a text, whatever is around them."""
+    return {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
+
+
+def token_bytes(definition: str) -> list[bytes]:
+    """What each id of a byte-level tokenizer file stands for."""
+    special, ids = special_tokens(definition), json.loads(definition)["model"]["vocab"]
     back = {letter: byte for byte, letter in BYTE_LETTERS.items()}
     tokens = [b""] * (max([*ids.values(), *special.values()]) + 1)
     for token, k in ids.items():
         tokens[k] = token.translate(back).encode("latin-1")
     for token, k in special.items():
         tokens[k] = token.encode()
-    byte_ids = [ids[chr(b).translate(BYTE_LETTERS)] for b in range(256)]
-    return Vocabulary(merges, byte_ids, tokens, special)
-
-
-def merge(word: bytes, byte_ids: list[int], merges: dict[int, int]) -> list[int]:
-    """Token ids of one word: the pair of the lowest rank is merged first, of equal ones the leftmost."""
-    ids = [byte_ids[b] for b in word]
-    after = list(range(1, len(ids) + 1))
-    before = list(range(-1, len(ids) - 1))
-    waiting = []
-    for i in range(len(ids) - 1):
-        found = merges.get(ids[i] << 32 | ids[i + 1])
-        if found is not None:
-            waiting.append((found, i, ids[i] << 32 | ids[i + 1]))
-    heapify(waiting)
-    while waiting:
-        found, i, pair = heappop(waiting)
-        j = after[i]
-        if j >= len(ids) or ids[i] << 32 | ids[j] != pair:
-            continue  # one of the two has been merged meanwhile
-        ids[i], ids[j] = found & 0xFFFFFFFF, -1
-        after[i] = after[j]
-        if after[i] < len(ids):
-            before[after[i]] = i
-        for a, b in ((before[i], i), (i, after[i])):
-            if a >= 0 and b < len(ids):
-                pair = ids[a] << 32 | ids[b]
-                found = merges.get(pair)
-                if found is not None:
-                    heappush(waiting, (found, a, pair))
-    return [k for k in ids if k >= 0]
+    return tokens
 
 
 def compile_words(words: dict[bytes, list[int]]) -> np.ndarray:
@@ -174,23 +147,35 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", most: int = LEXICON) -> list[str]:
-    """The most frequent words between spaces, counted over all texts; each with the space before it."""
+    """The most frequent words between spaces, at most ``most``, each with the space before it.
+
+    They are counted over all texts.
+    """
     words = docs.select(F.explode(F.split(F.col(f"`{text_col}`"), " ")).alias("word"))
     counts = words.where(F.col("word").rlike(r"^\p{L}{1,40}\z")).groupBy("word").count()
-    # At most ``most`` short words reach the driver.
-    ranked = counts.where(F.col("count") >= LEAST).orderBy(F.desc("count"), "word").limit(most)
-    return [f" {r.word}" for r in ranked.collect()]
+    counts = saved(counts.where(F.col("count") >= LEAST), "word-counts")
+    # Words are taken in whole classes of similar counts, so few rows reach the driver.
+    size = F.floor(8 * F.log2("count"))
+    least, taken = None, 0
+    for r in counts.groupBy(size.alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("size")).collect():
+        taken += r.n
+        if taken > most:
+            break
+        least = r.size
+    if least is None:
+        return []
+    return [f" {r.word}" for r in counts.where(size >= least).select("word").collect()]
 
 
-def _share_lexicon(spark: SparkSession, words: list[str], vocabulary: Vocabulary) -> str:
+def _share_lexicon(spark: SparkSession, words: list[str], merger: Merger) -> str:
     """Compile words into a file that Spark hands to every executor; returns its name.
 
     The file is written where Spark keeps such files on the driver, and goes with them.
     Executors that join later fetch it too.
     """
     signs = [chr(c) for c in range(0x21, 0x7F)]
-    listed = {w.encode() for w in chain(words, signs, (f" {s}" for s in signs), (" ", "\n"))}
-    table = compile_words({w: merge(w, vocabulary.byte_ids, vocabulary.merges) for w in listed})
+    listed = set(chain(words, signs, (f" {s}" for s in signs), (" ", "\n")))
+    table = compile_words({w.encode(): merger.ids(w) for w in listed})
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     folder = os.path.join(SparkFiles.getRootDirectory(), "compiled")
     os.makedirs(folder, exist_ok=True)
@@ -199,6 +184,11 @@ def _share_lexicon(spark: SparkSession, words: list[str], vocabulary: Vocabulary
     return name
 
 
+def _read(path: str) -> str:
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
 def _parts(text: str) -> Iterator[str]:
     """A long text in parts that end where a word does."""
     start = 0
@@ -219,30 +209,29 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame
     texts have no ids; repeated rows are encoded each; a column named ``ids`` is replaced.
     """
     spark = docs.sparkSession
-    vocabulary = read_vocabulary(tokenizer)
-    name = _share_lexicon(spark, frequent_words(docs, text_col), vocabulary)
-    shared = spark.sparkContext.broadcast(tuple(vocabulary))
-    marks = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")")
-    has_marks = bool(vocabulary.special)
-    lexicons: list[Lexicon] = []  # filled in each task
+    definition = _read(tokenizer)
+    special = special_tokens(definition)
+    name = _share_lexicon(spark, frequent_words(docs, text_col), Merger(definition))
+    shared = spark.sparkContext.broadcast(definition)
+    marks = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
+    tools: list = []  # made by each task that needs them
     merged: dict[str, bytes] = {}
 
     def words_of(text: str) -> list[str]:
-        if not has_marks or not marks.search(text):
+        if not special or not marks.search(text):
             return WORDS.findall(text)
         pieces = marks.split(text)  # every second piece is a special token
         return [w for k, p in enumerate(pieces) for w in ([p] if k % 2 else WORDS.findall(p))]
 
     def ids_of(words: list[str]) -> dict[str, bytes]:
-        merges, byte_ids, _, special = shared.value
-        if not lexicons:
-            lexicons.append(Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")))
+        if not tools:
+            tools.extend([Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")), Merger(shared.value)])
+        lexicon, merger = tools
         known = {w: merged.get(w) for w in words}
         new = [w for w, ids in known.items() if ids is None]
-        coded = [w.encode() for w in new]
-        for word, raw, ids in zip(new, coded, lexicons[0].find(coded)):
+        for word, ids in zip(new, lexicon.find([w.encode() for w in new])):
             if ids is None:
-                numbers = [special[word]] if word in special else merge(raw, byte_ids, merges)
+                numbers = [special[word]] if word in special else merger.ids(word)
                 ids = pack(f"<{len(numbers)}I", *numbers)
                 if len(merged) < MERGED and len(word) < 64:
                     merged[word] = ids
@@ -279,7 +268,7 @@ def decode(encoded: DataFrame, tokenizer: str, text_col: str = "text") -> DataFr
     Bytes that are no UTF-8, as ids cut out of a text may give, become replacement
     characters. Null ids give an empty text; a column named like the text is replaced.
     """
-    tokens = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer).tokens)
+    tokens = encoded.sparkSession.sparkContext.broadcast(token_bytes(_read(tokenizer)))
 
     def compute(rows):
         table = tokens.value

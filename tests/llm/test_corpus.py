@@ -144,11 +144,12 @@ def test_long_documents_are_cut(spark):
 
 def test_variable_length_coding_round_trip():
     rng = np.random.default_rng(2)
-    for count in (0, 1, 3, 4, 5, 1000):
-        values = (rng.integers(0, 1 << 32, count) >> rng.integers(0, 32, count)).astype("<u4")
-        control, data = token_files.encode(values)
-        assert len(control) == -(-count // 4)
-        assert token_files.decode(control, data, count).tolist() == values.tolist()
+    counts = [0, 1, 3, 4, 0, 5, 1000, 2]
+    values = (rng.integers(0, 1 << 32, sum(counts)) >> rng.integers(0, 32, sum(counts))).astype("<u4")
+    coded = token_files.encode(values, counts)
+    assert [len(control) for control, _ in coded] == [-(-n // 4) for n in counts]
+    assert token_files.decode(*map(list, zip(*coded)), counts).tolist() == values.tolist()
+    assert token_files.decode([coded[5][0]], [coded[5][1]], [5]).tolist() == values[8:13].tolist()
 
 
 def test_token_files_round_trip(spark, scratch_dir):

@@ -62,7 +62,7 @@ def test_encoding_equals_the_tokenizer(spark, texts):
 
 def test_frequent_words_come_from_all_texts(spark):
     docs = spark.createDataFrame([("b a a b a",), ("a c b, b",), (None,)], "text string")
-    assert word_lexicon.frequent_words(docs) == [" a", " b"]
+    assert sorted(word_lexicon.frequent_words(docs)) == [" a", " b"]
     assert word_lexicon.frequent_words(docs, most=1) == [" a"]
 
 
