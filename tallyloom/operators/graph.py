@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import salted_join
 from tallyloom.operators.ranking import top_k
+from tallyloom.session import saved
 
 
 def skip_comments(edges: DataFrame, comment: str | None = "#") -> DataFrame:
@@ -73,11 +75,11 @@ def edge_successors(edges: DataFrame) -> DataFrame:
 def dead_end_edges(edges: DataFrame) -> DataFrame:
     """Edges whose target is null or has no outgoing edge: src, dst (repeats kept).
 
-    Sources are not made distinct first: that would keep adaptive execution from
-    splitting a heavily targeted node.
+    Sources are made distinct in each task first, so a hub costs one row per task, and
+    the edges into a busy target are spread over several tasks.
     """
-    sources = edges.where(F.col("src").isNotNull()).select(F.col("src").alias("node"))
-    return edges.select("src", "dst").join(sources, F.col("dst") == F.col("node"), "left_anti")
+    sources = edges.where(F.col("src").isNotNull()).select(F.col("src").alias("dst")).distinct()
+    return salted_join(edges.select("src", "dst"), sources, ["dst"], "left_anti").select("src", "dst")
 
 
 def node_roles(edges: DataFrame) -> DataFrame:
@@ -180,6 +182,40 @@ def two_hop_path_count(edges: DataFrame, salts: int = 16) -> DataFrame:
     )
 
 
+def neighbour_clustering(edges: DataFrame) -> DataFrame:
+    """How closely each node's neighbours are connected: node, neighbours, triangles, clustering.
+
+    Direction, repeats and self-loops do not matter. Every pair of neighbours is kept at
+    the end with fewer neighbours. No node then has more than the square root of twice
+    all pairs, so that a hub does not pair up its neighbours, and every triangle is
+    found once, at its corner with the fewest neighbours.
+    """
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    nodes = ends.where("node is not null").distinct()
+    apart = edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    pairs = saved(apart.distinct(), "neighbours")
+    size = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n")), "degrees")
+
+    def placed(df: DataFrame, end: str) -> DataFrame:
+        """``df`` with the node ``end`` and its degree in one column, which orders nodes."""
+        order = size.select(F.col("node").alias(end), F.struct("n", "node").alias(f"{end}_place"))
+        return df.join(order, end).drop(end)
+
+    ordered = placed(placed(pairs, "a"), "b").select(
+        F.least("a_place", "b_place").alias("low"), F.greatest("a_place", "b_place").alias("high")
+    )
+    links = saved(ordered.select("low.node", F.col("high.node").alias("to"), F.col("high").alias("place")), "links")
+    other = links.select("node", F.col("to").alias("far"), F.col("place").alias("far_place"))
+    wedges = links.join(other, "node").where("place < far_place").select(F.col("node").alias("corner"), F.col("to").alias("node"), F.col("far").alias("to"))
+    closed = wedges.join(links.select("node", "to"), ["node", "to"])
+    triangles = closed.select(F.explode(F.array("corner", "node", "to")).alias("node")).groupBy("node").agg(F.count("*").alias("triangles"))
+    found = nodes.join(size, "node", "left").join(triangles, "node", "left").select(
+        "node", F.coalesce("n", F.lit(0)).alias("neighbours"), F.coalesce("triangles", F.lit(0)).alias("triangles")
+    )
+    possible = F.col("neighbours") * (F.col("neighbours") - 1)
+    return found.withColumn("clustering", F.when(possible > 0, 2 * F.col("triangles") / possible).otherwise(0.0))
+
+
 def hub(edges: DataFrame) -> DataFrame:
     """The node with the most outgoing edges, the smallest of equals: node. No row for no edges."""
     return top_degree_nodes(edges, 1).select("node")

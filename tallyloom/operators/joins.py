@@ -19,6 +19,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tup
     return (F.broadcast(df) if small else df), small
 
 
+def salted_join(many: DataFrame, few: DataFrame, keys: list[str], how: str = "inner", salts: int = 8) -> DataFrame:
+    """Join ``many`` with ``few``, which has one row for each value of the shared ``keys``.
+
+    Rows of ``many`` are dealt over ``salts`` copies of ``few``, so a key that holds a
+    large share of them is spread over as many tasks; adaptive execution can split
+    these further, as no aggregate lies directly below the join.
+    """
+    dealt = many.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
+    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def range_join(
     left: DataFrame,
     value: str,

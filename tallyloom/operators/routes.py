@@ -1,16 +1,22 @@
-"""Questions about a directed graph that take rounds: components, distances, visit shares.
+"""Questions about a directed graph that take rounds: components, areas, distances, traps, visit shares.
 
 Each round is a join and an aggregation whose result is saved in the shared folder, so
 neither the plan nor the work after a lost executor grows with the number of rounds.
+Joins with a value per node spread a hub's rows over several tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import salted_join
 from tallyloom.session import saved
 
+HELD = 8  # saved tables that one growing set may consist of
+
 
 def connected(links: DataFrame) -> DataFrame:
     """Components of a graph of links ``a, b``: every linked node with the smallest node of its own.
@@ -23,7 +29,7 @@ def connected(links: DataFrame) -> DataFrame:
     def to_least(edges: DataFrame, own: bool) -> DataFrame:
         """Neighbours of each node tied to its smallest: the larger ones, or with ``own`` all and itself."""
         least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
-        tied = edges.join(least, "a")
+        tied = salted_join(edges, least, ["a"])
         if not own:
             tied = tied.where("b > a")
         tied = tied.select(F.col("b").alias("a"), F.col("to").alias("b"))
@@ -62,17 +68,97 @@ def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     ``origins`` has one column; an origin reaches itself in 0 hops. Edges are followed
     from src to dst; rows with a null end are ignored. There are as many rounds as the
-    farthest node has hops.
+    farthest node has hops; every few of them the nodes found are put into one table.
     """
     links = saved(edges.where("src is not null and dst is not null and src != dst").select("src", "dst").distinct(), "links")
     start = F.col(f"`{origins.columns[0]}`")
     last = saved(origins.select(start.alias("origin"), start.alias("node"), F.lit(0).alias("hops")).distinct(), "hops")
-    found = last
+    found = [last]
     while not last.isEmpty():
         ahead = last.join(links, last.node == links.src).select("origin", F.col("dst").alias("node"), F.col("hops") + 1)
-        last = saved(ahead.toDF("origin", "node", "hops").distinct().join(found, ["origin", "node"], "left_anti"), "hops")
-        found = found.unionByName(last)
-    return found
+        known = reduce(DataFrame.unionByName, found)
+        if len(found) == HELD:
+            known = saved(known, "hops")
+            found = [known]
+        last = saved(ahead.toDF("origin", "node", "hops").distinct().join(known, ["origin", "node"], "left_anti"), "hops")
+        found.append(last)
+    return reduce(DataFrame.unionByName, found)
+
+
+def removal_rounds(edges: DataFrame) -> DataFrame:
+    """When each node falls if dead ends are removed round by round: node, round.
+
+    A round removes every node whose exits all lead to nodes removed before, and a node
+    without exits at once. ``round`` is null for nodes that stay: those from which some
+    route never ends, or leads to an unknown (null) place.
+    """
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    exits = saved(edges.where("src is not null").select("src", "dst").distinct(), "exits")
+    leaving = exits.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("open"))
+    nodes = ends.where("node is not null").distinct().join(leaving, "node", "left")
+    open_exits = F.coalesce("open", F.lit(0))
+    state = saved(nodes.select("node", open_exits.alias("open"), F.when(open_exits == 0, 1).alias("round")), "removal")
+    number = 1
+    while not state.where(F.col("round") == number).isEmpty():
+        gone = state.where(F.col("round") == number).select(F.col("node").alias("dst"))
+        closed = exits.join(gone, "dst").groupBy(F.col("src").alias("node")).agg(F.count("*").alias("closed"))
+        number += 1
+        rest = F.col("open") - F.coalesce("closed", F.lit(0))
+        falls = F.when(F.col("round").isNull() & (rest == 0), number)
+        state = saved(state.join(closed, "node", "left").select("node", rest.alias("open"), F.coalesce("round", falls).alias("round")), "removal")
+    return state.select("node", "round")
+
+
+def _least_upstream(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The smallest label among those of a node and of all nodes that lead to it: node, label.
+
+    Nulls are no labels. In each round only nodes with a new label pass it on.
+    """
+    state = saved(labels.select("node", "label", F.col("label").isNotNull().alias("new")), "labels")
+    while not state.where("new").isEmpty():
+        passed = links.join(state.where("new").select(F.col("node").alias("src"), "label"), "src")
+        offers = passed.groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
+        better = F.coalesce(F.col("offer") < F.col("label"), F.col("offer").isNotNull())
+        state = saved(state.join(offers, "node", "left").select("node", F.least("label", "offer").alias("label"), better.alias("new")), "labels")
+    return state.select("node", "label")
+
+
+def round_trip_areas(edges: DataFrame) -> DataFrame:
+    """The smallest node of each node's area, in which every node can reach every other: node, area.
+
+    Nodes on no round trip are peeled off from both sides. All others take the smallest
+    node that leads to them as a colour. The nodes of a colour that lead back to the node
+    it is named after are its area. What is left goes through the same again, without
+    links between colours, which no round trip can use.
+    """
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    links, areas = saved(edges.where("src != dst").select("src", "dst").distinct(), "links"), []
+
+    def reversed_(df: DataFrame) -> DataFrame:
+        return df.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+
+    def among(df: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+        """Links of which both ends are (``left_semi``) or are not (``left_anti``) in ``nodes``."""
+        for end in ("src", "dst"):
+            df = df.join(nodes.select(F.col("node").alias(end)), end, how)
+        return df.select("src", "dst")
+
+    while True:
+        for _ in range(2):
+            links = saved(reversed_(among(links, removal_rounds(links).where("round is null"), "left_semi")), "links")
+        if links.isEmpty():
+            break
+        nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        colours = _least_upstream(links, nodes.select("node", F.col("node").alias("label")))
+        of_src, of_dst = (colours.select(F.col("node").alias(end), F.col("label").alias(f"{end}_colour")) for end in ("src", "dst"))
+        inner = saved(links.join(of_src, "src").join(of_dst, "dst").where("src_colour = dst_colour").select("src", "dst"), "links")
+        roots = colours.select("node", F.when(F.col("node") == F.col("label"), F.col("node")).alias("label"))
+        areas.append(_least_upstream(reversed_(inner), roots).where("label is not null"))
+        links = among(inner, areas[-1], "left_anti")
+    nodes = ends.where("node is not null").distinct()
+    if not areas:
+        return nodes.select("node", F.col("node").alias("area"))
+    return nodes.join(reduce(DataFrame.unionByName, areas), "node", "left").select("node", F.coalesce("label", "node").alias("area"))
 
 
 def visit_shares(edges: DataFrame, follow: float = 0.85, precision: float = 2e-5, stride: int = 8) -> DataFrame:
@@ -88,7 +174,7 @@ def visit_shares(edges: DataFrame, follow: float = 0.85, precision: float = 2e-5
     nodes = ends.where("node is not null").distinct()
     rows = edges.where("src is not null and dst is not null").groupBy("src", "dst").agg(F.count("*").alias("n"))
     leaving = rows.groupBy("src").agg(F.sum("n").alias("leaving"))
-    moves = rows.join(leaving, "src").select("src", "dst", (follow * F.col("n") / F.col("leaving")).alias("share"), F.lit(0.0).alias("kept"))
+    moves = salted_join(rows, leaving, ["src"]).select("src", "dst", (follow * F.col("n") / F.col("leaving")).alias("share"), F.lit(0.0).alias("kept"))
     # A row from each node to itself carries the visits summed so far.
     stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"), F.lit(1.0).alias("kept"))
     steps = saved(moves.unionByName(stays), "steps")
@@ -96,7 +182,7 @@ def visit_shares(edges: DataFrame, follow: float = 0.85, precision: float = 2e-5
     while True:
         for _ in range(stride):
             term = F.sum(F.col("share") * F.col("term"))
-            visits = visits.withColumnRenamed("node", "src").join(steps, "src").groupBy(F.col("dst").alias("node")).agg(
+            visits = salted_join(steps, visits.withColumnRenamed("node", "src"), ["src"]).groupBy(F.col("dst").alias("node")).agg(
                 term.alias("term"), (term + F.sum(F.col("kept") * F.col("total"))).alias("total")
             )
         visits = saved(visits, "visits")

@@ -72,6 +72,21 @@ def two_hop_path_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.two_hop_path_count(_edges(spark, data_dir))
 
 
+def road_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each node's neighbours are connected: node, neighbours, triangles, clustering."""
+    return graph.neighbour_clustering(_edges(spark, data_dir))
+
+
+def road_trap_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes from which every route ends in a dead end, by the round that removes them: node, round."""
+    return routes.removal_rounds(_edges(spark, data_dir))
+
+
+def road_round_trip_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas within which every node can be reached from every other: node, area."""
+    return routes.round_trip_areas(_edges(spark, data_dir))
+
+
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges, nodes, sources, dead ends and degree figures in one row."""
     return graph.graph_summary(_edges(spark, data_dir))
@@ -176,3 +191,15 @@ WITH RECURSIVE reached(node, hops) AS (
   UNION SELECT e.dst, hops + 1 FROM reached JOIN road_edges e ON e.src = node
   WHERE e.dst IS NOT NULL AND hops < 40)
 SELECT node, min(hops) AS hops FROM reached GROUP BY node"""
+
+ROAD_CLUSTERING_SQL = """
+WITH nodes AS (SELECT src AS node FROM road_edges WHERE src IS NOT NULL
+               UNION SELECT dst FROM road_edges WHERE dst IS NOT NULL),
+near AS (SELECT src AS a, dst AS b FROM road_edges WHERE src != dst
+         UNION SELECT dst, src FROM road_edges WHERE src != dst),
+sizes AS (SELECT a, count(*) AS n FROM near GROUP BY a),
+closed AS (SELECT x.a, count(*) AS n FROM near x JOIN near y ON y.a = x.b JOIN near z ON z.a = y.b AND z.b = x.a
+           WHERE x.b < y.b GROUP BY x.a)
+SELECT node, coalesce(s.n, 0) AS neighbours, coalesce(c.n, 0) AS triangles,
+       CASE WHEN s.n > 1 THEN 2.0 * coalesce(c.n, 0) / (s.n * (s.n - 1)) ELSE 0.0 END AS clustering
+FROM nodes LEFT JOIN sizes s ON s.a = node LEFT JOIN closed c ON c.a = node"""

@@ -49,16 +49,66 @@ def test_visit_shares_are_those_of_the_transition_matrix(spark, small_graph):
     assert all(abs(r["rank"] / share[at[r.node]] - 1) < 1e-3 for r in found)
 
 
+def reachable(graph):
+    """Nodes that each node can reach, itself included."""
+    nodes = {n for row in graph for n in row if n is not None}
+    ahead = {n: {b for a, b in graph if a == n and b is not None} for n in nodes}
+    found = {}
+    for n in nodes:
+        seen, todo = {n}, [n]
+        while todo:
+            new = ahead[todo.pop()] - seen
+            seen |= new
+            todo += new
+        found[n] = seen
+    return found
+
+
+@pytest.mark.parametrize("more", [[], [(str(k), str(k + 1)) for k in range(100, 112)] + [("112", "108"), ("12", "30"), ("30", "12")]])
+def test_round_trip_areas(spark, small_graph, more):
+    graph = small_graph + more
+    to = reachable(graph)
+    expected = {n: min(m for m in to[n] if n in to[m]) for n in to}
+    found = routes.round_trip_areas(spark.createDataFrame(graph, "src string, dst string")).collect()
+    assert len(found) == len(expected) and {r.node: r.area for r in found} == expected
+
+
+def test_removal_rounds(spark, small_graph):
+    graph = small_graph + [("t1", "t2"), ("t2", "t3"), ("t3", "t4"), ("t1", "t4"), ("u", None), ("u", "t4"), ("v", "u")]
+    exits = {n: {b for a, b in graph if a == n} for row in graph for n in row if n is not None}
+    expected, number = dict.fromkeys(exits), 0
+    while True:
+        gone = {n for n, r in expected.items() if r}
+        falls = [n for n in exits if n not in gone and exits[n] <= gone]
+        if not falls:
+            break
+        number += 1
+        expected.update(dict.fromkeys(falls, number))
+    found = routes.removal_rounds(spark.createDataFrame(graph, "src string, dst string")).collect()
+    assert len(found) == len(expected) and {r.node: r["round"] for r in found} == expected
+
+
+def test_long_chain_keeps_the_plan_small(spark):
+    edges = spark.createDataFrame([(str(k), str(k + 1)) for k in range(40)], "src string, dst string")
+    found = routes.hop_distances(edges, spark.createDataFrame([("0",)], "node string"))
+    assert {r.node: r.hops for r in found.collect()} == {str(k): k for k in range(41)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= routes.HELD + 1
+
+
 def test_empty_graph(spark):
     edges = spark.createDataFrame([], "src string, dst string")
     assert routes.components(edges).count() == 0
     assert routes.visit_shares(edges).count() == 0
+    assert routes.round_trip_areas(edges).count() == 0
+    assert routes.removal_rounds(edges).count() == 0
     assert routes.hop_distances(edges, edges.select("src")).count() == 0
 
 
 @pytest.mark.parametrize("job, sql", [
     (graph_jobs.two_hop_paths_from_hub, graph_jobs.TWO_HOP_PATHS_FROM_HUB_SQL),
     (graph_jobs.road_hop_distances, graph_jobs.ROAD_HOP_DISTANCES_SQL),
+    (graph_jobs.road_clustering, graph_jobs.ROAD_CLUSTERING_SQL),
     (staff_jobs.org_reports_all_levels, staff_jobs.ORG_REPORTS_ALL_LEVELS_SQL),
     (text_jobs.file_keywords, text_jobs.FILE_KEYWORDS_SQL),
     (text_jobs.word_collocations, text_jobs.WORD_COLLOCATIONS_SQL),
