@@ -1,4 +1,4 @@
-"""Declared-constraint checks: not-null, primary key and maximum length.
+"""Declared-constraint checks (not-null, primary key, maximum length) and column dependencies.
 
 Spark neither enforces NOT NULL on files nor keys on Parquet tables, so a strict
 load reads with the declared schema, runs these checks and only then replaces
@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import saved
+
 
 @dataclass(frozen=True)
 class TableRules:
@@ -72,6 +75,43 @@ def check_constraints(df: DataFrame, rules: TableRules) -> DataFrame:
     return agg.select(F.inline(entries))
 
 
+def dependencies(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
+    """Which columns determine which others: determinant (joined by commas), dependent, misfits.
+
+    ``misfits`` is the least number of distinct rows to leave out so that rows alike in the
+    determinant agree in the dependent column; at most ``share`` of all. Only smallest
+    determinants are listed. They are tried by size, all of a size in one pass, and none
+    that holds a smaller one is tried again. Nulls equal each other.
+    """
+    rows = saved(df.select(*columns).distinct(), "distinct-rows")
+    total, found = rows.count(), []
+    for size in range(1, len(columns) if total else 0):
+        asked = [
+            (some, other) for some in combinations(columns, size) for other in columns
+            if other not in some and not any(set(less) <= set(some) and other == dependent for less, dependent, _ in found)
+        ]
+        if asked:
+            found += [(*asked[r.query], r.misfits) for r in _misfits(rows, columns, asked).collect() if r.misfits <= share * total]
+    listed = [(",".join(some), other, misfits) for some, other, misfits in found]
+    return df.sparkSession.createDataFrame(listed, "determinant string, dependent string, misfits bigint")
+
+
+def _misfits(rows: DataFrame, columns: Sequence[str], asked: list[tuple]) -> DataFrame:
+    """For each question (determinant, dependent) by number: query, misfits. One row each."""
+    keys = [f"key{i}" for i in range(len(columns))]
+    questions = [
+        F.struct(
+            F.lit(number).alias("query"),
+            *[(F.col(c) if c in some else F.lit(None)).cast("string").alias(k) for c, k in zip(columns, keys)],
+            F.col(other).cast("string").alias("value"),
+        )
+        for number, (some, other) in enumerate(asked)
+    ]
+    values = rows.select(F.inline(F.array(*questions))).groupBy("query", *keys, "value").agg(F.count("*").alias("n"))
+    groups = values.groupBy("query", *keys).agg((F.sum("n") - F.max("n")).alias("misfits"))
+    return groups.groupBy("query").agg(F.sum("misfits").alias("misfits"))
+
+
 # Declared rules of the staff tables.
 STAFF_RULES = TableRules(
     "staff",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import tokens
+from tallyloom.operators.joins import salted_join
 from tallyloom.operators.ranking import top_k, top_k_per_group
 
 LINE_KEY = ["file_path", "line_no"]
@@ -166,7 +167,7 @@ def file_keywords(lines: DataFrame, k: int) -> DataFrame:
     counts = word_count_by_file(lines)
     spread = counts.groupBy("word").agg(F.count("*").alias("n_files"))
     score = F.col("cnt") * F.log(F.lit(float(files)) / F.col("n_files"))
-    scored = counts.join(spread, "word").select("file_path", "word", "cnt", "n_files", score.alias("score"))
+    scored = salted_join(counts, spread, ["word"]).select("file_path", "word", "cnt", "n_files", score.alias("score"))
     return top_k_per_group(scored, ["file_path"], k, [F.round("score", 6).desc(), F.asc("word")])
 
 
@@ -182,9 +183,44 @@ def collocations(pairs: DataFrame, k: int) -> DataFrame:
     pairs = pairs.select("ngram", "cnt", words[0].alias("first"), words[1].alias("second"))
     as_first = pairs.groupBy("first").agg(F.sum("cnt").cast("double").alias("a"))
     as_second = pairs.groupBy("second").agg(F.sum("cnt").cast("double").alias("b"))
-    both = pairs.join(as_first, "first").join(as_second, "second").where(F.col("cnt") * total > F.col("a") * F.col("b"))
+    both = salted_join(salted_join(pairs, as_first, ["first"]), as_second, ["second"]).where(F.col("cnt") * total > F.col("a") * F.col("b"))
     cnt, a, b = F.col("cnt"), F.col("a"), F.col("b")
     cells = [(cnt, a * b), (a - cnt, a * (total - b)), (b - cnt, (total - a) * b), (total - a - b + cnt, (total - a) * (total - b))]
     terms = [F.when(seen > 0, seen * F.log(seen * total / expected)).otherwise(0.0) for seen, expected in cells]
     scored = both.select("ngram", "cnt", (2 * sum(terms, F.lit(0.0))).alias("score"))
     return top_k(scored, k, [F.round("score", 4).desc(), F.asc("ngram")])
+
+
+def next_word_model(pairs: DataFrame) -> DataFrame:
+    """How likely each word is to follow another: context, word, cnt, base, backoff, prob.
+
+    ``pairs`` has counted 2-grams (ngram, cnt); read it from a saved table, as it is used
+    several times. Every count gives up a discount (interpolated Kneser-Ney smoothing),
+    which a context's ``backoff`` hands to all words by their ``base``, the share of
+    distinct pairs that they end. An unseen pair has the probability backoff * base.
+    """
+    words = F.split("ngram", " ")
+    pairs = pairs.select(words[0].alias("context"), words[1].alias("word"), "cnt")
+    once, twice, distinct = pairs.agg(F.count_if(F.col("cnt") == 1), F.count_if(F.col("cnt") == 2), F.count("*")).first()
+    discount = once / (once + 2 * twice) if once else 0.0
+    contexts = pairs.groupBy("context").agg(F.sum("cnt").alias("total"), F.count("*").alias("followers"))
+    contexts = contexts.select("context", "total", (discount * F.col("followers") / F.col("total")).alias("backoff"))
+    bases = pairs.groupBy("word").agg((F.count("*") / F.lit(float(distinct or 1))).alias("base"))
+    prob = (F.col("cnt") - discount) / F.col("total") + F.col("backoff") * F.col("base")
+    both = salted_join(salted_join(pairs, contexts, ["context"]), bases, ["word"])
+    return both.select("context", "word", "cnt", "base", "backoff", prob.alias("prob"))
+
+
+def inverted_index(lines: DataFrame) -> DataFrame:
+    """Where each word stands: word, file_path, cnt, and line_nos, each line once, ascending.
+
+    Occurrences are counted per line first. A list is as long as the word has lines in
+    the file, which one row has to hold.
+    """
+    places = line_term_counts(lines).groupBy("word", "file_path")
+    return places.agg(F.sum("cnt").alias("cnt"), F.array_sort(F.collect_list("line_no")).alias("line_nos"))
+
+
+def write_index(index: DataFrame, path: str) -> None:
+    """Save an index in order of its words, so that a filter on ``word`` skips all but a few blocks."""
+    index.repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path").write.parquet(path)

@@ -112,6 +112,12 @@ def table_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def staff_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff columns that determine others, up to 1% faulty rows: determinant, dependent, misfits."""
+    columns = ["empno", "ename", "job", "mgr", "hiredate", "sal", "deptno"]
+    return checks.dependencies(staff_src.staff(spark, data_dir), columns)
+
+
 def load_staff_tables(spark: SparkSession, data_dir: str, table_prefix: str = "") -> DataFrame:
     """Strict load: read typed, check, and replace each named table only when clean.
 

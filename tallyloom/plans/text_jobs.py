@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators import sequence, text
+from tallyloom.operators import sequence, spelling, text
 from tallyloom.operators.ranking import top_k
 from tallyloom.session import fresh_path, saved
 from tallyloom.sources import tables
@@ -182,6 +182,26 @@ def word_collocations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return text.collocations(saved(ngram_count(spark, data_dir), "word-pairs"), k)
 
 
+def next_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each word is to follow another: context, word, cnt, base, backoff, prob."""
+    return text.next_word_model(saved(ngram_count(spark, data_dir), "word-pairs"))
+
+
+def word_count_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts with rare misspellings added to frequent words: word, cnt, form, total."""
+    return spelling.corrected_counts(word_count(spark, data_dir))
+
+
+def inverted_index(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Save in which files and lines each word stands, and read the index back.
+
+    Columns word, file_path, cnt, line_nos. Filtering the result by ``word`` reads a small part of it.
+    """
+    out_path = out_path or fresh_path(spark, "word-index")
+    text.write_index(text.inverted_index(corpus_lines(spark, data_dir)), out_path)
+    return spark.read.parquet(out_path)
+
+
 # DuckDB SQL stating the results for the text jobs, over a view ``text_lines``.
 _DISTINCT_LINES_SQL = r"""
 lines AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line FROM text_lines),
@@ -295,3 +315,16 @@ s AS (SELECT ngram, o::BIGINT AS cnt, 2 * (o * ln(o * n / (a * b))
       FROM m WHERE o * n > a * b)
 SELECT CAST(row_number() OVER (ORDER BY round(score, 4) DESC, ngram) AS INT) AS rank, ngram, cnt, score
 FROM s ORDER BY rank LIMIT 10"""
+
+
+NEXT_WORD_MODEL_SQL = _BIGRAMS_SQL + """,
+c AS (SELECT split_part(ngram, ' ', 1) AS context, split_part(ngram, ' ', 2) AS word, count(*) AS cnt
+      FROM grams WHERE ngram IS NOT NULL GROUP BY ngram),
+d AS (SELECT coalesce(count(*) FILTER (cnt = 1) / nullif(count(*) FILTER (cnt = 1) + 2.0 * count(*) FILTER (cnt = 2), 0), 0)::DOUBLE AS d,
+             count(*)::DOUBLE AS n FROM c),
+m AS (SELECT c.*, d, count(*) OVER (PARTITION BY word) / n AS base, sum(cnt) OVER (PARTITION BY context)::DOUBLE AS total,
+             d * count(*) OVER (PARTITION BY context) / sum(cnt) OVER (PARTITION BY context)::DOUBLE AS backoff FROM c, d)
+SELECT context, word, cnt, base, backoff, (cnt - d) / total + backoff * base AS prob FROM m"""
+
+INVERTED_INDEX_SQL = "WITH" + _DISTINCT_LINES_SQL + """
+SELECT word, file_path, count(*) AS cnt, list(DISTINCT line_no ORDER BY line_no) AS line_nos FROM occ GROUP BY word, file_path"""

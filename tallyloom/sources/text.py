@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.counts import count_key, count_value, is_valid_count_line
 
+MARK = "\ufeff"  # byte-order mark
+
 
 def read_text(spark: SparkSession, path: str, whole_file: bool = False) -> DataFrame:
     """Scan text files as lines (file_path, line), or as whole files (file_path, text).
@@ -71,9 +73,15 @@ def write_lines(df: DataFrame, path: str, sort_by: Sequence[str] = (),
 
     With ``sort_by`` the part files are range-partitioned and sorted, so reading the
     parts in name order gives the lines in order. Fails if ``path`` exists.
+
+    Text readers drop a byte-order mark at the start of a file. So if the first text of a
+    part begins with that character, another one is put before it for them to drop.
     """
     ordered = df.orderBy(*sort_by) if sort_by else df
-    render_lines(ordered, fields).write.mode("errorifexists").option("lineSep", "\n").text(path)
+    lines = render_lines(ordered, fields).withColumn("place", F.monotonically_increasing_id())
+    first = F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    marked = F.when(first & F.col("value").startswith(MARK), F.concat(F.lit(MARK), "value")).otherwise(F.col("value"))
+    lines.select(marked.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def write_counts(df: DataFrame, path: str, key: str = "word", value: str = "cnt",
@@ -81,8 +89,7 @@ def write_counts(df: DataFrame, path: str, key: str = "word", value: str = "cnt"
     """Write ``key TAB count`` lines sorted by key in binary order; fails if ``path`` exists.
 
     With ``tag`` every line starts with that routing key and a tab. The same counts are
-    kept as a Parquet table in ``<path>.table``: text readers drop a byte-order mark at
-    the start of a file, and with it the first character of a token that begins so.
+    kept as a Parquet table in ``<path>.table``.
     """
     fields: list[Column | str] = [F.lit(tag)] if tag is not None else []
     fields += [key, value]

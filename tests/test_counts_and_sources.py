@@ -54,6 +54,9 @@ def test_count_files_round_trip(spark, scratch_dir):
     text.write_counts(df, path)
     back = sorted(tuple(r) for r in text.read_counts(spark, path).collect())
     assert back == sorted(keys)
+    marked = [("\ufeff", 1), ("\ufeffa", 2), ("\ufeff\ufeffb", 3)]
+    text.write_counts(spark.createDataFrame(marked, "word string, cnt bigint"), f"{path}-marked")
+    assert sorted(tuple(r) for r in text.read_counts(spark, f"{path}-marked").collect()) == sorted(marked)
     with pytest.raises(Exception):
         text.write_counts(df, path)
 

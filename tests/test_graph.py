@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,15 @@ def test_successors_with_hubs_on_either_side(spark):
     assert sorted([tuple(r) for r in graph.edge_successors(df).collect()], key=str) == expected
     paths = {r.node: r.paths for r in graph.two_hop_path_count(df).collect()}
     assert paths["hub"] == sum(len(after(d)) for s, d in edges if s == "hub" and after(d)[0][0])
+
+
+def test_dead_ends_with_a_hub(spark):
+    """A hub as source and a hub as target: right results, and neither stays in one task."""
+    rows = [("hub", str(k)) for k in range(3000)] + [(str(k), "hub") for k in range(3000)] + [("1", "end")] * 4000
+    edges = spark.createDataFrame(rows, "src string, dst string").repartition(4)
+    dead = graph.dead_end_edges(edges)
+    assert dead.groupBy("src", "dst").count().collect() == [("1", "end", 4000)]
+    plan = dead._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join \[dst#\d+, _salt#\d+\]", plan), plan
+    joined = edges.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(8)))
+    assert joined.where("dst = 'end'").groupBy("_salt").count().agg(F.max("count")).first()[0] < 4000 / 4
