@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import random
 import re
-from html.parser import HTMLParser
+from collections import Counter
+from collections.abc import Container
+from html import unescape
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -27,18 +29,69 @@ INLINE |= set("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo
 HIDDEN = set("script style head title template svg iframe object select textarea".split())
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 WORD = re.compile(r"[a-z]+")
+MARKUP = re.compile(r"<(?=[A-Za-z/!?])")
+COMMENT_END = re.compile(r"--!?>")
+NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
+# A tag with quoted values, which may hold a >. Without a fit a tag ends at the next >.
+TAG = re.compile(r"""</?[A-Za-z][^\s/>]*+(?:[^>"']++|(?<==)"[^"]*+"|(?<==)'[^']*+'|(?<!=)["'])*+>""")
+NAMING = re.compile(r"""(?i)(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
+# Their content is no markup.
+RAW = {tag: re.compile(f"(?i)</{tag}") for tag in ("script", "style", "textarea", "title")}
 
 
-class PageBlocks(HTMLParser):
-    """Leaf blocks of a page: (features of the ancestors, text, characters in links, marked)."""
+class PageBlocks:
+    """Leaf blocks of a page: (features of the ancestors, text, characters in links, marked).
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
+    Reads the source once from start to end, however broken it is. ``known`` limits the
+    features that are kept, so that deep nesting does not add up.
+    """
+
+    def __init__(self, known: Container[str] | None = None):
+        self.known = known
         self.stack: list[tuple[str, frozenset, bool]] = []
+        self.opened: Counter[str] = Counter()
+        self.unclosed: set[str] = set()
         self.blocks: list[tuple[frozenset, str, int, bool]] = []
         self.parts: list[str] = []
         self.linked = self.hidden = self.links = 0
 
+    def read(self, html: str) -> None:
+        at = 0
+        while at < len(html):
+            start = MARKUP.search(html, at)
+            if start is None:
+                self.text(html[at:])
+                break
+            self.text(html[at : start.start()])
+            at = self.markup(html, start.start())
+        self.end_block()
+
+    def markup(self, html: str, at: int) -> int:
+        """Handle what starts at ``at``, and return where it ends. Unfinished markup takes the rest."""
+        if html.startswith("<!--", at):
+            end = COMMENT_END.search(html, at + 2)
+            return end.end() if end else len(html)
+        tag = TAG.match(html, at)
+        end = tag.end() if tag else html.find(">", at) + 1
+        if not end:
+            return len(html)
+        name = NAME.match(html, at)
+        if name is None:  # a declaration or the like
+            return end
+        if name[1]:
+            self.end(name[2].lower())
+            return end
+        tag, attributes = name[2].lower(), html[name.end() : end - 1]
+        self.start(tag, attributes)
+        if tag in RAW and tag not in self.unclosed:
+            close = RAW[tag].search(html, end)
+            if close:
+                return close.start()
+            if tag != "title":
+                return len(html)
+            self.unclosed.add(tag)
+        return end
+
     def end_head(self):
         """Close a head without an end tag: the first thing that cannot stand in it ends it."""
         depth = len(self.stack)
@@ -48,7 +101,7 @@ class PageBlocks(HTMLParser):
             while len(self.stack) >= depth:
                 self.pop()
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attributes: str):
         if self.hidden and tag not in IN_HEAD:
             self.end_head()
         if tag not in INLINE:
@@ -59,33 +112,39 @@ class PageBlocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        outer = self.stack[-1] if self.stack else ("", frozenset(), False)
-        own = {f"tag={tag}"}
-        for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                own.update(f"word={w}" for w in WORD.findall(value.lower()))
-        marked = outer[2] or any(name == "data-main" for name, _ in attrs)
-        self.stack.append((tag, outer[1] | own if tag not in INLINE else outer[1], marked))
+        _, above, marked = self.stack[-1] if self.stack else ("", frozenset(), False)
+        if tag not in INLINE:
+            own = {f"tag={tag}"}
+            for value in NAMING.findall(attributes):
+                for token in value.strip("\"'").lower().split():
+                    own.add(f"name={token}")
+                    own.update(f"word={w}" for w in WORD.findall(token))
+            own = own if self.known is None else {f for f in own if f in self.known}
+            above = above if own <= above else above | own
+        self.stack.append((tag, above, marked or "data-main" in attributes))
+        self.opened[tag] += 1
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
     def pop(self):
         tag = self.stack.pop()[0]
+        self.opened[tag] -= 1
         self.hidden -= tag in HIDDEN
         self.links -= tag == "a"
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str):
         if tag not in INLINE:
             self.end_block()
-        if any(open_tag == tag for open_tag, _, _ in self.stack):
+        if self.opened[tag]:
             while self.stack[-1][0] != tag:
                 self.pop()
             self.pop()
 
-    def handle_data(self, data):
+    def text(self, source: str):
+        data = unescape(source) if "&" in source else source
         if self.hidden and data.strip():
             self.end_head()
-        if not self.hidden:
+        if not self.hidden and data:
             self.parts.append(data)
             self.linked += len(data) * (self.links > 0)
 
@@ -97,81 +156,101 @@ class PageBlocks(HTMLParser):
         self.parts, self.linked = [], 0
 
 
-def page_blocks(html: str) -> list[tuple[frozenset, str, int, bool]]:
-    page = PageBlocks()
-    page.feed(html)
-    page.close()
-    page.end_block()
+def page_blocks(html: str, known: Container[str] | None = None) -> list[tuple[frozenset, str, int, bool]]:
+    page = PageBlocks(known)
+    page.read(html)
     return page.blocks
 
 
-def features(block: tuple[frozenset, str, int, bool]) -> list[str]:
-    above, text, linked, _ = block
-    found = list(above)
-    found.append(f"length={min(len(text).bit_length(), 10)}")
-    found.append(f"linked={min(4, 4 * linked // len(text))}")
-    found.append(f"sentence={text[-1] in '.!?:\"»”'}")
-    if "©" in text or "®" in text:
-        found.append("mark=rights")
-    return found
-
-
-# Parts of pages with known labels. {} stands for words, the first list is main text.
-MAIN = """<article><h1>{}</h1><p>{}</p><p>{}</p><p><b>{}</b></p></article>
-<article><h1>{}</h1><p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}</li><li>{}</li></ul></article>
-<article><header><h1>{}</h1></header><p>{}</p><blockquote>{}</blockquote></article>
-<main><h1>{}</h1><p>{}</p><p>{}</p><table><tr><td>{}</td><td>{}</td></tr></table></main>
-<div class="content"><h1>{}</h1><p>{}</p><p>{}</p></div>
-<div id="article-body"><h2>{}</h2><p>{}</p><pre>{}</pre></div>
-<div class="post entry-content"><p>{}</p><p>{}</p><ol><li>{}</li></ol></div>
-<div class="story text"><h1>{}</h1><div>{}</div><div>{}</div></div>""".split("\n")
+def features(blocks: list[tuple[frozenset, str, int, bool]]) -> list[list[str]]:
+    """Features of each block of a page: its ancestors, its text, and the text next to it."""
+    rows = []
+    for above, text, linked, _ in blocks:
+        size, share = min(len(text).bit_length(), 10), min(4, 4 * linked // len(text))
+        look = [f"length={size}", f"linked={share}", f"sentence={text[-1] in '.!?:\"»”'}"]
+        if "©" in text or "®" in text:
+            look.append("mark=rights")
+        if size > 5 and not share:
+            look.append("prose")
+        rows.append([*above, *look])
+    prose = ["prose" in row for row in rows]
+    for i, row in enumerate(rows):
+        row.append(f"near={sum(prose[max(0, i - 1) : i] + prose[i + 1 : i + 2])}")
+    return rows
+
+
+# Names that sites give to main text, to other parts of a page, and to anything.
+MAIN_NAMES = "content article article-body entry-content post-body story text main post body-text".split()
+OTHER_NAMES = (
+    "menu nav ad ads advert banner sponsored promo sidebar widget related cookie notice consent newsletter subscribe "
+    "comments comment reply share social breadcrumb footer header legal copyright login search tags"
+).split()
+ANY_NAMES = "row col wrap container page block box inner grid left right item section unit".split()
+# Main text and other parts of a page. {} stands for words.
+MAIN = """<h1>{}</h1><p>{}</p><p>{}</p><p><b>{}</b></p>
+<h1>{}</h1><p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}</li><li>{}</li></ul>
+<header><h1>{}</h1></header><p>{}</p><blockquote>{}</blockquote>
+<h1>{}</h1><p>{}</p><p>{}</p><table><tr><td>{}</td><td>{}</td></tr></table>
+<h2>{}</h2><p>{}</p><pre>{}</pre>
+<p>{}</p><p>{}</p><ol><li>{}</li></ol>
+<p>{}</p><p>{}</p>
+<h1>{}</h1><div>{}</div><div>{}</div>""".split("\n")
 OTHER = """<nav><ul><li><a href="/">{}</a></li><li><a href="/">{}</a></li></ul></nav>
 <nav><a href="/">{}</a><p>{}</p></nav>
 <header><h2>{}</h2><p>{}</p></header>
 <header class="site"><a href="/">{}</a></header>
-<div class="menu"><ul><li><a href="/">{}</a></li></ul></div>
-<div class="ad">{}</div>
-<div class="ads banner"><p>{}</p></div>
-<div class="advert sponsored promo"><p>{}</p></div>
 <aside><h3>{}</h3><p>{}</p><ul><li><a href="/">{}</a></li></ul></aside>
-<div class="sidebar widget"><h3>{}</h3><p>{}</p></div>
-<div class="related"><a href="/">{}</a><a href="/">{}</a></div>
-<div class="cookie notice"><p>{}</p><button>{}</button></div>
-<div id="consent" role="dialog"><p>{}</p></div>
 <form><p>{}</p><label>{}</label><button>{}</button></form>
-<div class="newsletter subscribe"><p>{}</p></div>
 <section id="comments"><h3>{}</h3><div class="comment"><p>{}</p></div></section>
 <div class="comments"><article class="comment"><p>{}</p></article></div>
-<div class="comment reply"><p>{}</p></div>
-<div class="share social"><a href="/">{}</a></div>
-<div class="breadcrumb"><a href="/">{}</a></div>
 <footer>&copy; {} &middot; {}</footer>
 <footer><p>{}</p><a href="/">{}</a></footer>
-<div class="footer legal copyright"><p>{}</p></div>""".split("\n")
+<ul><li><a href="/">{}</a></li><li><a href="/">{}</a></li></ul>""".split("\n")
+NAMED = """<p>{}</p>
+{}
+<h3>{}</h3><p>{}</p>
+<p>{}</p><button>{}</button>
+<a href="/">{}</a><a href="/">{}</a>
+<ul><li><a href="/">{}</a></li></ul>""".split("\n")
 
 
-def labelled_pages(count: int = 120, seed: int = 7) -> list[str]:
-    """Pages composed of the labelled parts; elements with ``data-main`` hold main text."""
+def labelled_pages(count: int = 300, seed: int = 7) -> list[str]:
+    """Pages composed of such parts; elements with ``data-main`` hold main text.
+
+    Main text stands in any container or in none, and may have names that tell of the
+    parts around it, such as ``has-sidebar``.
+    """
     draw = random.Random(seed)
 
-    def filled(part: str) -> str:
+    def filled(part: str, lengths: tuple[int, ...]) -> str:
         while "{}" in part:
-            words = " ".join(["word"] * draw.choice((1, 3, 8, 20, 60))) + draw.choice(("", ".", "."))
+            words = " ".join(["word"] * draw.choice(lengths)) + draw.choice(("", ".", "."))
             part = part.replace("{}", words, 1)
         return part
 
+    def other() -> str:
+        if draw.random() < 0.5:
+            return filled(draw.choice(OTHER), (1, 3, 8, 20))
+        name = draw.choice(" -").join(draw.sample(OTHER_NAMES, draw.randint(1, 2)))
+        name = " ".join([name, *draw.sample(ANY_NAMES, draw.randint(0, 1))])
+        return f'<div {draw.choice(("class", "id"))}="{name}">{filled(draw.choice(NAMED), (1, 3, 8, 20, 60))}</div>'
+
     def main() -> str:
-        part = draw.choice(MAIN)
-        head, _, rest = part.partition(">")
-        inner = f"<div data-main>{rest[: rest.rindex('</')]}</div>"
-        extra = draw.choice(OTHER) if draw.random() < 0.4 else ""  # boilerplate inside the article
-        return f"{head}>{inner}{extra}{rest[rest.rindex('</') :]}"
+        names = draw.sample(ANY_NAMES, draw.randint(0, 1))
+        tag = draw.choice(("article", "article", "article", "main", "section", "div", ""))
+        if tag in ("div", "section") or draw.random() < 0.3:
+            names += draw.sample(MAIN_NAMES, draw.randint(0, 2))
+        if draw.random() < 0.15:
+            names += [draw.choice(("has-{}", "{}-open", "with-{}", "no-{}")).format(n) for n in draw.sample(OTHER_NAMES, 2)]
+        longer = "<p>{}</p>" * draw.randint(0, 5)
+        inner = f"<div data-main>{filled(draw.choice(MAIN) + longer, (1, 3, 8, 20, 60))}</div>"
+        extra = other() if draw.random() < 0.3 else ""  # boilerplate inside the article
+        return f'<{tag} class="{" ".join(names)}">{inner}{extra}</{tag}>' if tag else inner
+
+    def around() -> str:
+        return "".join(other() for _ in range(draw.randint(0, 4)))
 
-    pages = []
-    for _ in range(count):
-        before, after = draw.sample(OTHER, draw.randint(0, 4)), draw.sample(OTHER, draw.randint(0, 4))
-        pages.append("<html><body>" + "".join(filled(p) for p in [*before, main(), *after]) + "</body></html>")
-    return pages
+    return [f"<html><body>{around()}{main()}{around()}</body></html>" for _ in range(count)]
 
 
 class ChainModel:
@@ -181,7 +260,7 @@ class ChainModel:
         self.names, self.weights, self.steps = names, weights, steps
 
     def scores(self, blocks: list) -> np.ndarray:
-        known = [[self.names[f] for f in features(b) if f in self.names] for b in blocks]
+        known = [[self.names[f] for f in row if f in self.names] for row in features(blocks)]
         return np.array([self.weights[k].sum(axis=0) for k in known]).reshape(-1, 2)
 
     def decode(self, blocks: list) -> list[int]:
@@ -205,11 +284,11 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return most + np.log(np.exp(x - np.expand_dims(most, axis)).sum(axis=axis))
 
 
-def train(pages: list[str], rounds: int = 40, rate: float = 0.5, decay: float = 1e-3) -> ChainModel:
+def train(pages: list[str], rounds: int = 60, rate: float = 0.5, decay: float = 1e-4) -> ChainModel:
     """Fit the chain to marked pages by gradient ascent on the conditional likelihood."""
     data = [b for b in map(page_blocks, pages) if b]
     names: dict[str, int] = {}
-    rows = [[[names.setdefault(f, len(names)) for f in features(b)] for b in page] for page in data]
+    rows = [[[names.setdefault(f, len(names)) for f in row] for row in features(page)] for page in data]
     truth = [np.array([int(b[3]) for b in page]) for page in data]
     used = [np.zeros((len(page), len(names))) for page in rows]
     for matrix, page in zip(used, rows):
@@ -242,7 +321,7 @@ def train(pages: list[str], rounds: int = 40, rate: float = 0.5, decay: float =
 
 def main_text(html: str, model: ChainModel) -> str:
     """Main text of a page; its blocks are joined by an empty line."""
-    blocks = page_blocks(html)
+    blocks = page_blocks(html, model.names)
     return "\n\n".join(b[1] for b, label in zip(blocks, model.decode(blocks)) if label)
 
 

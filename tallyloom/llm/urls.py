@@ -91,8 +91,8 @@ def mined_confidence(rules: list[tuple[list[str], float]]) -> Column:
         entry = F.struct(F.array(*[F.lit(w) for w in words]).alias("tokens"), F.lit(float(sure)).alias("sure"))
         index.setdefault(words[0], []).append(entry)
     postings = F.create_map(*[c for token, entries in index.items() for c in (F.lit(token), F.array(*entries))])
-    near = F.flatten(F.array_compact(F.transform("tokens", lambda t: postings[t])))
-    fit = F.filter(near, lambda r: F.size(F.array_except(r["tokens"], F.col("tokens"))) == 0)
+    near = F.flatten(F.array_compact(F.transform(tokens(), lambda t: postings[t])))
+    fit = F.filter(near, lambda r: F.size(F.array_except(r["tokens"], tokens())) == 0)
     return F.coalesce(F.array_max(F.transform(fit, lambda r: r["sure"])), F.lit(0.0))
 
 
@@ -104,8 +104,7 @@ def judge(urls: DataFrame, labelled: DataFrame, url_col: str = "url") -> DataFra
     Repeated rows are judged each; columns with the names of new ones are replaced.
     """
     rules = mine_rules(with_parts(labelled))
-    judged = with_parts(urls, url_col).withColumns({"rule": list_rule(), "tokens": tokens()})
-    judged = judged.withColumn("confidence", mined_confidence(rules)).drop("tokens")
+    judged = with_parts(urls, url_col).withColumns({"rule": list_rule(), "confidence": mined_confidence(rules)})
     listed = F.create_map(*[F.lit(x) for pair in RULES.items() for x in pair])[F.col("rule")]
     mined = F.when(F.col("confidence") > 0, "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce(listed, mined))

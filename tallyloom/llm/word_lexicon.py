@@ -35,8 +35,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")  # a word always starts here
 LEXICON = 100_000  # words compiled at most
 LEAST = 2  # occurrences that make a word frequent
-PART = 1 << 20  # characters cut into words at once
-MERGED = 200_000  # merged words that one task remembers
+PART = 1 << 19  # characters cut into words at once
+MERGED = 100_000  # merged words that one task remembers
 LABELS = 257  # bytes, and the end of a word
 END = 256
 

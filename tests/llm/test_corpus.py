@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -169,12 +170,16 @@ def test_token_files_round_trip(spark, scratch_dir):
     assert token_files.read_token_files(spark, path + "-none").count() == 0
 
 
-def test_page_model_on_unseen_pages():
-    model = html_text.train(html_text.labelled_pages())
+@pytest.fixture(scope="module")
+def page_model():
+    return html_text.train(html_text.labelled_pages())
+
+
+def test_page_model_on_unseen_pages(page_model):
     right = total = 0
     for page in html_text.labelled_pages(60, seed=99):
         blocks = html_text.page_blocks(page)
-        labels = model.decode(blocks)
+        labels = page_model.decode(blocks)
         right += sum(int(b[3]) == label for b, label in zip(blocks, labels))
         total += len(blocks)
     assert right >= 0.98 * total
@@ -200,12 +205,31 @@ def test_page_text(spark):
     "<head><noscript><img src=a.png></noscript><title>T</title></head><body>",
     "<head><template><p>Row</p></template><title>T</title><body>",
 ])
-def test_page_text_keeps_all_of_the_article(start):
+def test_page_text_keeps_all_of_the_article(page_model, start):
     article = "<article><h1>Sums</h1><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> hold.</p><noscript><p>A table.</p></noscript></article>"
     assert [b[1] for b in html_text.page_blocks(f"<html>{start}{article}")] == ["Sums", "Let x=1 hold.", "A table."]
     assert [b[1] for b in html_text.page_blocks("<head><title>T</title>Only text")] == ["Only text"]
-    model = html_text.train(html_text.labelled_pages())
-    assert html_text.main_text(f"<html>{start}<nav><a href=/>Menu</a></nav>{article}", model) == "Sums\n\nLet x=1 hold.\n\nA table."
+    assert html_text.main_text(f"<html>{start}<nav><a href=/>Menu</a></nav>{article}", page_model) == "Sums\n\nLet x=1 hold.\n\nA table."
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<body><p>{0}</p><p>{0}</p>", "{0}\n\n{0}"),
+    ('<body><article class="post comment-open has-sidebar"><h1>Head</h1><p>{0}</p><p>{0}</p></article><footer>&copy; me</footer>', "Head\n\n{0}\n\n{0}"),
+    ("<body><nav><a href=/>Menu</a></nav><article><p>Two words.</p><p>Some more.</p></article>", "Two words.\n\nSome more."),
+    ('<body><div id="cookie-notice"><p>{0}</p></div><div class="page"><h1>Head</h1><p>{0}</p></div><div class="comments"><div class="comment"><p>{0}</p></div></div>', "Head\n\n{0}"),
+])
+def test_ordinary_pages(page_model, page, text):
+    words = "This sentence was made up for the test, and it has quite a few words in it."
+    assert html_text.main_text(page.format(words), page_model) == text.format(words)
+
+
+@pytest.mark.parametrize("broken", ["<b>x</i>", "<a ", "<!-- ", "<div class=a>", "<a b='", "<a b=\">", "<title>", "<", "</", "<p", "<head>", "<script>", "&#x", "<![CDATA["])
+def test_broken_pages_take_linear_time(broken):
+    start = time.process_time()
+    html_text.page_blocks(broken * 100_000, {"tag=b", "name=a"})
+    html_text.page_blocks(broken * 100_000 + ">", {"tag=b", "name=a"})
+    html_text.page_blocks("".join(f"<div class=c{k}>x" for k in range(20_000)), {"tag=div"})
+    assert time.process_time() - start < 20
 
 
 def test_url_verdicts(spark):
