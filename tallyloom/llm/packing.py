@@ -157,38 +157,37 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, block: int = BLOCK) -> Dat
     """``pieces`` with ``sequence_id`` and ``offset``, in few sequences of ``capacity`` tokens.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``); its other
-    columns pass through. Offsets of a sequence are gapless from 0. Repeated rows
-    are packed each; an empty table gives an empty result.
+    columns pass through, but those named like the new ones are replaced. Offsets of a
+    sequence are gapless from 0. Repeated rows are packed each; an empty table gives an
+    empty result.
     """
     fixed = ["doc_id", "piece", "length", "row"]
-    pieces = saved(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
-    full = pieces.where(F.col("length") == capacity).select("row", F.lit(0).alias("level"), F.col("row").alias("block"), F.lit(-1).cast("long").alias("own"))
-    open_rows, level, placed = pieces.where(F.col("length") < capacity).select(fixed), 1, [full]
+    kept = [F.col(f"`{c}`") for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    whole = saved(pieces.select("doc_id", "piece", "length", F.monotonically_increasing_id().alias("row"), F.struct(*kept).alias("kept")), "pieces")
+    pieces = whole.select(fixed)
+    full = pieces.where(F.col("length") == capacity).select(*fixed, F.lit(0).alias("level"), F.col("row").alias("block"), F.lit(-1).cast("long").alias("own"))
+    open_rows, level, placed = pieces.where(F.col("length") < capacity), 1, [full]
     while True:
-        count = open_rows.count()
-        blocks = -(-count // block)
+        blocks = -(-open_rows.count() // block)
         if not blocks:
             break
         packed = saved(_pack_level(open_rows, blocks, capacity), "packed")
-        sums = packed.groupBy("block", "own").agg(F.sum("length").alias("filled"))
-        good = packed.join(sums, ["block", "own"])
-        well = F.lit(True) if blocks == 1 else F.col("filled") >= WELL_FILLED * capacity
-        placed.append(good.where(well).select("row", F.lit(level).alias("level"), "block", "own"))
         if blocks == 1:
+            placed.append(packed.select(*fixed, F.lit(level).alias("level"), "block", "own"))
             break
-        left = saved(good.where(~well).select(fixed), "packing-left")
-        if left.count() > 0.7 * count:
-            # Hardly any sequence is well filled: pieces are too large to combine better.
-            placed[-1] = packed.select("row", F.lit(level).alias("level"), "block", "own")
-            break
-        open_rows, level = left, level + 1
+        # The fuller half of a block's sequences is final in any case, so each level has less to pack.
+        sums = packed.groupBy("block", "own").agg(F.sum("length").alias("filled"))
+        bars = sums.groupBy("block").agg(F.least(F.median("filled"), F.lit(WELL_FILLED * capacity)).alias("bar"))
+        good = packed.join(sums.join(bars, "block"), ["block", "own"])
+        well = F.col("filled") >= F.col("bar")
+        placed.append(good.where(well).select(*fixed, F.lit(level).alias("level"), "block", "own"))
+        open_rows, level = saved(good.where(~well).select(fixed), "packing-left"), level + 1
     places = reduce(DataFrame.unionByName, placed)
     inside = Window.partitionBy("level", "block", "own").orderBy("doc_id", "piece", "row")
     before = F.coalesce(F.sum("length").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed_rows = pieces.join(places, "row").withColumn("offset", before.cast("long"))
     # A sequence is named by its first piece.
-    first = F.first("row").over(inside)
-    return placed_rows.withColumn("sequence_id", first).drop("row", "level", "block", "own")
+    found = places.select("row", F.first("row").over(inside).alias("sequence_id"), before.cast("long").alias("offset"))
+    return whole.select("row", "kept").join(found, "row").select("kept.*", "sequence_id", "offset")
 
 
 def cut(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = CAPACITY, text_col: str = "text") -> DataFrame:

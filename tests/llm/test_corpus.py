@@ -123,6 +123,21 @@ def test_packing_is_whole_and_tight(spark):
     assert packing.pack(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(51, 60), (1, 99), (30, 35)])
+def test_packing_of_awkward_sizes_over_many_blocks(spark, sizes):
+    """Pieces that hardly combine, and columns with any name."""
+    draw = random.Random(7)
+    pieces = [(k, 0, draw.randint(*sizes), k, "x", k) for k in range(700)]
+    df = spark.createDataFrame(pieces, "doc_id long, piece int, length long, block long, own string, row long")
+    packed = packing.pack(df, capacity=100, block=150)
+    assert packed.columns == [*df.columns, "sequence_id", "offset"]
+    packed = packed.collect()
+    assert {(r.block, r.own, r.row) for r in packed} == {(k, "x", k) for k in range(700)}
+    lengths = [p[2] for p in pieces]
+    plain = packing.best_fit(np.array(lengths), np.argsort(-np.array(lengths)), 100, [])
+    assert check_packing(pieces, packed, 100) <= 1.03 * len(plain)
+
+
 def test_crossover_keeps_every_piece_once():
     rng = np.random.default_rng(0)
     sizes = rng.integers(20, 60, 200)
