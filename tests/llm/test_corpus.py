@@ -8,7 +8,6 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm import html_text, packing, simhash, token_files, urls
