@@ -85,6 +85,50 @@ def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def critical_links(edges: DataFrame) -> DataFrame:
+    """Links whose loss cuts a component in two: node_a, node_b, cut_off (nodes of the smaller part).
+
+    A link joins two different nodes that share a row, in either direction. Shortest
+    routes from one node of each component form a tree. Every link outside the tree
+    closes a circuit; it leaves a random mark at both ends. Over the nodes below a tree
+    link all marks cancel out exactly if no circuit uses that link. (Marks have 128 bits,
+    so a wrong zero is not to be expected in any graph.) Sums over the nodes below take
+    rounds in the logarithm of the tree's depth.
+    """
+    ends = edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    links = saved(ends.distinct(), "links")
+    both = saved(links.toDF("src", "dst").unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst"))), "links")
+    origins = connected(links).select("root").distinct()
+    places = saved(hop_distances(both, origins), "places")
+    above = places.select(F.col("node").alias("src"), (F.col("hops") + 1).alias("hops"))
+    steps = salted_join(both, places.select(F.col("node").alias("dst"), "hops", "origin"), ["dst"])
+    parents = salted_join(steps, above, ["src", "hops"]).groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("up"))
+    tree = saved(places.join(parents, "node", "left").select("node", "up", F.col("origin").alias("component")), "tree")
+
+    in_tree = tree.where("up is not null").select(F.least("node", "up").alias("a"), F.greatest("node", "up").alias("b"))
+    circuits = links.join(in_tree, ["a", "b"], "left_anti")
+    marks = circuits.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("m"), F.xxhash64("b", F.lit(1), "a").alias("w"))
+    marks = marks.groupBy("node").agg(F.bit_xor("m").alias("m"), F.bit_xor("w").alias("w"))
+    none = F.lit(0).cast("bigint")
+    state = tree.join(marks, "node", "left").select(
+        "node", "up", F.lit(1).cast("bigint").alias("size"), F.coalesce("m", none).alias("m"), F.coalesce("w", none).alias("w"))
+    state = saved(state, "below")
+    while not state.where("up is not null").isEmpty():
+        # ``up`` is 2^k links above; sums so far reach less than 2^k links down.
+        lower = state.where("up is not null").groupBy(F.col("up").alias("node")).agg(
+            F.sum("size").alias("more"), F.bit_xor("m").alias("m2"), F.bit_xor("w").alias("w2"))
+        higher = state.select(F.col("node").alias("up"), F.col("up").alias("next"))
+        state = saved(salted_join(state, higher, ["up"], "left").join(lower, "node", "left").select(
+            "node", F.col("next").alias("up"), (F.col("size") + F.coalesce("more", none)).alias("size"),
+            F.col("m").bitwiseXOR(F.coalesce("m2", none)).alias("m"), F.col("w").bitwiseXOR(F.coalesce("w2", none)).alias("w")), "below")
+
+    whole = tree.where("up is null").join(state, "node").select("component", F.col("size").alias("whole"))
+    cut = tree.where("up is not null").join(state.where("m = 0 and w = 0").select("node", "size"), "node")
+    return salted_join(cut, whole, ["component"]).select(
+        F.least("node", "up").alias("node_a"), F.greatest("node", "up").alias("node_b"),
+        F.least("size", F.col("whole") - F.col("size")).alias("cut_off"))
+
+
 def removal_rounds(edges: DataFrame) -> DataFrame:
     """When each node falls if dead ends are removed round by round: node, round.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import clustering as km
+from tallyloom.operators import density
 from tallyloom.session import fresh_path, saved
 from tallyloom.sources import tables
 from tallyloom.sources.files import read_points
@@ -30,6 +31,11 @@ def sample_centers(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 9
     return km.sample_centers(_valid(spark, data_dir), k, seed)
 
 
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense areas of points, and outliers without a cluster: point_id, cluster, is_core."""
+    return density.density_clusters(_valid(spark, data_dir))
+
+
 def center_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance from every valid point to each fixed centre: point_id, cluster, dist."""
     return km.center_distances(_valid(spark, data_dir), GIVEN_CENTRES)

@@ -87,6 +87,11 @@ def road_round_trip_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.round_trip_areas(_edges(spark, data_dir))
 
 
+def road_critical_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roads whose closure cuts the network in two: node_a, node_b, cut_off."""
+    return routes.critical_links(_edges(spark, data_dir))
+
+
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges, nodes, sources, dead ends and degree figures in one row."""
     return graph.graph_summary(_edges(spark, data_dir))

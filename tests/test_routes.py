@@ -88,6 +88,32 @@ def test_removal_rounds(spark, small_graph):
     assert len(found) == len(expected) and {r.node: r["round"] for r in found} == expected
 
 
+def cut_links(graph):
+    """Critical links by taking every link away in turn."""
+    links = {(min(r), max(r)) for r in graph if None not in r and r[0] != r[1]}
+
+    def side(start, without):
+        seen, todo = {start}, [start]
+        while todo:
+            at = todo.pop()
+            for link in links:
+                if link != without and at in link:
+                    other = link[0] if link[1] == at else link[1]
+                    if other not in seen:
+                        seen.add(other)
+                        todo.append(other)
+        return seen
+
+    return {(a, b, min(len(side(a, (a, b))), len(side(b, (a, b))))) for a, b in links if b not in side(a, (a, b))}
+
+
+@pytest.mark.parametrize("more", [[], [("12", "t1"), ("t1", "t2"), ("t2", "t3"), ("t3", "t1"), ("t3", "t4"), ("t4", "t3")]])
+def test_critical_links(spark, small_graph, more):
+    graph = small_graph + more + [("p", "q"), ("q", "r"), ("r", "p"), ("r", "s")]
+    found = [tuple(r) for r in routes.critical_links(spark.createDataFrame(graph, "src string, dst string")).collect()]
+    assert len(found) == len(set(found)) and set(found) == cut_links(graph)
+
+
 def test_long_chain_keeps_the_plan_small(spark):
     edges = spark.createDataFrame([(str(k), str(k + 1)) for k in range(40)], "src string, dst string")
     found = routes.hop_distances(edges, spark.createDataFrame([("0",)], "node string"))
@@ -102,6 +128,7 @@ def test_empty_graph(spark):
     assert routes.visit_shares(edges).count() == 0
     assert routes.round_trip_areas(edges).count() == 0
     assert routes.removal_rounds(edges).count() == 0
+    assert routes.critical_links(edges).count() == 0
     assert routes.hop_distances(edges, edges.select("src")).count() == 0
 
 
