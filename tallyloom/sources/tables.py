@@ -17,6 +17,13 @@ TEXT_LINES_SCHEMA = T.StructType(
         T.StructField("ingested_at", T.TimestampType()),
     ]
 )
+FILE_ENDS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("last_line_no", T.LongType()),
+        T.StructField("reported_at", T.TimestampType()),
+    ]
+)
 COUNT_LINES_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),

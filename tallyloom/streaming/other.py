@@ -9,7 +9,7 @@ from tallyloom.functions.points import reject_reason
 from tallyloom.operators import clustering as km
 from tallyloom.operators import counts
 from tallyloom.sources.tables import COUNT_LINES_SCHEMA, EDGES_SCHEMA, POINTS_SCHEMA
-from tallyloom.streaming.common import output_path, read_batches, reused, run, stream_table, write_batch
+from tallyloom.streaming.common import RunningTable, output_path, read_batches, reused, run, stream_table, write_batch
 
 
 def streaming_out_degree(spark: SparkSession, data_dir: str, out_path: str | None = None,
@@ -21,10 +21,9 @@ def streaming_out_degree(spark: SparkSession, data_dir: str, out_path: str | Non
     out_path = output_path(spark, "stream-out-degree", out_path)
     edges = stream_table(spark, data_dir, "road_edges", EDGES_SCHEMA, max_files)
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("src").alias("degree"))
-    run(degrees, f"{out_path}/_checkpoint", lambda df, bid: write_batch(df, f"{out_path}/updates", bid),
-        available_now=available_now)
-    updates = read_batches(spark, f"{out_path}/updates", "node string, degree bigint")
-    return updates.groupBy("node").agg(F.max("degree").alias("degree"))
+    current = RunningTable(f"{out_path}/updates", ("node",), "degree bigint", "max(degree)")
+    run(degrees, f"{out_path}/_checkpoint", current.add, available_now=available_now)
+    return current.read(spark)
 
 
 def streaming_count_merge(spark: SparkSession, data_dir: str, out_path: str | None = None,
@@ -40,13 +39,14 @@ def streaming_count_merge(spark: SparkSession, data_dir: str, out_path: str | No
         ["file_path", "line_no"]
     )
 
+    totals = RunningTable(f"{out_path}/partials", ("word",), "cnt bigint", "cast(sum(cnt) as bigint)")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(counts.count_line_rejects(batch), f"{out_path}/rejects", batch_id)
-        write_batch(counts.merge_counts(counts.parse_count_lines(batch)), f"{out_path}/partials", batch_id)
+        totals.add(counts.merge_counts(counts.parse_count_lines(batch)), batch_id)
 
     run(lines, f"{out_path}/_checkpoint", reused(apply), output_mode="append", available_now=available_now)
-    partials = read_batches(spark, f"{out_path}/partials", "word string, cnt bigint")
-    return partials.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    return totals.read(spark)
 
 
 def streaming_cluster_assignment(spark: SparkSession, data_dir: str, centres: list[km.Centre],

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "text_lines", "count_lines", "road_edges", "staff", "departments", "pay_bands", "points",
+    "text_lines", "file_ends", "count_lines", "road_edges", "staff", "departments", "pay_bands", "points",
 ]
 
 

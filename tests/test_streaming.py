@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import clustering as km
-from tallyloom.plans import cluster_jobs, count_jobs, text_jobs
-from tallyloom.streaming import other, text
+from tallyloom.plans import cluster_jobs, count_jobs, stream_jobs, text_jobs
+from tallyloom.streaming import common, files, other, text
+from tests.oracle import assert_same
 
 
 def waves(df, n_waves=3):
@@ -50,6 +51,30 @@ def test_ngram_count_corrects_late_lines(spark, small, scratch_dir):
     same(got, text_jobs.ngram_count(spark, small, 2))
 
 
+def test_finished_files_are_published_once(spark, small, scratch_dir):
+    lines, ends = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("text_lines", "file_ends"))
+    parts = list(zip(waves(lines, 2) + [lines.limit(50)], waves(ends, 2) + [ends.limit(5)]))
+    seen = []
+    for some_lines, some_ends in parts:
+        some_lines.write.mode("append").parquet(f"{scratch_dir}/data/text_lines.parquet")
+        some_ends.write.mode("append").parquet(f"{scratch_dir}/data/file_ends.parquet")
+        got = files.streaming_finished_file_ngrams(spark, f"{scratch_dir}/data", out_path=f"{scratch_dir}/out")
+        seen.append({tuple(r) for r in got.collect()})
+    assert seen[0] <= seen[1] == seen[2]
+    assert_same(got, small, stream_jobs.STREAMING_FINISHED_FILE_NGRAMS_SQL)
+
+
+def test_running_table_reads_its_snapshot_and_later_changes(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 3)
+    sums = common.RunningTable(f"{scratch_dir}/sums", ("word",), "cnt bigint", "cast(sum(cnt) as bigint)")
+    for batch in [0, 1, 2, 2, 3, 4, 5, 6, 6]:  # some batches are replayed
+        sums.add(spark.createDataFrame([("all", 1), (f"w{batch}", 10)], "word string, cnt bigint"), batch)
+    assert dict(map(tuple, sums.read(spark).collect())) == {"all": 7} | {f"w{k}": 10 for k in range(7)}
+    assert dict(map(tuple, sums.read(spark, before=5).collect())) == {"all": 5} | {f"w{k}": 10 for k in range(5)}
+    read = {name.split("/batch_id=")[1].split("/")[0] for name in sums.read(spark).inputFiles()}
+    assert read == {"5", "6"}
+
+
 def test_top_k_and_hourly(spark, small, scratch_dir):
     got = run_in_waves(spark, small, "text_lines", f"{scratch_dir}/top", text.streaming_top_k_words, k=10)
     same(got, text_jobs.top_k_words_job(spark, small, 10))
