@@ -115,15 +115,17 @@ def redact(docs: DataFrame, owner: Column, repository: Column, text_col: str = "
 
     Overlapping secrets are replaced once, together. All other rows stay as they are.
     """
-    key = F.xxhash64(F.col(f"`{text_col}`"), *[F.col(f"`{c}`") for c in docs.columns if c != text_col])
-    keyed = docs.withColumn("_key", key)
-    live = scan(keyed, owner, repository, text_col).where("live is not null")
-    live = live.groupBy("_key").agg(F.first("live").alias("_live"))
-    joined = keyed.join(live, "_key", "left")
-    text = F.col(f"`{text_col}`")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    # Rows are told apart by 128 bits; equal rows share a key, and their secrets.
+    key = F.struct(F.xxhash64(*columns).alias("one"), F.xxhash64(F.lit(1), *columns).alias("two"))
+    source = F.col(f"`{text_col}`")
+    live = scan(docs.select(key.alias("key"), source.alias("text"), owner.alias("of"), repository.alias("within")), F.col("of"), F.col("within"))
+    live = live.where("live is not null").groupBy("key").agg(F.first("live").alias("live"))
+    joined = docs.select(key.alias("key"), F.struct(*columns).alias("doc")).join(live, "key", "left")
+    text = F.col("doc").getField(text_col)
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
     cut = F.aggregate(
-        "_live",
+        "live",
         start,
         lambda acc, s: F.struct(
             F.when(s["start"] < acc["end"], acc["text"])
@@ -133,4 +135,5 @@ def redact(docs: DataFrame, owner: Column, repository: Column, text_col: str = "
         ),
         lambda acc: F.concat(acc["text"], F.substring(text, acc["end"] + 1, F.length(text))),
     )
-    return joined.withColumn(text_col, F.when(F.col("_live").isNull(), text).otherwise(cut)).select(docs.columns)
+    redacted = F.when(F.col("live").isNull(), text).otherwise(cut)
+    return joined.select(*[(redacted if c == text_col else F.col("doc").getField(c)).alias(c) for c in docs.columns])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyloom.llm.common import with_columns
-from tallyloom.operators.routes import connected
+from tallyloom.operators.joins import salted_join
 from tallyloom.session import saved
 from tallyloom.sources.tables import read_table
 
@@ -216,6 +216,36 @@ def find_links(prints: DataFrame, max_bits: int = MAX_BITS, bucket: int = BUCKET
     return dealt.select("mask", "shared", "fp").mapInArrow(search, "a long, b long")
 
 
+def find_roots(links: DataFrame) -> DataFrame:
+    """Every linked fingerprint with the smallest one of its component: node, root.
+
+    In each round a fingerprint hooks on to its smallest neighbour, if that is smaller,
+    and follows these hooks to their end. Only the ends stay linked for the next round,
+    at most half of those before. Roots themselves are not listed.
+    """
+    open_links, found = saved(links.where("a != b").distinct(), "links"), None
+    while not open_links.isEmpty():
+        both = open_links.select("a", "b").unionByName(open_links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        hooks = saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")).where("root < node"), "hooks")
+        while True:
+            further = hooks.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            moved = saved(salted_join(hooks, further, ["root"], "left"), "hooks")
+            hooks = moved.select("node", F.coalesce("next", "root").alias("root"))
+            if moved.where("next is not null").isEmpty():
+                break
+        if found is None:
+            found = hooks
+        else:
+            ends = hooks.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            found = salted_join(found, ends, ["root"], "left").select("node", F.coalesce("next", "root").alias("root"))
+            found = saved(found.unionByName(hooks), "roots")
+        for end in "ab":
+            ends = hooks.select(F.col("node").alias(end), F.col("root").alias("next"))
+            open_links = salted_join(open_links, ends, [end], "left").withColumn(end, F.coalesce("next", end)).drop("next")
+        open_links = saved(open_links.where("a != b").distinct(), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0) if found is None else found
+
+
 def _classes(named: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """``named`` (id, text and more) with ``fingerprint``, ``root`` and ``component_id`` in place of the text.
 
@@ -225,7 +255,7 @@ def _classes(named: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     prints = saved(
         hashed.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("id").alias("first")), "fingerprints"
     )
-    roots = connected(find_links(prints.select("fp"), max_bits))
+    roots = find_roots(find_links(prints.select("fp"), max_bits))
     member = prints.join(roots, prints.fp == roots.node, "left")
     member = member.select("fp", "first", F.coalesce("root", "fp").alias("root"))
     named_roots = member.groupBy("root").agg(F.min("first").alias("component_id"))

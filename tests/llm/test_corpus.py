@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm import html_text, packing, simhash, token_files, urls
 from tallyloom.llm.tokens import TextIds, tokenizer_path
-from tallyloom.operators.routes import connected
 
 
 def brute_fingerprint(text):
@@ -46,7 +45,7 @@ def test_links_connect_what_brute_force_connects(spark, bucket):
     prints = list(dict.fromkeys(prints))
     signed = [(p - (1 << 64) if p >> 63 else p,) for p in prints]
     links = simhash.find_links(spark.createDataFrame(signed, "fp long"), bucket=bucket)
-    root = {r.node: r.root for r in connected(links).collect()}
+    root = {r.node: r.root for r in simhash.find_roots(links).collect()}
     expected = brute_components(prints)
     groups = {}
     for (p,), label in zip(signed, expected):
@@ -55,6 +54,21 @@ def test_links_connect_what_brute_force_connects(spark, bucket):
     assert len({next(iter(r)) for r in groups.values()}) == len(groups)
 
 
+@pytest.mark.parametrize("pairs", [
+    [(k, k + 1) for k in range(40)] + [(-5, 40), (100, 101), (7, 7)],
+    [(0, k) for k in range(1, 60)] + [(k, k + 100) for k in range(50, 70)],
+    [(random.Random(k).randint(-90, 90), random.Random(-k).randint(-90, 90)) for k in range(110)],
+])
+def test_roots_of_components(spark, pairs):
+    root = {n: n for pair in pairs for n in pair}
+    for _ in root:
+        for a, b in pairs:
+            root[a] = root[b] = min(root[a], root[b])
+    found = simhash.find_roots(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert len(found) == len({r.node for r in found})
+    assert {r.node: r.root for r in found} == {n: r for n, r in root.items() if n != r}
+
+
 def test_near_duplicates(spark):
     draw = random.Random(5)
     base = " ".join(draw.choice("abcdefgh") + str(draw.randint(0, 99)) for _ in range(300))
