@@ -4,9 +4,9 @@ Documents longer than a sequence are cut into full pieces; only last pieces and
 shorter documents need packing. These are dealt into blocks of bounded size. On each
 block several islands evolve packings. A gene is a whole sequence: crossover takes
 the best-filled sequences of one parent into the other, removes the sequences there
-that hold the same documents, and puts the documents displaced by this back by best
-fit. Between epochs the best packing of each island migrates to the next one. A
-packing that reaches the lower bound (tokens over sequence length) is final.
+that hold the same documents, and puts the documents displaced by this back, each time
+with the combination that fits best. Between epochs the best packing of each island
+migrates to the next one. A packing that no other can beat (``fewest``) is final.
 
 Sequences that stay poorly filled are opened, and their documents go through another
 level, dealt into fewer blocks, until one block holds them all.
@@ -30,8 +30,10 @@ CAPACITY = 4096
 BLOCK = 20_000  # pieces packed together
 ISLANDS = 3
 EPOCHS = 2
-GENERATIONS = 4
+GENERATIONS = 1000
 POPULATION = 4
+INJECTED = 40  # most sequences that one crossover passes on
+REFITTED = 2000  # most displaced pieces whose combinations are searched
 WELL_FILLED = 0.995
 
 
@@ -53,62 +55,104 @@ def best_fit(sizes: np.ndarray, order: np.ndarray, capacity: int, groups: list[l
     return groups
 
 
-def _fill(sizes: np.ndarray, groups: list[list[int]], capacity: int) -> np.ndarray:
-    return np.array([sizes[g].sum() for g in groups]) / capacity
+def fill_exactly(sizes: list[int], pieces: list[int], capacity: int, rng: np.random.Generator) -> list[list[int]]:
+    """Put pieces into new sequences, each with the choice of pieces that leaves least room.
 
+    A sequence starts with a large piece. Bit ``k`` of ``sums`` says that some of the
+    pieces seen so far have ``k`` tokens together; going back through these finds which.
+    """
+    noise = rng.uniform(0.8, 1, len(pieces)).tolist()
+    left = [i for _, i in sorted((-sizes[i] * n, i) for i, n in zip(pieces, noise))]
+    groups = []
+    while left:
+        first, *rest = left
+        room = capacity - sizes[first]
+        fits = (1 << (room + 1)) - 1
+        sums = [1]
+        for i in rest:
+            sums.append((sums[-1] | sums[-1] << sizes[i]) & fits)
+            if sums[-1] >> room:
+                break
+        total, group = sums[-1].bit_length() - 1, {first}
+        for k in range(len(sums) - 1, 0, -1):
+            if not sums[k - 1] >> total & 1:
+                group.add(rest[k - 1])
+                total -= sizes[rest[k - 1]]
+        groups.append(list(group))
+        left = [i for i in left if i not in group]
+    return groups
+
+
+def _numbered(groups: list[list[int]], count: int) -> np.ndarray:
+    """The number of its sequence for each of ``count`` pieces."""
+    numbers = np.empty(count, np.int64)
+    for k, group in enumerate(groups):
+        numbers[group] = k
+    return numbers
+
+
+def fewest(sizes: np.ndarray, capacity: int) -> int:
+    """No packing has fewer sequences: all tokens need room, and no two pieces over half a sequence share one."""
+    return max(-(-int(sizes.sum()) // capacity), int((2 * sizes > capacity).sum()))
 
-def _score(sizes: np.ndarray, groups: list[list[int]], capacity: int) -> tuple[int, float]:
-    """Smaller is better: number of sequences, then how evenly room is spread."""
-    return len(groups), -float((_fill(sizes, groups, capacity) ** 2).sum())
+
+def _score(sizes: np.ndarray, packing: np.ndarray, capacity: int) -> tuple[int, float]:
+    """Smaller is better: number of sequences, then how unevenly room is spread."""
+    fill = np.bincount(packing, sizes) / capacity
+    return len(fill), -float((fill**2).sum())
 
 
 def crossover(
-    sizes: np.ndarray, giver: list[list[int]], taker: list[list[int]], capacity: int, rng: np.random.Generator
-) -> list[list[int]]:
-    """``taker`` with well-filled sequences of ``giver`` injected and displaced pieces refitted."""
-    fill = _fill(sizes, giver, capacity)
-    count = int(rng.integers(1, max(2, len(giver) // 2 + 1)))
-    chosen = np.argsort(-fill + rng.random(len(fill)) * 0.01)[:count]
-    injected = [giver[k] for k in chosen]
-    taken = np.zeros(len(sizes), bool)
-    for group in injected:
-        taken[group] = True
-    kept = [g for g in taker if not taken[g].any()]
-    for group in kept:
-        taken[group] = True
-    displaced = np.flatnonzero(~taken)
-    return best_fit(sizes, displaced[np.argsort(-sizes[displaced], kind="stable")], capacity, injected + kept)
-
-
-def evolve(sizes: np.ndarray, elites: list[list[list[int]]], capacity: int, seed: int) -> list[list[int]]:
+    sizes: np.ndarray, giver: np.ndarray, taker: np.ndarray, capacity: int, rng: np.random.Generator
+) -> np.ndarray:
+    """``taker`` with well-filled sequences of ``giver`` injected and displaced pieces refitted.
+
+    Packings are arrays with the sequence number of each piece. Sequences of ``taker``
+    that hold an injected piece are opened, and its two emptiest with them.
+    """
+    given, filled = np.bincount(giver, sizes), np.bincount(taker, sizes)
+    well = np.flatnonzero(given >= np.median(given))
+    chosen = rng.choice(well, min(len(well), int(rng.integers(1, INJECTED + 1))), replace=False)
+    injected = np.isin(giver, chosen)
+    opened = np.zeros(len(filled), bool)
+    opened[taker[injected]] = True
+    opened[np.argsort(filled + rng.random(len(filled)))[:2]] = True
+    displaced = np.flatnonzero(opened[taker] & ~injected)
+    if len(displaced) > REFITTED:
+        groups = best_fit(sizes, displaced[np.argsort(-sizes[displaced], kind="stable")], capacity, [])
+    else:
+        groups = fill_exactly(sizes.tolist(), displaced.tolist(), capacity, rng)
+    child = np.where(injected, len(filled) + giver, taker)
+    for k, group in enumerate(groups, len(filled) + len(given)):
+        child[group] = k
+    return np.unique(child, return_inverse=True)[1]
+
+
+def evolve(sizes: np.ndarray, elites: list[np.ndarray], capacity: int, seed: int) -> np.ndarray:
     """The best packing after some generations of one island, started from ``elites``.
 
     Without any, it is the plain best fit of pieces by falling size.
     """
     rng = np.random.default_rng(seed)
-    least = -(-int(sizes.sum()) // capacity)
     if not elites:
-        return best_fit(sizes, np.argsort(-sizes, kind="stable"), capacity, [])
+        return _numbered(best_fit(sizes, np.argsort(-sizes, kind="stable"), capacity, []), len(sizes))
     people = list(elites)
-    best = min(people, key=lambda p: _score(sizes, p, capacity))
-    if len(best) <= least:
-        return best
     while len(people) < POPULATION:
         noise = sizes * rng.uniform(0.8, 1.2, len(sizes))
-        people.append(best_fit(sizes, np.argsort(-noise), capacity, []))
-    for _ in range(GENERATIONS * POPULATION):
-        people.sort(key=lambda p: _score(sizes, p, capacity))
-        if len(people[0]) <= least:
+        people.append(_numbered(best_fit(sizes, np.argsort(-noise), capacity, []), len(sizes)))
+    ranked = [(_score(sizes, p, capacity), p) for p in people]
+    least = fewest(sizes, capacity)
+    for _ in range(GENERATIONS):
+        if min(score[0] for score, _ in ranked) <= least:
             break
-        giver, taker = rng.integers(0, len(people), 2)
-        people[-1] = crossover(sizes, people[int(giver)], people[int(taker)], capacity, rng)
-    return min(people, key=lambda p: _score(sizes, p, capacity))
-
-
-def _as_groups(numbers: np.ndarray) -> list[list[int]]:
-    order = np.argsort(numbers, kind="stable")
-    cuts = np.flatnonzero(np.diff(numbers[order])) + 1
-    return [part.tolist() for part in np.split(order, cuts)]
+        giver, taker = rng.integers(0, len(ranked), 2)
+        child = crossover(sizes, ranked[giver][1], ranked[taker][1], capacity, rng)
+        score = _score(sizes, child, capacity)
+        worst = max(range(len(ranked)), key=lambda k: ranked[k][0])
+        replaced = int(taker) if score <= ranked[taker][0] else worst
+        if score <= ranked[replaced][0]:
+            ranked[replaced] = (score, child)
+    return min(ranked, key=lambda r: r[0])[1]
 
 
 def _epoch(pieces: DataFrame, capacity: int, epoch: int) -> DataFrame:
@@ -116,14 +160,11 @@ def _epoch(pieces: DataFrame, capacity: int, epoch: int) -> DataFrame:
 
     def island(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece", "row"], ignore_index=True)
-        elites = [_as_groups(rows[c].to_numpy()) for c in ("own", "guest") if rows[c].notna().all()]
+        elites = [rows[c].to_numpy(np.int64) for c in ("own", "guest") if rows[c].notna().all()]
         seed = hash((int(rows.block[0]), int(rows.island[0]), epoch))
-        groups = evolve(rows.length.to_numpy(), elites, capacity, seed % (1 << 32))
-        number = np.empty(len(rows), np.int64)
-        for k, group in enumerate(groups):
-            number[group] = k
-        final = len(groups) * capacity < rows.length.sum() + capacity
-        return rows.assign(own=number, final=final)
+        sizes = rows.length.to_numpy()
+        packing = evolve(sizes, elites, capacity, seed % (1 << 32))
+        return rows.assign(own=packing, final=packing.max() < fewest(sizes, capacity))
 
     return pieces.groupBy("block", "island").applyInPandas(island, pieces.schema)
 

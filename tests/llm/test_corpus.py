@@ -4,6 +4,7 @@ import os
 import random
 import time
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -151,16 +152,49 @@ def test_packing_of_awkward_sizes_over_many_blocks(spark, sizes):
     assert check_packing(pieces, packed, 100) <= 1.03 * len(plain)
 
 
-def test_crossover_keeps_every_piece_once():
+@pytest.mark.parametrize("refitted", [0, 2000])
+def test_crossover_keeps_every_piece_once(monkeypatch, refitted):
+    monkeypatch.setattr(packing, "REFITTED", refitted)
     rng = np.random.default_rng(0)
     sizes = rng.integers(20, 60, 200)
-    giver = packing.best_fit(sizes, rng.permutation(200), 100, [])
-    taker = packing.best_fit(sizes, rng.permutation(200), 100, [])
+    giver = packing.evolve(sizes, [], 100, seed=1)
+    taker = np.arange(200)  # every piece alone
     child = packing.crossover(sizes, giver, taker, 100, rng)
-    assert sorted(i for g in child for i in g) == list(range(200))
-    assert max(sizes[g].sum() for g in child) <= 100
-    best = packing.evolve(sizes, [giver, taker], 100, seed=1)
-    assert len(best) <= min(len(giver), len(taker))
+    assert len(child) == 200 and set(child) == set(range(child.max() + 1))
+    assert np.bincount(child, sizes).max() <= 100
+    assert child.max() < taker.max()
+    assert packing.evolve(sizes, [giver, taker], 100, seed=1).max() <= giver.max()
+
+
+def test_filling_finds_the_best_combination():
+    draw = random.Random(2)
+    for _ in range(30):
+        sizes = [draw.randint(1, 60) for _ in range(9)]
+        groups = packing.fill_exactly(sizes, list(range(9)), 100, np.random.default_rng(0))
+        assert sorted(i for g in groups for i in g) == list(range(9))
+        left = set(range(9))
+        for group in groups:
+            total = sum(sizes[i] for i in group)
+            first = [i for i in group if all(
+                sum(sizes[i] for i in choice) <= total or sum(sizes[i] for i in choice) > 100
+                for n in range(len(left)) for choice in ((i, *more) for more in combinations(left - {i}, n))
+            )]
+            assert total <= 100 and first  # no choice around one of its pieces fills the sequence better
+            left -= set(group)
+
+
+def test_evolved_packing_beats_plain_best_fit(spark):
+    """Pieces that fill 200 sequences exactly, in threes; plain best fit needs far more."""
+    draw, sizes = random.Random(4), []
+    for _ in range(200):
+        a = draw.randint(1560, 2000)
+        b = draw.randint(1030, (4096 - a) // 2)
+        sizes += [a, b, 4096 - a - b]
+    pieces = [(k, 0, n) for k, n in enumerate(sizes)]
+    plain = packing.best_fit(np.array(sizes), np.argsort(-np.array(sizes)), 4096, [])
+    packed = packing.pack(spark.createDataFrame(pieces, "doc_id long, piece int, length long")).collect()
+    used = check_packing(pieces, packed, 4096)
+    assert 200 <= used <= 0.93 * len(plain)
 
 
 def test_long_documents_are_cut(spark):
