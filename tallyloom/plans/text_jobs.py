@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators import sequence, spelling, text
+from tallyloom.operators import passages, sequence, spelling, text
 from tallyloom.operators.ranking import top_k
 from tallyloom.session import fresh_path, saved
 from tallyloom.sources import tables
@@ -192,6 +192,12 @@ def word_count_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.corrected_counts(word_count(spark, data_dir))
 
 
+def copied_passages(spark: SparkSession, data_dir: str, min_tokens: int = 3) -> DataFrame:
+    """Passages that stood earlier in the corpus, and where: file_path, pos, n_tokens,
+    first_file, first_pos. Shows copied text, and what to drop so that one copy stays."""
+    return passages.copied_passages(tables.text_lines(spark, data_dir), min_tokens)
+
+
 def inverted_index(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Save in which files and lines each word stands, and read the index back.
 
@@ -289,6 +295,18 @@ grams AS (SELECT word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVE
           FROM seq WINDOW w AS (PARTITION BY file_path ORDER BY pos))
 SELECT ngram, count(*) AS cnt FROM grams WHERE ngram IS NOT NULL GROUP BY ngram"""
 
+COPIED_PASSAGES_SQL = "WITH" + _DISTINCT_LINES_SQL + """,
+seq AS (SELECT file_path, word,
+               row_number() OVER (PARTITION BY file_path ORDER BY line_no, pos) AS pos FROM occ),
+spans AS (SELECT file_path, pos, list(word) OVER (PARTITION BY file_path ORDER BY pos
+                                                  ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS words FROM seq),
+traced AS (SELECT file_path, pos, first_value(file_path) OVER w AS first_file, first_value(pos) OVER w AS first_pos
+           FROM spans WHERE len(words) = 3 WINDOW w AS (PARTITION BY words ORDER BY file_path, pos)),
+runs AS (SELECT *, pos - row_number() OVER (PARTITION BY file_path, first_file, pos - first_pos ORDER BY pos) AS run
+         FROM traced WHERE file_path != first_file OR pos != first_pos)
+SELECT file_path, min(pos) AS pos, count(*) + 2 AS n_tokens, first_file, min(first_pos) AS first_pos
+FROM runs GROUP BY file_path, first_file, pos - first_pos, run"""
+
 WORD_COUNT_BY_HOUR_SQL = r"""
 WITH lines AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line, ingested_at FROM text_lines),
 occ AS (SELECT ingested_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM lines)
