@@ -5,6 +5,10 @@ deleted from each. So words are joined on the hashes of their shortened forms, a
 words that share one are compared. Long words have too many shortened forms; of the
 three parts of a long word, two edits leave one intact, at most two places away, and
 such words are joined on their parts.
+
+A word has up to some 200 shortened forms, which the planner does not foresee. So joins
+with tables that are unfolded here shuffle both sides; broadcast, such a table would
+have to fit the driver's memory.
 """
 
 from __future__ import annotations
@@ -63,7 +67,7 @@ def corrections(counts: DataFrame) -> DataFrame:
     ask_part = near.select(F.explode(_parts(word, F.col("size"), range(-EDITS, EDITS + 1))).alias("key"), "word", "cnt")
 
     def matched(asked: DataFrame, listed: DataFrame) -> DataFrame:
-        listed = listed.select("key", F.col("word").alias("to"), F.col("cnt").alias("often"))
+        listed = listed.select("key", F.col("word").alias("to"), F.col("cnt").alias("often")).hint("merge")
         pairs = asked.join(listed, "key").where(F.col("often") >= TIMES * F.col("cnt"))
         return pairs.select("word", "to", "often", F.levenshtein("word", "to", EDITS).alias("edits")).where("edits >= 0")
 
@@ -81,11 +85,11 @@ def corrected_counts(counts: DataFrame) -> DataFrame:
     counts = saved(counts.select("word", "cnt"), "word-counts")
     forms = saved(corrections(counts).withColumnRenamed("correction", "form"), "corrections")
     while True:  # each round doubles the corrections followed; every correction is ten times as frequent
-        onward = forms.select(F.col("word").alias("form"), F.col("form").alias("next"))
+        onward = forms.select(F.col("word").alias("form"), F.col("form").alias("next")).hint("merge")
         followed = saved(salted_join(forms, onward, ["form"], "left"), "corrections")
         forms = followed.select("word", F.coalesce("next", "form").alias("form"))
         if followed.where("next is not null").isEmpty():
             break
-    named = counts.join(forms, "word", "left").select("word", "cnt", F.coalesce("form", "word").alias("form"))
-    totals = named.groupBy("form").agg(F.sum("cnt").alias("total"))
+    named = counts.join(forms.hint("merge"), "word", "left").select("word", "cnt", F.coalesce("form", "word").alias("form"))
+    totals = named.groupBy("form").agg(F.sum("cnt").alias("total")).hint("merge")
     return salted_join(named, totals, ["form"]).select("word", "cnt", "form", "total")

@@ -66,6 +66,13 @@ def test_index_equals_its_sql(spark, odd_dir):
     assert rows == {(w, f, n, tuple(lines)) for w, f, n, lines in expected.itertuples(index=False)}
 
 
+def test_shortened_forms_are_never_broadcast(spark, tmp_path):
+    words = [(f"word{k:04}", 10 ** (k % 3)) for k in range(300)]  # made-up words
+    spark.createDataFrame(words, "word string, cnt bigint").write.parquet(f"{tmp_path}/counts")
+    found = spelling.corrections(spark.read.parquet(f"{tmp_path}/counts"))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def brute_dependencies(rows, columns, share=0.01):
     rows, found = set(rows), []
     for size in range(1, len(columns)):
