@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.session import saved
@@ -78,37 +78,62 @@ def check_constraints(df: DataFrame, rules: TableRules) -> DataFrame:
 def dependencies(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """Which columns determine which others: determinant (joined by commas), dependent, misfits.
 
-    ``misfits`` is the least number of distinct rows to leave out so that rows alike in the
-    determinant agree in the dependent column; at most ``share`` of all. Only smallest
-    determinants are listed. They are tried by size, all of a size in one pass, and none
-    that holds a smaller one is tried again. Nulls equal each other.
+    ``misfits`` is the least number of distinct rows to leave out so that all others alike
+    in the determinant agree in the dependent column; at most ``share`` of all. Only smallest
+    determinants are listed. They are tried by size, all of a size together, and none that
+    holds a smaller one is tried again. Nulls equal each other.
+
+    Where a further column splits the groups of a determinant into more, each added group
+    costs a row or more. So groups are counted first, and misfits only where few are added.
     """
     rows = saved(df.select(*columns).distinct(), "distinct-rows")
-    total, found = rows.count(), []
+    total, found, groups = rows.count(), [], {}
+
+    def near(asked: list[tuple]) -> list[tuple]:
+        """Questions that the groups counted so far leave open; a set has at least the groups of its parts."""
+        return [
+            (some, other) for some, other in asked
+            if max((n for part, n in groups.items() if part <= {*some, other}), default=0) - groups.get(frozenset(some), total) <= share * total
+        ]
+
     for size in range(1, len(columns) if total else 0):
         asked = [
             (some, other) for some in combinations(columns, size) for other in columns
             if other not in some and not any(set(less) <= set(some) and other == dependent for less, dependent, _ in found)
         ]
+        for sets in (lambda some, other: frozenset(some), lambda some, other: frozenset({*some, other})):
+            groups |= _group_counts(rows, columns, {sets(*question) for question in asked} - groups.keys())
+            asked = near(asked)
         if asked:
-            found += [(*asked[r.query], r.misfits) for r in _misfits(rows, columns, asked).collect() if r.misfits <= share * total]
+            found += [(*asked[r.query], r.misfits) for r in _misfits(rows, asked).collect() if r.misfits <= share * total]
     listed = [(",".join(some), other, misfits) for some, other, misfits in found]
     return df.sparkSession.createDataFrame(listed, "determinant string, dependent string, misfits bigint")
 
 
-def _misfits(rows: DataFrame, columns: Sequence[str], asked: list[tuple]) -> DataFrame:
+def _hashes(columns: Sequence[str]) -> list[Column]:
+    """128 bits that tell the values of ``columns`` apart, nulls included."""
+    values = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit(1), *values).alias("h2")]
+
+
+def _group_counts(rows: DataFrame, columns: Sequence[str], sets: set[frozenset]) -> dict[frozenset, int]:
+    """The number of distinct values of each set of columns."""
+    if not sets:
+        return {}
+    listed = [[c for c in columns if c in some] for some in sets]
+    keys = [F.struct(F.lit(number).alias("query"), *_hashes(some)) for number, some in enumerate(listed)]
+    counted = rows.select(F.inline(F.array(*keys))).distinct().groupBy("query").agg(F.count("*").alias("n"))
+    return {frozenset(listed[r.query]): r.n for r in counted.collect()}
+
+
+def _misfits(rows: DataFrame, asked: list[tuple]) -> DataFrame:
     """For each question (determinant, dependent) by number: query, misfits. One row each."""
-    keys = [f"key{i}" for i in range(len(columns))]
     questions = [
-        F.struct(
-            F.lit(number).alias("query"),
-            *[(F.col(c) if c in some else F.lit(None)).cast("string").alias(k) for c, k in zip(columns, keys)],
-            F.col(other).cast("string").alias("value"),
-        )
+        F.struct(F.lit(number).alias("query"), *_hashes(some), F.xxhash64(other, F.col(other).isNull()).alias("value"))
         for number, (some, other) in enumerate(asked)
     ]
-    values = rows.select(F.inline(F.array(*questions))).groupBy("query", *keys, "value").agg(F.count("*").alias("n"))
-    groups = values.groupBy("query", *keys).agg((F.sum("n") - F.max("n")).alias("misfits"))
+    values = rows.select(F.inline(F.array(*questions))).groupBy("query", "h1", "h2", "value").agg(F.count("*").alias("n"))
+    groups = values.groupBy("query", "h1", "h2").agg((F.sum("n") - F.max("n")).alias("misfits"))
     return groups.groupBy("query").agg(F.sum("misfits").alias("misfits"))
 
 

@@ -100,3 +100,12 @@ def test_dependencies_equal_brute_force(spark, odd_dir):
     columns = ["empno", "ename", "job", "mgr", "hiredate", "sal", "deptno"]
     expected = brute_dependencies([tuple(r) for r in staff.select(columns).collect()], columns)
     assert {tuple(r) for r in staff_jobs.staff_dependencies(spark, odd_dir).collect()} == expected
+
+
+def test_misfits_are_counted_only_where_groups_allow_few(spark, monkeypatch):
+    rows = [(k, k % 7, k % 11, k % 7 * 2) for k in range(700)]
+    asked, count = [], checks._misfits
+    monkeypatch.setattr(checks, "_misfits", lambda *args: asked.extend(args[-1]) or count(*args))
+    found = checks.dependencies(spark.createDataFrame(rows, "id int, a int, b int, c int"), ["id", "a", "b", "c"])
+    assert {tuple(r) for r in found.collect()} == brute_dependencies(rows, ["id", "a", "b", "c"])
+    assert set(asked) == {(("id",), "a"), (("id",), "b"), (("id",), "c"), (("a",), "c"), (("c",), "a")}
