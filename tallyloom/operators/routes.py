@@ -167,19 +167,45 @@ def _least_upstream(links: DataFrame, labels: DataFrame) -> DataFrame:
     return state.select("node", "label")
 
 
+def _reversed(links: DataFrame) -> DataFrame:
+    return links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+
+
+def _area_of_busiest(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The area of one busy node, and the links that round trips elsewhere can use.
+
+    The area (node, label) is what the node reaches and is reached from. Every other round
+    trip stays among nodes that are alike in both respects.
+    """
+    ways = links.select(F.inline(F.array(
+        F.struct(F.col("src").alias("node"), F.lit(1).alias("leaving"), F.lit(0).alias("coming")),
+        F.struct(F.col("dst").alias("node"), F.lit(0).alias("leaving"), F.lit(1).alias("coming")))))
+    both = F.least(F.sum("leaving"), F.sum("coming"))
+    busiest = saved(ways.groupBy("node").agg(both.alias("both")).orderBy(F.desc("both"), "node").limit(1).select("node"), "busiest")
+    ahead = hop_distances(links, busiest).select("node", F.lit(1).alias("side"))
+    behind = hop_distances(_reversed(links), busiest).select("node", F.lit(2).alias("side"))
+    sides = saved(ahead.unionByName(behind).groupBy("node").agg(F.sum("side").alias("side")), "sides")
+    area = sides.where("side = 3")
+    least = area.agg(F.min("node").alias("label"))
+    of_src, of_dst = (sides.select(F.col("node").alias(end), F.col("side").alias(f"{end}_side")) for end in ("src", "dst"))
+    placed = links.join(of_src, "src", "left").join(of_dst, "dst", "left")
+    rest = placed.where("src_side <=> dst_side and not src_side <=> 3").select("src", "dst")
+    return saved(area.select("node").crossJoin(F.broadcast(least)), "area"), saved(rest, "links")
+
+
 def round_trip_areas(edges: DataFrame) -> DataFrame:
     """The smallest node of each node's area, in which every node can reach every other: node, area.
 
-    Nodes on no round trip are peeled off from both sides. All others take the smallest
-    node that leads to them as a colour. The nodes of a colour that lead back to the node
-    it is named after are its area. What is left goes through the same again, without
-    links between colours, which no round trip can use.
+    Often one area holds most nodes. So the area of a busy node is found first, by
+    following links from it both ways. In what is left, nodes on no round trip are peeled
+    off from both sides. All others take the smallest node that leads to them as a colour.
+    The nodes of a colour that lead back to the node it is named after are its area. What
+    is left goes through the same again, without links between colours, which no round
+    trip can use.
     """
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
-    links, areas = saved(edges.where("src != dst").select("src", "dst").distinct(), "links"), []
-
-    def reversed_(df: DataFrame) -> DataFrame:
-        return df.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    largest, links = _area_of_busiest(saved(edges.where("src != dst").select("src", "dst").distinct(), "links"))
+    areas = [largest]
 
     def among(df: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
         """Links of which both ends are (``left_semi``) or are not (``left_anti``) in ``nodes``."""
@@ -189,7 +215,7 @@ def round_trip_areas(edges: DataFrame) -> DataFrame:
 
     while True:
         for _ in range(2):
-            links = saved(reversed_(among(links, removal_rounds(links).where("round is null"), "left_semi")), "links")
+            links = saved(_reversed(among(links, removal_rounds(links).where("round is null"), "left_semi")), "links")
         if links.isEmpty():
             break
         nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
@@ -197,11 +223,9 @@ def round_trip_areas(edges: DataFrame) -> DataFrame:
         of_src, of_dst = (colours.select(F.col("node").alias(end), F.col("label").alias(f"{end}_colour")) for end in ("src", "dst"))
         inner = saved(links.join(of_src, "src").join(of_dst, "dst").where("src_colour = dst_colour").select("src", "dst"), "links")
         roots = colours.select("node", F.when(F.col("node") == F.col("label"), F.col("node")).alias("label"))
-        areas.append(_least_upstream(reversed_(inner), roots).where("label is not null"))
+        areas.append(_least_upstream(_reversed(inner), roots).where("label is not null"))
         links = among(inner, areas[-1], "left_anti")
     nodes = ends.where("node is not null").distinct()
-    if not areas:
-        return nodes.select("node", F.col("node").alias("area"))
     return nodes.join(reduce(DataFrame.unionByName, areas), "node", "left").select("node", F.coalesce("label", "node").alias("area"))
 
 

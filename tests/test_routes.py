@@ -73,6 +73,13 @@ def test_round_trip_areas(spark, small_graph, more):
     assert len(found) == len(expected) and {r.node: r.area for r in found} == expected
 
 
+def test_the_largest_area_needs_no_colours(spark, monkeypatch):
+    monkeypatch.setattr(routes, "_least_upstream", lambda *args: pytest.fail("the area was not found from its busiest node"))
+    ring = [(str(k), str((k + 1) % 9)) for k in range(9)] + [("3", "6"), ("in", "2"), ("5", "out")]
+    found = routes.round_trip_areas(spark.createDataFrame(ring, "src string, dst string")).collect()
+    assert {r.node: r.area for r in found} == {str(k): "0" for k in range(9)} | {"in": "in", "out": "out"}
+
+
 def test_removal_rounds(spark, small_graph):
     graph = small_graph + [("t1", "t2"), ("t2", "t3"), ("t3", "t4"), ("t1", "t4"), ("u", None), ("u", "t4"), ("v", "u")]
     exits = {n: {b for a, b in graph if a == n} for row in graph for n in row if n is not None}
