@@ -7,7 +7,7 @@ once, so every job starts from :func:`distinct_lines`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import tokens
@@ -52,12 +52,24 @@ def word_count(lines: DataFrame) -> DataFrame:
 def line_term_counts(lines: DataFrame) -> DataFrame:
     """Occurrences of each token within each line: file_path, line_no, word, cnt.
 
-    Summed over lines by word this is :func:`word_count`.
+    ``lines`` has one row per line. Summed over lines by word this is :func:`word_count`.
+    Equal tokens are neighbours once a line's tokens are sorted, so each line is counted
+    by itself and no task holds the tokens of many lines.
     """
+    words = F.col("words")
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size(words) - 1), lambda i: (i == 0) | (F.get(words, i) != F.get(words, i - 1))
+    )
+
+    def counted(start: Column, k: Column) -> Column:
+        end = F.coalesce(F.get("starts", k + 1), F.size(words))
+        return F.struct(F.get(words, start).alias("word"), (end - start).cast("bigint").alias("cnt"))
+
     return (
-        tokenize(lines)
-        .groupBy("file_path", "line_no", "word")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        lines.select("file_path", "line_no", F.sort_array(tokens("line")).alias("words"))
+        .where(F.size(words) > 0)
+        .select("file_path", "line_no", "words", starts.alias("starts"))
+        .select("file_path", "line_no", F.inline(F.transform("starts", counted)))
     )
 
 

@@ -210,3 +210,10 @@ def test_text_jobs_on_raw_files(spark, scratch_dir):
         "cat": 2, "the": 2, "The": 1, "dog": 1, "ran": 1, "sat": 1, "sat.": 1}
     assert counts(sequence.ngram_count(lines, 2), "ngram") == {
         "the cat": 2, "cat sat": 1, "sat the": 1, "cat ran": 1, "The dog": 1, "dog sat.": 1}
+
+
+def test_line_counts_hold_one_line_at_a_time(spark):
+    rows = [("a", 1, "b a b  c b a"), ("a", 2, " "), ("b", 1, "x"), ("b", 2, None)]
+    found = text.line_term_counts(spark.createDataFrame(rows, "file_path string, line_no long, line string"))
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 1, "a", 2), ("a", 1, "b", 3), ("a", 1, "c", 1), ("b", 1, "x", 1)]
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
