@@ -6,6 +6,7 @@ import datetime
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -24,6 +25,8 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
@@ -47,7 +50,7 @@ def _norm(value):
 def rows(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False):
-        out.append(tuple(None if (v is pd.NaT) or (not isinstance(v, (list, tuple)) and pd.isna(v)) else _norm(v)
+        out.append(tuple(None if (v is pd.NaT) or (not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v)) else _norm(v)
                          for v in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
