@@ -217,3 +217,9 @@ def test_line_counts_hold_one_line_at_a_time(spark):
     found = text.line_term_counts(spark.createDataFrame(rows, "file_path string, line_no long, line string"))
     assert sorted(tuple(r) for r in found.collect()) == [("a", 1, "a", 2), ("a", 1, "b", 3), ("a", 1, "c", 1), ("b", 1, "x", 1)]
     assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ngrams_are_shuffled_once_for_counting(spark):
+    lines = spark.createDataFrame([("f", 1, "a b c"), ("f", 2, "d e")], fixtures.LINES_SCHEMA)
+    plan = sequence.ngram_count(lines, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(ngram") == 1
