@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -223,3 +224,10 @@ def test_ngrams_are_shuffled_once_for_counting(spark):
     lines = spark.createDataFrame([("f", 1, "a b c"), ("f", 2, "d e")], fixtures.LINES_SCHEMA)
     plan = sequence.ngram_count(lines, 3)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(ngram") == 1
+
+
+def test_ngram_places_need_only_shuffles_by_chunk(spark):
+    lines = spark.createDataFrame([("f", 1, "a b c"), ("f", 2, "d e")], fixtures.LINES_SCHEMA)
+    plan = sequence.ngrams(lines, 2)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not [key for key in keys if "pos#" in key]
