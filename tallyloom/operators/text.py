@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import tokens
 from tallyloom.operators.joins import salted_join
 from tallyloom.operators.ranking import top_k, top_k_per_group
+from tallyloom.session import saved
 
 LINE_KEY = ["file_path", "line_no"]
 
@@ -176,10 +177,10 @@ def file_keywords(lines: DataFrame, k: int) -> DataFrame:
     that contain it. Scores equal to 6 decimals go to the smaller word.
     """
     files = lines.agg(F.count_distinct("file_path")).first()[0]
-    counts = word_count_by_file(lines)
-    spread = counts.groupBy("word").agg(F.count("*").alias("n_files"))
+    counts = saved(word_count_by_file(lines), "file-words")
+    spread = saved(counts.groupBy("word").agg(F.count("*").alias("n_files")), "word-files")
     score = F.col("cnt") * F.log(F.lit(float(files)) / F.col("n_files"))
-    scored = salted_join(counts, spread, ["word"]).select("file_path", "word", "cnt", "n_files", score.alias("score"))
+    scored = counts.join(spread, "word").select("file_path", "word", "cnt", "n_files", score.alias("score"))
     return top_k_per_group(scored, ["file_path"], k, [F.round("score", 6).desc(), F.asc("word")])
 
 

@@ -231,3 +231,8 @@ def test_ngram_places_need_only_shuffles_by_chunk(spark):
     plan = sequence.ngrams(lines, 2)._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert keys and not [key for key in keys if "pos#" in key]
+
+
+def test_keywords_copy_no_values_of_words(spark):
+    lines = spark.createDataFrame([("f", 1, "a b c"), ("g", 1, "c d")], fixtures.LINES_SCHEMA)
+    assert "explode([0,1,2" not in text.file_keywords(lines, 2)._jdf.queryExecution().executedPlan().toString()
