@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import salted_join
-from tallyloom.session import saved
+from tallyloom.session import checkpointed, saved
 
 HELD = 8  # saved tables that one growing set may consist of
 
@@ -235,25 +235,36 @@ def visit_shares(edges: DataFrame, follow: float = 0.85, precision: float = 2e-5
     A step follows a link of the node with probability ``follow``, every row being
     equally likely, and otherwise jumps to any node; without links it always jumps.
     Jumps reach all nodes alike, so shares are proportional to the visits expected
-    between two jumps. These are summed by the number of links followed, until the last
-    term adds less than ``precision`` to any node. Every ``stride`` rounds are saved.
+    between two jumps. Each round lets them follow one more link. What is still missing
+    shrinks by ``follow`` a round; rounds end when it is no more than would follow a last
+    gain of ``precision`` at any node. Every ``stride`` rounds are saved.
+
+    Links stay where their source's visits arrive, so a round moves one number for each
+    link and nothing else. Nodes go by numbers meanwhile.
     """
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
-    nodes = ends.where("node is not null").distinct()
-    rows = edges.where("src is not null and dst is not null").groupBy("src", "dst").agg(F.count("*").alias("n"))
-    leaving = rows.groupBy("src").agg(F.sum("n").alias("leaving"))
-    moves = salted_join(rows, leaving, ["src"]).select("src", "dst", (follow * F.col("n") / F.col("leaving")).alias("share"), F.lit(0.0).alias("kept"))
-    # A row from each node to itself carries the visits summed so far.
-    stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"), F.lit(1.0).alias("kept"))
-    steps = saved(moves.unionByName(stays), "steps")
-    visits = nodes.select("node", F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
+    linked = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    one, none = linked.cast("int"), F.lit(0)
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("src").alias("node"), one.alias("leaving"), none.alias("coming")),
+        F.struct(F.col("dst").alias("node"), none.alias("leaving"), one.alias("coming")))))
+    nodes = ends.where("node is not null").groupBy("node").agg(F.sum("leaving").alias("leaving"), F.sum("coming").alias("coming"))
+    nodes = saved(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    sources = nodes.where("leaving > 0").select(F.col("node").alias("src"), F.col("id").alias("from"), (follow / F.col("leaving")).alias("share"))
+    links = edges.where(linked).join(sources, "src").join(nodes.select(F.col("node").alias("dst"), F.col("id").alias("to")), "dst")
+    # Nodes that no link reaches keep a row, as every node has the visit that a jump brings.
+    unreached = nodes.where("coming = 0").select(F.col("id").alias("from"), F.col("id").alias("to"), F.lit(0.0).alias("share"))
+    places = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = links.select("from", "to", "share").unionByName(unreached).repartition(places, "from")
+    steps = checkpointed(steps.groupBy("from", "to").agg(F.sum("share").alias("share")).sortWithinPartitions("from"))
+
+    left = follow**stride
+    visits = saved(nodes.select("id", F.lit(1.0).alias("visits")), "visits")
     while True:
+        before = visits.select("id", F.col("visits").alias("before"))
         for _ in range(stride):
-            term = F.sum(F.col("share") * F.col("term"))
-            visits = salted_join(steps, visits.withColumnRenamed("node", "src"), ["src"]).groupBy(F.col("dst").alias("node")).agg(
-                term.alias("term"), (term + F.sum(F.col("kept") * F.col("total"))).alias("total")
-            )
-        visits = saved(visits, "visits")
-        largest, everything = visits.agg(F.max(F.col("term") / F.col("total")), F.sum("total")).first()
-        if (largest or 0) <= precision:
-            return visits.select("node", (F.col("total") / F.lit(everything or 1.0)).alias("rank"))
+            arriving = steps.join(visits.select(F.col("id").alias("from"), "visits"), "from").groupBy(F.col("to").alias("id"))
+            visits = arriving.agg((1 + F.sum(F.col("share") * F.col("visits"))).alias("visits"))
+        visits = saved(visits.join(before, "id"), "visits")
+        gain, everything = visits.agg(F.max(1 - F.col("before") / F.col("visits")), F.sum("visits")).first()
+        if (gain or 0) * left / (1 - left) <= precision * follow / (1 - follow):
+            return nodes.join(visits, "id").select("node", (F.col("visits") / F.lit(everything or 1.0)).alias("rank"))

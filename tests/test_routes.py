@@ -49,6 +49,25 @@ def test_visit_shares_are_those_of_the_transition_matrix(spark, small_graph):
     assert all(abs(r["rank"] / share[at[r.node]] - 1) < 1e-3 for r in found)
 
 
+def saved_plans(monkeypatch):
+    """Collects the plan of every table that a graph job saves, by label."""
+    plans, save = [], routes.saved
+
+    def noted(df, label):
+        plans.append((label, df._jdf.queryExecution().executedPlan().toString()))
+        return save(df, label)
+
+    monkeypatch.setattr(routes, "saved", noted)
+    return plans
+
+
+def test_visits_move_but_links_stay(spark, small_graph, monkeypatch):
+    plans = saved_plans(monkeypatch)
+    routes.visit_shares(spark.createDataFrame(small_graph, "src string, dst string"), stride=8)
+    shuffles = [plan.count("Exchange hashpartitioning") for label, plan in plans if label == "visits"]
+    assert len(shuffles) > 1 and max(shuffles) <= 8 + 3
+
+
 def reachable(graph):
     """Nodes that each node can reach, itself included."""
     nodes = {n for row in graph for n in row if n is not None}
