@@ -28,8 +28,8 @@ def connected(links: DataFrame) -> DataFrame:
 
     def to_least(edges: DataFrame, own: bool) -> DataFrame:
         """Neighbours of each node tied to its smallest: the larger ones, or with ``own`` all and itself."""
-        least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
-        tied = salted_join(edges, least, ["a"])
+        least = saved(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("to")), "least")
+        tied = edges.join(least, "a")
         if not own:
             tied = tied.where("b > a")
         tied = tied.select(F.col("b").alias("a"), F.col("to").alias("b"))
@@ -45,7 +45,7 @@ def connected(links: DataFrame) -> DataFrame:
     before, now = None, state(edges)
     while now != before:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = to_least(both, own=False).where("a > b").distinct()
+        large = saved(to_least(both, own=False).where("a > b").distinct(), "links")
         small = to_least(large, own=True).where("a > b").distinct()
         edges = saved(small, "links")
         before, now = now, state(edges)

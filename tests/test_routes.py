@@ -68,6 +68,14 @@ def test_visits_move_but_links_stay(spark, small_graph, monkeypatch):
     assert len(shuffles) > 1 and max(shuffles) <= 8 + 3
 
 
+@pytest.mark.parametrize("job", [routes.components])
+def test_values_of_nodes_are_not_copied_for_joins(spark, small_graph, monkeypatch, job):
+    plans = saved_plans(monkeypatch)
+    result = job(spark.createDataFrame(small_graph, "src string, dst string"))
+    plans.append(("result", result._jdf.queryExecution().executedPlan().toString()))
+    assert not [label for label, plan in plans if "explode([0,1,2" in plan]
+
+
 def reachable(graph):
     """Nodes that each node can reach, itself included."""
     nodes = {n for row in graph for n in row if n is not None}
