@@ -2,7 +2,8 @@
 
 Each round is a join and an aggregation whose result is saved in the shared folder, so
 neither the plan nor the work after a lost executor grows with the number of rounds.
-Joins with a value per node spread a hub's rows over several tasks.
+Joins with a value per node read both sides from saved tables, so that adaptive execution
+can spread a hub's rows over several tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import salted_join
 from tallyloom.session import checkpointed, saved
 
 HELD = 8  # saved tables that one growing set may consist of
@@ -70,7 +70,9 @@ def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     from src to dst; rows with a null end are ignored. There are as many rounds as the
     farthest node has hops; every few of them the nodes found are put into one table.
     """
-    links = saved(edges.where("src is not null and dst is not null and src != dst").select("src", "dst").distinct(), "links")
+    places = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = edges.where("src is not null and dst is not null and src != dst").select("src", "dst").repartition(places, "src")
+    links = checkpointed(links.distinct().sortWithinPartitions("src"))  # stays in place in every round
     start = F.col(f"`{origins.columns[0]}`")
     last = saved(origins.select(start.alias("origin"), start.alias("node"), F.lit(0).alias("hops")).distinct(), "hops")
     found = [last]
@@ -101,8 +103,8 @@ def critical_links(edges: DataFrame) -> DataFrame:
     origins = connected(links).select("root").distinct()
     places = saved(hop_distances(both, origins), "places")
     above = places.select(F.col("node").alias("src"), (F.col("hops") + 1).alias("hops"))
-    steps = salted_join(both, places.select(F.col("node").alias("dst"), "hops", "origin"), ["dst"])
-    parents = salted_join(steps, above, ["src", "hops"]).groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("up"))
+    steps = both.join(places.select(F.col("node").alias("dst"), "hops"), "dst")
+    parents = steps.join(above, ["src", "hops"]).groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("up"))
     tree = saved(places.join(parents, "node", "left").select("node", "up", F.col("origin").alias("component")), "tree")
 
     in_tree = tree.where("up is not null").select(F.least("node", "up").alias("a"), F.greatest("node", "up").alias("b"))
@@ -118,13 +120,13 @@ def critical_links(edges: DataFrame) -> DataFrame:
         lower = state.where("up is not null").groupBy(F.col("up").alias("node")).agg(
             F.sum("size").alias("more"), F.bit_xor("m").alias("m2"), F.bit_xor("w").alias("w2"))
         higher = state.select(F.col("node").alias("up"), F.col("up").alias("next"))
-        state = saved(salted_join(state, higher, ["up"], "left").join(lower, "node", "left").select(
+        state = saved(state.join(higher, "up", "left").join(lower, "node", "left").select(
             "node", F.col("next").alias("up"), (F.col("size") + F.coalesce("more", none)).alias("size"),
             F.col("m").bitwiseXOR(F.coalesce("m2", none)).alias("m"), F.col("w").bitwiseXOR(F.coalesce("w2", none)).alias("w")), "below")
 
     whole = tree.where("up is null").join(state, "node").select("component", F.col("size").alias("whole"))
     cut = tree.where("up is not null").join(state.where("m = 0 and w = 0").select("node", "size"), "node")
-    return salted_join(cut, whole, ["component"]).select(
+    return cut.join(whole, "component").select(
         F.least("node", "up").alias("node_a"), F.greatest("node", "up").alias("node_b"),
         F.least("size", F.col("whole") - F.col("size")).alias("cut_off"))
 

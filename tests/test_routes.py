@@ -68,7 +68,7 @@ def test_visits_move_but_links_stay(spark, small_graph, monkeypatch):
     assert len(shuffles) > 1 and max(shuffles) <= 8 + 3
 
 
-@pytest.mark.parametrize("job", [routes.components])
+@pytest.mark.parametrize("job", [routes.components, routes.critical_links])
 def test_values_of_nodes_are_not_copied_for_joins(spark, small_graph, monkeypatch, job):
     plans = saved_plans(monkeypatch)
     result = job(spark.createDataFrame(small_graph, "src string, dst string"))
