@@ -220,7 +220,7 @@ def next_word_model(pairs: DataFrame) -> DataFrame:
     contexts = contexts.select("context", "total", (discount * F.col("followers") / F.col("total")).alias("backoff"))
     bases = pairs.groupBy("word").agg((F.count("*") / F.lit(float(distinct or 1))).alias("base"))
     prob = (F.col("cnt") - discount) / F.col("total") + F.col("backoff") * F.col("base")
-    both = salted_join(salted_join(pairs, contexts, ["context"]), bases, ["word"])
+    both = pairs.join(saved(contexts, "contexts"), "context").join(saved(bases, "bases"), "word")
     return both.select("context", "word", "cnt", "base", "backoff", prob.alias("prob"))
 
 

@@ -233,6 +233,12 @@ def test_ngram_places_need_only_shuffles_by_chunk(spark):
     assert keys and not [key for key in keys if "pos#" in key]
 
 
+@pytest.mark.parametrize("job", [text.next_word_model])
+def test_values_of_words_are_not_copied_for_joins(spark, job):
+    pairs = spark.createDataFrame([("a b", 3), ("a c", 1), ("b c", 2)], "ngram string, cnt bigint")
+    assert "explode([0,1,2" not in job(pairs)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_keywords_copy_no_values_of_words(spark):
     lines = spark.createDataFrame([("f", 1, "a b c"), ("g", 1, "c d")], fixtures.LINES_SCHEMA)
     assert "explode([0,1,2" not in text.file_keywords(lines, 2)._jdf.queryExecution().executedPlan().toString()
