@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import tokens
-from tallyloom.operators.joins import salted_join
 from tallyloom.operators.ranking import top_k, top_k_per_group
 from tallyloom.session import saved
 
@@ -193,14 +192,14 @@ def collocations(pairs: DataFrame, k: int) -> DataFrame:
     """
     total = float(pairs.agg(F.sum("cnt")).first()[0] or 0)
     words = F.split("ngram", " ")
-    pairs = pairs.select("ngram", "cnt", words[0].alias("first"), words[1].alias("second"))
+    pairs = pairs.select("cnt", words[0].alias("first"), words[1].alias("second"))
     as_first = pairs.groupBy("first").agg(F.sum("cnt").cast("double").alias("a"))
     as_second = pairs.groupBy("second").agg(F.sum("cnt").cast("double").alias("b"))
-    both = salted_join(salted_join(pairs, as_first, ["first"]), as_second, ["second"]).where(F.col("cnt") * total > F.col("a") * F.col("b"))
+    both = pairs.join(saved(as_first, "first-words"), "first").join(saved(as_second, "second-words"), "second").where(F.col("cnt") * total > F.col("a") * F.col("b"))
     cnt, a, b = F.col("cnt"), F.col("a"), F.col("b")
     cells = [(cnt, a * b), (a - cnt, a * (total - b)), (b - cnt, (total - a) * b), (total - a - b + cnt, (total - a) * (total - b))]
     terms = [F.when(seen > 0, seen * F.log(seen * total / expected)).otherwise(0.0) for seen, expected in cells]
-    scored = both.select("ngram", "cnt", (2 * sum(terms, F.lit(0.0))).alias("score"))
+    scored = both.select(F.concat_ws(" ", "first", "second").alias("ngram"), "cnt", (2 * sum(terms, F.lit(0.0))).alias("score"))
     return top_k(scored, k, [F.round("score", 4).desc(), F.asc("ngram")])
 
 

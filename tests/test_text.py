@@ -233,7 +233,7 @@ def test_ngram_places_need_only_shuffles_by_chunk(spark):
     assert keys and not [key for key in keys if "pos#" in key]
 
 
-@pytest.mark.parametrize("job", [text.next_word_model])
+@pytest.mark.parametrize("job", [text.next_word_model, lambda pairs: text.collocations(pairs, 3)])
 def test_values_of_words_are_not_copied_for_joins(spark, job):
     pairs = spark.createDataFrame([("a b", 3), ("a c", 1), ("b c", 2)], "ngram string, cnt bigint")
     assert "explode([0,1,2" not in job(pairs)._jdf.queryExecution().executedPlan().toString()
