@@ -226,6 +226,15 @@ def test_ngrams_are_shuffled_once_for_counting(spark):
     assert plan.count("Exchange hashpartitioning(ngram") == 1
 
 
+def test_ngram_places_shuffle_the_text_once(spark):
+    lines = spark.createDataFrame([("f", i, "a b c") for i in range(9)], fixtures.LINES_SCHEMA)
+    found = sequence.ngrams(lines, 2)
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    texts = [line for line in final.splitlines() if "Exchange" in line and "line_no" in line]
+    assert sum("ReusedExchange" in line for line in texts) == 2
+
+
 def test_ngram_places_need_only_shuffles_by_chunk(spark):
     lines = spark.createDataFrame([("f", 1, "a b c"), ("f", 2, "d e")], fixtures.LINES_SCHEMA)
     plan = sequence.ngrams(lines, 2)._jdf.queryExecution().executedPlan().toString()
