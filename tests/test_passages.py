@@ -10,6 +10,7 @@ import pytest
 
 from tallyloom.operators import passages
 from tallyloom.plans import text_jobs
+from tallyloom.session import saved
 from tests import fixtures
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -55,6 +56,23 @@ def test_passages_equal_plain_search(spark, n, chunk):
     found = passages.copied_passages(spark.createDataFrame(rows, fixtures.LINES_SCHEMA), n, chunk).collect()
     assert len(found) == len(set(found))
     assert {tuple(r) for r in found} == plain_passages(texts, n)
+    if n == 3:  # every window that stands twice counts as frequent
+        found = passages.copied_passages(spark.createDataFrame(rows, fixtures.LINES_SCHEMA), n, chunk, sample=1.0, frequent=2).collect()
+        assert {tuple(r) for r in found} == plain_passages(texts, n)
+
+
+def test_places_are_shuffled_once_without_paths(spark, monkeypatch):
+    plans = []
+
+    def keep(df, label):
+        plans.append((label, df._jdf.queryExecution().executedPlan().toString()))
+        return saved(df, label)
+
+    monkeypatch.setattr(passages, "saved", keep)
+    lines = spark.createDataFrame([("f", 1, "a b c d"), ("g", 1, "a b c d")], fixtures.LINES_SCHEMA)
+    assert passages.copied_passages(lines, 3).count() == 1
+    runs = [plan for label, plan in plans if label == "short-runs"]
+    assert len(runs) == 1 and runs[0].count("Exchange hashpartitioning(h1") == 1
 
 
 def test_no_lines_and_no_length(spark):
