@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import tokens
 from tallyloom.operators.ranking import top_k, top_k_per_group
+from tallyloom.operators.sequence import CHUNK_LINES
 from tallyloom.session import saved
 
 LINE_KEY = ["file_path", "line_no"]
@@ -28,6 +29,28 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", "line_no", "line").repartition("file_path", "line_no").distinct()
 
 
+def shuffle_tasks(table: DataFrame) -> int:
+    """Tasks for shuffles of the tokens of a stored table of lines: eight for each task that reads it.
+
+    Their number grows with the table, so the tokens that one task holds do not.
+    """
+    return 8 * table.rdd.getNumPartitions()
+
+
+def _spread(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
+def _chunk_words(lines: DataFrame, tasks: int | None) -> DataFrame:
+    """Every token of the distinct lines: file_path, _chunk, line_no, word.
+
+    Neighbouring lines of a file are in one task, where their equal words can be combined.
+    """
+    chunk = F.floor(F.col("line_no") / F.lit(CHUNK_LINES)).alias("_chunk")
+    held = _spread(lines.select("file_path", chunk, "line_no", "line"), tasks, "file_path", "_chunk").distinct()
+    return held.select("file_path", "_chunk", "line_no", F.explode(tokens("line")).alias("word"))
+
+
 def tokenize(lines: DataFrame) -> DataFrame:
     """One row per token occurrence: file_path, line_no, pos (1-based), word."""
     return lines.select(
@@ -86,13 +109,13 @@ def word_count_by_hour(lines: DataFrame) -> DataFrame:
     )
 
 
-def word_count_by_file(lines: DataFrame) -> DataFrame:
-    """Occurrences of each token within each file: file_path, word, cnt."""
-    return (
-        lines.select("file_path", F.explode(tokens("line")).alias("word"))
-        .groupBy("file_path", "word")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+def word_count_by_file(lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Occurrences of each token within each file: file_path, word, cnt.
+
+    Copies of a line count once. ``tasks``: see :func:`shuffle_tasks`.
+    """
+    counts = _chunk_words(lines, tasks).groupBy("file_path", "_chunk", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    return _spread(counts.drop("_chunk"), tasks, "file_path", "word").groupBy("file_path", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def top_k_words(counts: DataFrame, k: int) -> DataFrame:
@@ -169,14 +192,15 @@ def assemble_files(lines: DataFrame, chunk_lines: int = 1 << 12) -> DataFrame:
     )
 
 
-def file_keywords(lines: DataFrame, k: int) -> DataFrame:
+def file_keywords(lines: DataFrame, k: int, tasks: int | None = None) -> DataFrame:
     """Tokens that set each file apart: file_path, rank, word, cnt, n_files, score.
 
     A token's score is its count in the file times the logarithm of all files over those
-    that contain it. Scores equal to 6 decimals go to the smaller word.
+    that contain it. Scores equal to 6 decimals go to the smaller word. Copies of a line
+    count once. ``tasks``: see :func:`shuffle_tasks`.
     """
     files = lines.agg(F.count_distinct("file_path")).first()[0]
-    counts = saved(word_count_by_file(lines), "file-words")
+    counts = saved(word_count_by_file(lines, tasks), "file-words")
     spread = saved(counts.groupBy("word").agg(F.count("*").alias("n_files")), "word-files")
     score = F.col("cnt") * F.log(F.lit(float(files)) / F.col("n_files"))
     scored = counts.join(spread, "word").select("file_path", "word", "cnt", "n_files", score.alias("score"))

@@ -75,7 +75,8 @@ def line_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each token within each file: file_path, word, cnt."""
-    return text.word_count_by_file(corpus_lines(spark, data_dir))
+    lines = raw_lines(spark, data_dir)
+    return text.word_count_by_file(lines, text.shuffle_tasks(lines))
 
 
 def top_k_words_by_file(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -174,7 +175,8 @@ def ngram_top_k(spark: SparkSession, data_dir: str, n: int = 2, k: int = 10) ->
 
 def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k tokens that best set each file apart: file_path, rank, word, cnt, n_files, score."""
-    return text.file_keywords(corpus_lines(spark, data_dir), k)
+    lines = raw_lines(spark, data_dir)
+    return text.file_keywords(lines, k, text.shuffle_tasks(lines))
 
 
 def word_collocations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
