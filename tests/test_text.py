@@ -251,3 +251,17 @@ def test_values_of_words_are_not_copied_for_joins(spark, job):
 def test_keywords_copy_no_values_of_words(spark):
     lines = spark.createDataFrame([("f", 1, "a b c"), ("g", 1, "c d")], fixtures.LINES_SCHEMA)
     assert "explode([0,1,2" not in text.file_keywords(lines, 2)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_for_words_of_files_grow_with_the_table(spark, scratch_dir):
+    rows = [("f", 1, "a b a"), ("f", 5000, "b"), ("f", 5000, "b"), ("g", 2, "a"), ("g", 3, "a a")]
+    spark.createDataFrame(rows, fixtures.LINES_SCHEMA).repartition(3).write.parquet(f"{scratch_dir}/text_lines.parquet")
+    table = spark.read.parquet(f"{scratch_dir}/text_lines.parquet")
+    assert text.shuffle_tasks(table) == 8 * table.rdd.getNumPartitions()
+    counts = text.word_count_by_file(table, 19)
+    assert {tuple(r) for r in counts.collect()} == {("f", "a", 2), ("f", "b", 2), ("g", "a", 3)}
+    index = text.inverted_index(table, 19)
+    assert {(r[0], r[1], r[2], tuple(r[3])) for r in index.collect()} == {
+        ("a", "f", 2, (1,)), ("b", "f", 2, (1, 5000)), ("a", "g", 3, (2, 3))}
+    for found in (counts, index):
+        assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count(", 19), REPARTITION_BY_NUM") == 2
