@@ -148,3 +148,26 @@ def test_leftovers_of_a_stopped_batch_are_not_counted(spark, scratch_dir):
     write_batch(df, f"{scratch_dir}/u", 0)
     write_batch(df, f"{scratch_dir}/u", 0)
     assert [tuple(r) for r in read_batches(spark, f"{scratch_dir}/u", "word string, cnt bigint").collect()] == [("a", 1, 0)]
+
+
+def _folder(spark, path):
+    lines = [("f", 1, "a b"), ("f", 2, "b a b"), ("g", 1, "c")]
+    spark.createDataFrame(lines, "file_path string, line_no long, line string").withColumn(
+        "ingested_at", F.lit("2024-01-01").cast("timestamp")).write.parquet(f"{path}/text_lines.parquet")
+    spark.createDataFrame([("f", 2)], "file_path string, last_line_no long").withColumn(
+        "reported_at", F.lit("2024-01-01").cast("timestamp")).write.parquet(f"{path}/file_ends.parquet")
+    return path
+
+
+def test_ngram_changes_of_a_batch_are_shuffled_once(spark, scratch_dir, monkeypatch):
+    plans, add = [], common.RunningTable.add
+
+    def keep(table, changes, batch_id):
+        if table.keys == ("ngram",):
+            plans.append(changes._jdf.queryExecution().executedPlan().toString())
+        add(table, changes, batch_id)
+
+    monkeypatch.setattr(common.RunningTable, "add", keep)
+    found = text.streaming_ngram_count(spark, _folder(spark, f"{scratch_dir}/data"), 2, f"{scratch_dir}/out")
+    assert {tuple(r) for r in found.collect()} == {("a b", 2), ("b b", 1), ("b a", 1)}
+    assert plans and all(plan.count("Exchange hashpartitioning(ngram") == 1 for plan in plans)
