@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import salted_join
+from tallyloom.operators.joins import broadcast_if_small, salted_join
 from tallyloom.operators.sequence import ngrams
+from tallyloom.operators.text import shuffle_tasks
 from tallyloom.session import saved
 from tallyloom.sources.tables import FILE_ENDS_SCHEMA, TEXT_LINES_SCHEMA
 from tallyloom.streaming.common import RunningTable, output_path, read_batches, reused, run, stream_table, write_batch
 
 BLOCK = 64  # line numbers per stored mask
+SENT_FILES = 1_000_000  # finished files whose names are sent to every task, in place of a shuffle of the text
 
 
 def streaming_finished_file_ngrams(spark: SparkSession, data_dir: str, n: int = 2, out_path: str | None = None,
@@ -55,8 +57,12 @@ def streaming_finished_file_ngrams(spark: SparkSession, data_dir: str, n: int =
         files = [r.data_file for r in stands.toLocalIterator()]
         if files:
             text = session.read.schema(TEXT_LINES_SCHEMA).parquet(*files).select("file_path", "line_no", "line")
-            whole = salted_join(text, finished, ["file_path"]).where("line_no between 1 and last_line_no")
-            found = ngrams(whole.drop("last_line_no"), n).groupBy("file_path", "ngram").agg(F.count("*").alias("cnt"))
+            sent, small = broadcast_if_small(finished, SENT_FILES)
+            whole = text.join(sent, "file_path") if small else salted_join(text, finished, ["file_path"])
+            whole = whole.where("line_no between 1 and last_line_no")
+            # N-grams seldom repeat within a file, so a task holds nearly all that it counts.
+            grams = ngrams(whole.drop("last_line_no"), n, tasks=shuffle_tasks(text))
+            found = grams.groupBy("file_path", "ngram").agg(F.count("*").alias("cnt"))
             write_batch(found, counts_path, batch_id)
         write_batch(finished.select("file_path"), done_path, batch_id)
 

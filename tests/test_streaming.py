@@ -171,3 +171,17 @@ def test_ngram_changes_of_a_batch_are_shuffled_once(spark, scratch_dir, monkeypa
     found = text.streaming_ngram_count(spark, _folder(spark, f"{scratch_dir}/data"), 2, f"{scratch_dir}/out")
     assert {tuple(r) for r in found.collect()} == {("a b", 2), ("b b", 1), ("b a", 1)}
     assert plans and all(plan.count("Exchange hashpartitioning(ngram") == 1 for plan in plans)
+
+
+def test_tasks_for_finished_files_grow_with_their_text(spark, scratch_dir, monkeypatch):
+    plans = []
+
+    def keep(df, path, batch_id):
+        if path.endswith("/counts"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        common.write_batch(df, path, batch_id)
+
+    monkeypatch.setattr(files, "write_batch", keep)
+    found = files.streaming_finished_file_ngrams(spark, _folder(spark, f"{scratch_dir}/data"), 2, f"{scratch_dir}/out")
+    assert {tuple(r) for r in found.collect()} == {("f", "a b", 2), ("f", "b b", 1), ("f", "b a", 1)}
+    assert plans and all("REPARTITION_BY_NUM" in plan for plan in plans)
