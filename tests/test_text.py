@@ -265,3 +265,12 @@ def test_tasks_for_words_of_files_grow_with_the_table(spark, scratch_dir):
         ("a", "f", 2, (1,)), ("b", "f", 2, (1, 5000)), ("a", "g", 3, (2, 3))}
     for found in (counts, index):
         assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count(", 19), REPARTITION_BY_NUM") == 2
+
+
+def test_tasks_for_top_words_of_files_grow_with_the_table(spark, scratch_dir):
+    rows = [("f", 1, "a b a"), ("f", 2, "b c a"), ("g", 2, "a")]
+    lines = spark.createDataFrame(rows, fixtures.LINES_SCHEMA).withColumn("ingested_at", F.lit("2024-01-01").cast("timestamp"))
+    lines.write.parquet(f"{scratch_dir}/text_lines.parquet")
+    found = text_jobs.top_k_words_by_file(spark, scratch_dir, 2)
+    assert {tuple(r) for r in found.collect()} == {("f", 1, "a", 3), ("f", 2, "b", 2), ("g", 1, "a", 1)}
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
