@@ -274,3 +274,23 @@ def test_tasks_for_top_words_of_files_grow_with_the_table(spark, scratch_dir):
     found = text_jobs.top_k_words_by_file(spark, scratch_dir, 2)
     assert {tuple(r) for r in found.collect()} == {("f", 1, "a", 3), ("f", 2, "b", 2), ("g", 1, "a", 1)}
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_grow_with_the_text_though_one_task_reads_it(spark, scratch_dir):
+    long_line = F.repeat(F.lit("a "), text.TASK_BYTES // 20)
+    lines = spark.range(0, 90, 1, 1).select(F.lit("f").alias("file_path"), F.col("id").alias("line_no"), long_line.alias("line"))
+    lines.write.parquet(f"{scratch_dir}/lines.parquet")
+    table = spark.read.parquet(f"{scratch_dir}/lines.parquet")
+    assert table.rdd.getNumPartitions() == 1 and text.shuffle_tasks(table) == 9
+
+
+def test_only_large_files_are_ranked_in_parts(spark):
+    rows = [("large", i, f"w{i} w{i % 7} w{i % 3}") for i in range(100)] + [(f"small{i}", 1, "b a b c") for i in range(5)]
+    lines = spark.createDataFrame(rows + rows[:9], fixtures.LINES_SCHEMA)
+    counts = text.word_count_by_file_part(lines, 6, part_bytes=100)
+    parts = {r.file_path: r.n for r in counts.groupBy("file_path").agg(F.count_distinct("part").alias("n")).collect()}
+    assert parts.pop("large") > 5 and set(parts.values()) == {1}
+    assert {tuple(r) for r in counts.drop("part").collect()} == {tuple(r) for r in text.word_count_by_file(lines).collect()}
+    found = {tuple(r) for r in text.top_k_words_by_file(counts, 2).collect()}
+    assert found == {("large", 1, "w0", 50), ("large", 2, "w1", 49)} | {
+        (f"small{i}", rank, word, cnt) for i in range(5) for rank, word, cnt in [(1, "b", 2), (2, "a", 1)]}
